@@ -10,13 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helixbatch import schemas
 from helixbatch.operators import alignment_stats as stats
+from helixbatch.operators import batch_status, metrics, read_qc, reports
 from helixbatch.plans.tables import Inputs
-from helixbatch.sources import genome, manifest, sam
+from helixbatch.sources import fastq, genome, manifest, qc_archives, records, sam
 
 # Default region read by region_alignments.
 REGION = ("chr2", 1001, 15000)
 FIRST_RUNS_LIMIT = 25
+# Fixed record time of the jobs that compute metrics records (2026-01-01 UTC),
+# so that their output is reproducible; the batch itself passes the clock.
+RECORD_TIME = 1767225600.0
+CRAM_ROOT = "alignments"
 
 
 # -- manifest -----------------------------------------------------------------
@@ -117,3 +123,249 @@ def genome_chunks(spark: SparkSession, root: str) -> DataFrame:
 def contig_lengths(spark: SparkSession, root: str) -> DataFrame:
     """The contig catalogue: name, header order and length."""
     return genome.contig_lengths(Inputs(spark, root).genome_lines)
+
+
+# -- kept tool reports --------------------------------------------------------
+
+
+def flagstat_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Five counts per kept flag report, by the report line rules."""
+    return reports.flagstat_counts(Inputs(spark, root).report_lines)
+
+
+def stats_report_values(spark: SparkSession, root: str) -> DataFrame:
+    """Read length and insert size values per kept stats report."""
+    return reports.stats_report_values(Inputs(spark, root).report_lines)
+
+
+def idxstats_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Mapped total and contigs with reads per kept contig report."""
+    return reports.idxstats_rollup(Inputs(spark, root).report_lines)
+
+
+def report_alignment_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Whether kept flag reports agree with counts recounted from alignments."""
+    return reports.agreement(flagstat_counts(spark, root), flag_counts(spark, root))
+
+
+# -- QC archives --------------------------------------------------------------
+
+
+def qc_archive_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Per-module verdicts of every readable QC archive."""
+    return qc_archives.qc_archive_verdicts(Inputs(spark, root).qc_archives).drop("line_idx")
+
+
+def qc_verdict_tally(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, PASS, WARN and FAIL verdicts of the mate-1 archive."""
+    return qc_archives.qc_tally(Inputs(spark, root).qc_archives)
+
+
+def qc_archive_errors(spark: SparkSession, root: str) -> DataFrame:
+    """QC archives that cannot be read."""
+    return qc_archives.qc_archive_errors(Inputs(spark, root).qc_archives)
+
+
+def qc_module_overview(spark: SparkSession, root: str) -> DataFrame:
+    """How often each QC module passes, warns or fails, per mate."""
+    verdicts = qc_archives.qc_archive_verdicts(Inputs(spark, root).qc_archives)
+    return qc_archives.module_overview(verdicts)
+
+
+# -- committed records --------------------------------------------------------
+
+
+def summary_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Readable committed records as summary rows (not published)."""
+    return records.summary_rows(Inputs(spark, root).metric_records)
+
+
+def metric_record_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Committed record files that the summary cannot read."""
+    return records.record_errors(Inputs(spark, root).metric_records)
+
+
+def orphan_metric_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records of runs the manifest no longer lists, and runs with several record files."""
+    inp = Inputs(spark, root)
+    recs = records.readable_records(inp.metric_records)
+    listed = manifest.manifest_runs(inp.manifest_lines).select(F.col("run_id").alias("sample_id")).distinct()
+    per_run = recs.groupBy("sample_id").agg(
+        F.count(F.lit(1)).alias("files"), F.max("timestamp").alias("latest_timestamp")
+    )
+    flagged = per_run.join(listed.withColumn("in_manifest", F.lit(True)), "sample_id", "left").select(
+        "sample_id", "files", F.coalesce(F.col("in_manifest"), F.lit(False)).alias("in_manifest"), "latest_timestamp"
+    )
+    return flagged.where(~F.col("in_manifest") | (F.col("files") >= 2))
+
+
+def pending_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest runs of the batch that have no committed record yet."""
+    done = records.done_runs(Inputs(spark, root).metric_records)
+    return batch_runs(spark, root).join(done, "run_id", "left_anti").select(*[c.split()[0] for c in schemas.RUNS.split(", ")])
+
+
+# -- reads and read QC --------------------------------------------------------
+
+
+def fastq_reads(spark: SparkSession, root: str) -> DataFrame:
+    """Well-formed reads of every mate file."""
+    return fastq.fastq_reads(Inputs(spark, root).fastq_lines)
+
+
+def fastq_record_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Malformed four-line records, by file and record number."""
+    return fastq.fastq_record_errors(Inputs(spark, root).fastq_lines)
+
+
+def mate_file_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: both mate files present and holding the same spots."""
+    lines = Inputs(spark, root).fastq_lines
+    return fastq.mate_consistency(fastq.fastq_files(lines), fastq.fastq_reads(lines))
+
+
+def read_length_range(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and mate read counts, bases and length range."""
+    return read_qc.read_length_range(fastq_reads(spark, root))
+
+
+def per_base_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, mate and position mean base quality."""
+    return read_qc.per_base_quality(read_qc.position_profile(fastq_reads(spark, root)))
+
+
+def n_content_by_position(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, mate and position share of uncalled bases."""
+    return read_qc.n_content_by_position(read_qc.position_profile(fastq_reads(spark, root)))
+
+
+def base_composition_by_position(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, mate and position shares of A, C, G, T and N."""
+    return read_qc.base_composition_by_position(read_qc.position_profile(fastq_reads(spark, root)))
+
+
+def read_mean_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and mate mean of per-read mean quality and low-quality reads."""
+    return read_qc.read_mean_quality(fastq_reads(spark, root))
+
+
+def sequence_duplication_level(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and mate exact distinct sequences and duplication."""
+    return read_qc.sequence_duplication_level(fastq_reads(spark, root))
+
+
+def approx_duplication_level(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and mate sketched distinct sequences and duplication."""
+    return read_qc.approx_duplication_level(fastq_reads(spark, root))
+
+
+def read_qc_modules(spark: SparkSession, root: str) -> DataFrame:
+    """Six read-QC verdicts per run and mate."""
+    return read_qc.read_qc_modules(fastq_reads(spark, root))
+
+
+def qc_tally_from_reads(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, mate-1 read-QC verdict counts computed from the reads."""
+    return read_qc.qc_tally_from_modules(read_qc_modules(spark, root))
+
+
+# -- batch status -------------------------------------------------------------
+
+
+def _status(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    arts = batch_status.artifacts(
+        fastq.fastq_files(inp.fastq_lines),
+        sam.sam_runs(inp.sam_lines),
+        reports.report_runs(inp.report_lines),
+        qc_archives.qc_archive_runs(inp.qc_archives),
+        records.done_runs(inp.metric_records),
+    )
+    return batch_status.stage_status(batch_runs(spark, root), arts)
+
+
+def run_stage_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per manifest run: existing inputs and outputs, and the next stage."""
+    return _status(spark, root)
+
+
+def _failures(spark: SparkSession, root: str, status: DataFrame) -> DataFrame:
+    inp = Inputs(spark, root)
+    lines = inp.fastq_lines
+    read_fail = batch_status.read_failures(
+        fastq.fastq_record_errors(lines), fastq.mate_consistency(fastq.fastq_files(lines), fastq.fastq_reads(lines))
+    )
+    bad_reports = reports.flag_report_failures(inp.report_lines).select(
+        "run_id", F.format_string("flag report line %d: count '%s' is not an integer", F.col("line_no"), F.col("token")).alias("error")
+    )
+    qc_fail = qc_archives.unreadable_mate1(inp.qc_archives)
+    return batch_status.quarantine(status, read_fail, bad_reports, qc_fail)
+
+
+def run_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every run the batch cannot finish, with the first failing stage."""
+    return _failures(spark, root, _status(spark, root))
+
+
+def batch_outcome(spark: SparkSession, root: str) -> DataFrame:
+    """Runs counted as skipped, failed or completed."""
+    status = _status(spark, root)
+    return batch_status.outcome(status, _failures(spark, root, status))
+
+
+def read_group_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Read-group tag of each run that has both mate files."""
+    return batch_status.read_group_tags(batch_runs(spark, root), fastq.fastq_files(Inputs(spark, root).fastq_lines))
+
+
+# -- metrics records ----------------------------------------------------------
+
+
+def metrics_from_alignments(spark: SparkSession, root: str, now: float = RECORD_TIME) -> DataFrame:
+    """21-column records of runs that have kept alignments and no record yet."""
+    inp = Inputs(spark, root)
+    runs = (
+        batch_runs(spark, root)
+        .join(sam.sam_runs(inp.sam_lines), "run_id")
+        .join(records.done_runs(inp.metric_records), "run_id", "left_anti")
+        .join(qc_archives.unreadable_mate1(inp.qc_archives), "run_id", "left_anti")
+    )
+    per_run = stats.run_stats(sam.sam_alignments(inp.sam_lines))
+    rollup = stats.contig_rollup(sam.sam_alignments(inp.sam_lines))
+    return metrics.assemble(
+        runs,
+        per_run.select("run_id", *stats.COUNT_NAMES),
+        per_run.select("run_id", "average_read_length", "insert_size_mean", "insert_size_sd"),
+        rollup,
+        qc_archives.qc_tally(inp.qc_archives),
+        now,
+        CRAM_ROOT,
+    )
+
+
+def metrics_from_reports(spark: SparkSession, root: str, now: float = RECORD_TIME) -> DataFrame:
+    """21-column records of runs finished from their kept reports and QC archive."""
+    inp = Inputs(spark, root)
+    lines = inp.report_lines
+    runs = (
+        batch_runs(spark, root)
+        .join(reports.exact_report_runs(lines), "run_id")
+        .join(records.done_runs(inp.metric_records), "run_id", "left_anti")
+        .join(reports.flag_report_failures(lines).select("run_id"), "run_id", "left_anti")
+        .join(qc_archives.unreadable_mate1(inp.qc_archives), "run_id", "left_anti")
+    )
+    idx = reports.idxstats_rollup(lines)
+    return metrics.assemble(
+        runs,
+        reports.flagstat_counts(lines),
+        reports.stats_report_values(lines),
+        idx,
+        qc_archives.qc_tally(inp.qc_archives),
+        now,
+        CRAM_ROOT,
+    )
+
+
+def run_metric_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Runs whose latest committed metrics stand out from the cohort."""
+    return metrics.outliers(records.summary_rows(Inputs(spark, root).metric_records))
