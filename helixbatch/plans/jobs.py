@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from helixbatch import schemas
 from helixbatch.operators import alignment_stats as stats
-from helixbatch.operators import batch_status, metrics, read_qc, reports
+from helixbatch.operators import batch_status, mapping, metrics, read_qc, reports
 from helixbatch.plans.tables import Inputs
 from helixbatch.sources import fastq, genome, manifest, qc_archives, records, sam
 
@@ -369,3 +369,201 @@ def metrics_from_reports(spark: SparkSession, root: str, now: float = RECORD_TIM
 def run_metric_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Runs whose latest committed metrics stand out from the cohort."""
     return metrics.outliers(records.summary_rows(Inputs(spark, root).metric_records))
+
+
+# -- mapping new runs ---------------------------------------------------------
+
+
+def _genome_parts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    lines = Inputs(spark, root).genome_lines
+    return genome.genome_chunks(lines), genome.contig_headers(lines)
+
+
+def reads_to_map(spark: SparkSession, root: str) -> DataFrame:
+    """Well-formed reads of runs that have both mate files."""
+    lines = Inputs(spark, root).fastq_lines
+    files = fastq.fastq_files(lines)
+    paired = files.groupBy("run_id").agg(F.count_distinct("mate").alias("_m")).where(F.col("_m") == 2).select("run_id")
+    return fastq.fastq_reads(lines).join(paired, "run_id", "left_semi")
+
+
+def _placements(spark: SparkSession, root: str) -> DataFrame:
+    chunks, headers = _genome_parts(spark, root)
+    index = mapping.kmer_index(chunks)
+    windows = mapping.mapping_windows(chunks, headers)
+    return mapping.map_reads(reads_to_map(spark, root), index, windows)
+
+
+def map_reads(spark: SparkSession, root: str) -> DataFrame:
+    """Best ungapped placement of every read of the runs to be mapped."""
+    return _placements(spark, root).select("run_id", "read_id", "mate", "contig", "pos", "strand", "nm", "mapq")
+
+
+def pair_mates(spark: SparkSession, root: str) -> DataFrame:
+    """Pair flags, mate placement and insert size of every mapped spot."""
+    paired = mapping.pair_mates(_placements(spark, root))
+    return paired.select("run_id", "read_id", "mate", "flag", "contig", "pos", "mate_contig", "mate_pos", "tlen")
+
+
+def _mapped_records(spark: SparkSession, root: str) -> DataFrame:
+    return mapping.pair_mates(_placements(spark, root))
+
+
+def mapped_run_flag_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per newly mapped run, the five flag counts and four rates."""
+    return stats.flag_counts(_mapped_records(spark, root), primary_only=True)
+
+
+def mapped_length_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per newly mapped run, mean read length and insert size statistics."""
+    return stats.length_stats(_mapped_records(spark, root))
+
+
+def mapped_contig_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per newly mapped run and genome contig, mapped and unmapped records."""
+    _, headers = _genome_parts(spark, root)
+    return stats.contig_counts(_mapped_records(spark, root), headers.select("contig"))
+
+
+def seed_index(spark: SparkSession, root: str) -> DataFrame:
+    """The stored 16-mer seed table, without k-mers that repeat more than twice."""
+    chunks, _ = _genome_parts(spark, root)
+    return mapping.seed_index(mapping.kmer_index(chunks, (16,)))
+
+
+def repeat_seeds(spark: SparkSession, root: str) -> DataFrame:
+    """16-mers too repetitive to serve as seeds, with their hit counts."""
+    chunks, _ = _genome_parts(spark, root)
+    return mapping.repeat_seeds(mapping.kmer_index(chunks, (16,)))
+
+
+# -- stores and the whole batch -----------------------------------------------
+
+
+def alignment_store(spark: SparkSession, root: str) -> DataFrame:
+    """Kept alignments stored per run in coordinate order, read back from the store."""
+    from helixbatch.plans.batch import ALIGNMENT_SCHEMA
+    from helixbatch.session import work_path
+    from helixbatch.sinks import stores
+
+    inp = Inputs(spark, root)
+    path = work_path(spark, "alignment-store")
+    stores.write_sorted_by_run(sam.sam_alignments(inp.sam_lines), genome.contig_headers(inp.genome_lines), path)
+    return spark.read.schema(ALIGNMENT_SCHEMA).parquet(path).select(*schemas.ALIGNMENT_COLUMNS)
+
+
+def run_stats_store(spark: SparkSession, root: str) -> DataFrame:
+    """Per-run flag counts, length statistics and contig counts, stored and read back."""
+    from helixbatch.plans.batch import BatchFolders, store_alignment_stats, stored_run_stats
+    from helixbatch.session import work_path
+
+    inp = Inputs(spark, root)
+    out = BatchFolders(work_path(spark, "run-stats"))
+    store_alignment_stats(sam.sam_alignments(inp.sam_lines), genome.contig_headers(inp.genome_lines).select("contig"), out)
+    return stored_run_stats(spark, out).select("run_id", *stats.COUNT_NAMES, "average_read_length", "insert_size_mean", "insert_size_sd", "total_mapped")
+
+
+def new_run_alignments(spark: SparkSession, root: str) -> DataFrame:
+    """Alignments of newly mapped runs with their read group, stored per run in coordinate order."""
+    from helixbatch.plans.batch import MAPPED_SCHEMA
+    from helixbatch.session import work_path
+    from helixbatch.sinks import stores
+
+    inp = Inputs(spark, root)
+    tags = read_group_tags(spark, root)
+    rows = _mapped_records(spark, root).join(tags.select("run_id", "read_group"), "run_id").select(
+        "run_id", "read_id", "mate", "flag", "contig", "pos", "mapq", "mate_contig", "tlen", "read_len", "nm", "read_group"
+    )
+    path = work_path(spark, "new-alignments")
+    stores.write_sorted_by_run(rows, genome.contig_headers(inp.genome_lines), path)
+    return spark.read.schema(MAPPED_SCHEMA).parquet(path).select(
+        "run_id", "read_id", "mate", "flag", "contig", "pos", "mapq", "mate_contig", "tlen", "read_len", "nm", "read_group"
+    )
+
+
+def summary_compile(spark: SparkSession, root: str) -> DataFrame:
+    """All committed records published as the Parquet and one-file CSV summary; the Parquet read back."""
+    from helixbatch.plans.batch import BatchFolders
+    from helixbatch.session import work_path
+    from helixbatch.sinks import stores
+
+    out = BatchFolders(work_path(spark, "summary"))
+    stores.write_summary(summary_rows(spark, root), out.summary_parquet, out.summary_csv)
+    return stores.read_summary(spark, out.summary_parquet)
+
+
+def commit_metric_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records of runs finished from alignments or reports, committed to the store; the store read back."""
+    from helixbatch.plans.batch import BatchFolders
+    from helixbatch.session import work_path
+    from helixbatch.sinks import stores
+
+    inp = Inputs(spark, root)
+    out = BatchFolders(work_path(spark, "records"))
+    from_reports = metrics_from_reports(spark, root).join(
+        sam.sam_runs(inp.sam_lines).withColumnRenamed("run_id", "sample_id"), "sample_id", "left_anti"
+    )
+    fresh = metrics_from_alignments(spark, root).unionByName(from_reports)
+    stores.commit_records(fresh, inp.metric_records, out.records)
+    return records.summary_rows(stores.record_files(spark, inp.metric_records, out.records))
+
+
+def incremental_summary_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The latest record per run, maintained by a stream over the committed records."""
+    from helixbatch.session import work_path
+    from helixbatch.streaming import summary_stream
+
+    target = work_path(spark, "latest-summary")
+    source = summary_stream.record_table_stream(spark, root, glob="metric_records.parquet")
+    summary_stream.run_latest_summary(source, target, target + "-checkpoint")
+    return summary_stream.read_latest_summary(spark, target)
+
+
+def metrics_from_reads(spark: SparkSession, root: str, now: float = RECORD_TIME) -> DataFrame:
+    """21-column records of runs that have only reads: mapped, paired and read-QC checked."""
+    status = _status(spark, root)
+    failed = _failures(spark, root, status)
+    runs = batch_runs(spark, root).join(
+        status.where(F.col("next_stage") == "map").select("run_id"), "run_id"
+    ).join(failed.select("run_id"), "run_id", "left_anti")
+    mapped = _mapped_records(spark, root).join(runs.select("run_id"), "run_id", "left_semi")
+    reads = reads_to_map(spark, root).join(runs.select("run_id"), "run_id", "left_semi")
+    return metrics.assemble(
+        runs,
+        stats.flag_counts(mapped, rates=False),
+        stats.length_stats(mapped),
+        stats.contig_rollup(mapped),
+        read_qc.qc_tally_from_modules(read_qc.read_qc_modules(reads)),
+        now,
+        "mapped",
+    )
+
+
+def sample_metrics_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The whole batch into a fresh output folder; returns the published summary."""
+    from helixbatch.plans.batch import BatchFolders, run_batch
+    from helixbatch.session import work_path
+    from helixbatch.sinks import stores
+
+    out = BatchFolders(work_path(spark, "batch"))
+    run_batch(spark, Inputs(spark, root), out, now=RECORD_TIME)
+    return stores.read_summary(spark, out.summary_parquet)
+
+
+def batch_restart(spark: SparkSession, root: str) -> DataFrame:
+    """Restart the batch over the same output folder: per run, what each attempt did.
+
+    The first attempt resumes from the records earlier batches left (their
+    unfinished writes ignored); the second attempt finds every completed run
+    done and retries only the failed ones.
+    """
+    from helixbatch.plans.batch import BatchFolders, run_batch
+    from helixbatch.session import work_path
+
+    inp = Inputs(spark, root)
+    out = BatchFolders(work_path(spark, "restart"))
+    first = run_batch(spark, inp, out, now=RECORD_TIME)
+    second = run_batch(spark, inp, out, now=RECORD_TIME + 1)
+    return first.withColumnRenamed("outcome", "first_attempt").join(
+        second.withColumnRenamed("outcome", "second_attempt"), "run_id", "full_outer"
+    )

@@ -26,7 +26,7 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str | None = None, partitions: int | None = None, app: str = "helixbatch") -> SparkSession:
     """A session with the settings above (an existing session is reused)."""
-    builder = SparkSession.builder.appName(app).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(app).config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     if master:
         builder = builder.master(master)
     for k, v in RECOMMENDED_CONF.items():

@@ -131,16 +131,17 @@ def chunk_windows(chunks: DataFrame, overlap: int) -> DataFrame:
     """
     nxt = chunks.select(
         "contig",
-        F.col("start").alias("_prev_start"),
+        F.col("start").alias("_next_start"),
         F.substring("seq", 1, overlap).alias("_tail"),
     )
     joined = chunks.alias("c").join(
         nxt.alias("n"),
-        (F.col("c.contig") == F.col("n.contig")) & (F.col("n._prev_start") == F.col("c.start") + F.length("c.seq")),
+        (F.col("c.contig") == F.col("n.contig")) & (F.col("n._next_start") == F.col("c.start") + F.length("c.seq")),
         "left",
     )
     return joined.select(
         F.col("c.contig").alias("contig"),
         F.col("c.start").alias("start"),
         F.concat(F.col("c.seq"), F.coalesce(F.col("n._tail"), F.lit(""))).alias("seq"),
+        F.length("c.seq").alias("own_len"),
     )
