@@ -54,17 +54,17 @@ MAX_INSERT = 1000
 # -- genome index ---------------------------------------------------------------
 
 
-def genome_positions(chunks: DataFrame, ks: tuple[int, ...] = SEED_LENGTHS) -> DataFrame:
-    """``(k, kmer, contig, pos)`` for every genome position and every k in `ks`.
-
-    Chunks are extended by ``max(ks) - 1`` bases of the next chunk, so k-mers
-    across chunk and line boundaries are included, and cut into slices of
-    64 positions before the k-mers are taken, which keeps substring work
-    linear in the chunk length.  Only k-mers that lie inside the contig are
-    produced; k-mers containing N are kept here and filtered by callers.
+def genome_positions(chunks: DataFrame, k: int = max(SEED_LENGTHS)) -> DataFrame:
+    """``(contig, pos, kmer)``: the up-to-`k` genome bases starting at every position.
+
+    Chunks are extended by ``k - 1`` bases of the next chunk, so k-mers across
+    chunk and line boundaries are included; near a contig's end the k-mer is
+    shorter.  Chunks are cut into slices of 64 positions before the k-mers are
+    taken, which keeps substring work linear in the chunk length.  Shorter
+    seeds are matched against prefixes of these k-mers, so the genome is
+    indexed once for every seed length.
     """
-    kmax = max(ks)
-    w = chunk_windows(chunks, kmax - 1)
+    w = chunk_windows(chunks, k - 1)
     n_slices = F.greatest(F.ceil(F.col("own_len") / SLICE).cast("int"), F.lit(1))
     slices = w.select(
         "contig", "start", "own_len", "seq", F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("j")
@@ -72,41 +72,44 @@ def genome_positions(chunks: DataFrame, ks: tuple[int, ...] = SEED_LENGTHS) -> D
         "contig",
         (F.col("start") + F.col("j") * SLICE).alias("s_start"),
         F.least(F.lit(SLICE), F.col("own_len") - F.col("j") * SLICE).alias("n_pos"),
-        F.substring("seq", F.col("j") * SLICE + 1, SLICE + kmax - 1).alias("s"),
+        F.substring("seq", F.col("j") * SLICE + 1, SLICE + k - 1).alias("s"),
     ).where(F.col("n_pos") > 0)
     per_pos = slices.select("contig", "s_start", "s", F.explode(F.sequence(F.lit(0), F.col("n_pos") - 1)).alias("i"))
-    per_k = per_pos.select(
+    return per_pos.select(
         "contig",
         (F.col("s_start") + F.col("i")).alias("pos"),
-        F.explode(F.array(*[F.lit(k) for k in ks])).alias("k"),
-        "s",
-        "i",
+        F.substring("s", F.col("i") + 1, k).alias("kmer"),
     )
-    kmer = F.substring("s", F.col("i") + 1, F.col("k"))
-    return per_k.select("k", kmer.alias("kmer"), "contig", "pos").where(F.length("kmer") == F.col("k"))
 
 
-def kmer_index(chunks: DataFrame, ks: tuple[int, ...] = SEED_LENGTHS) -> DataFrame:
-    """The mapping index: N-free k-mers with their positions and hit counts.
+def kmer_index(chunks: DataFrame, k: int = max(SEED_LENGTHS)) -> DataFrame:
+    """The mapping index: ``(contig, pos, kmer)`` for every genome position.
+
+    No k-mer is left out: seeds never contain N, so a k-mer with N simply
+    never matches, and repeats are kept so that every placement is found.
+    """
+    return genome_positions(chunks, k)
+
+
+def kmer_hits(chunks: DataFrame, k: int = 16) -> DataFrame:
+    """Full-length all-ACGT k-mers with their positions and genome-wide hit count.
 
-    ``hits`` is the number of positions of the k-mer over the whole genome,
-    forward strand, computed by a window partitioned by (k, kmer).
+    ``hits`` counts the positions of the k-mer over all contigs, forward
+    strand, by a window partitioned by the k-mer (a repeat's rows are one
+    bounded window partition).
     """
-    pos = genome_positions(chunks, ks).where(~F.col("kmer").contains("N"))
-    hits = F.count(F.lit(1)).over(Window.partitionBy("k", "kmer"))
-    return pos.withColumn("hits", hits)
+    acgt = genome_positions(chunks, k).where(F.col("kmer").rlike(f"^[ACGT]{{{k}}}$"))
+    return acgt.withColumn("hits", F.count(F.lit(1)).over(Window.partitionBy("kmer")))
 
 
-def seed_index(index: DataFrame, k: int = 16, max_hits: int = 2) -> DataFrame:
-    """Reusable seed table: ``(contig, pos, kmer)`` of all-ACGT k-mers with at most `max_hits` hits."""
-    acgt = index.where((F.col("k") == k) & F.col("kmer").rlike("^[ACGT]+$"))
-    return acgt.where(F.col("hits") <= max_hits).select("contig", "pos", "kmer")
+def seed_index(hits: DataFrame, max_hits: int = 2) -> DataFrame:
+    """Reusable seed table: ``(contig, pos, kmer)`` of k-mers with at most `max_hits` hits."""
+    return hits.where(F.col("hits") <= max_hits).select("contig", "pos", "kmer")
 
 
-def repeat_seeds(index: DataFrame, k: int = 16, max_hits: int = 2) -> DataFrame:
-    """All-ACGT k-mers with more than `max_hits` hits, and their hit count."""
-    acgt = index.where((F.col("k") == k) & F.col("kmer").rlike("^[ACGT]+$") & (F.col("hits") > max_hits))
-    return acgt.groupBy("kmer").agg(F.count(F.lit(1)).alias("hits"))
+def repeat_seeds(hits: DataFrame, max_hits: int = 2) -> DataFrame:
+    """K-mers with more than `max_hits` hits, and their hit count."""
+    return hits.where(F.col("hits") > max_hits).groupBy("kmer").agg(F.count(F.lit(1)).alias("hits"))
 
 
 # -- verification UDF ---------------------------------------------------------
@@ -150,7 +153,9 @@ def _profile_udf(segments: int):
     def profile(read: pd.Series, ref: pd.Series, k: pd.Series) -> pd.DataFrame:
         return mismatch_profile_batch(read, ref, k, segments)
 
-    return profile
+    # Marked non-deterministic only so that the optimizer evaluates it once
+    # per row instead of copying it into both the filter and the projection.
+    return profile.asNondeterministic()
 
 
 # -- mapping ------------------------------------------------------------------
@@ -192,9 +197,26 @@ def read_seeds(reads: DataFrame, max_mismatch: int = MAX_MISMATCH, ks: tuple[int
     return segs.withColumn("kmer", seed).where(~F.col("kmer").contains("N"))
 
 
+def seed_hits(seeds: DataFrame, index: DataFrame, ks: tuple[int, ...] = SEED_LENGTHS) -> DataFrame:
+    """Join seeds with the index: full-length seeds on the k-mer, shorter ones on its prefix.
+
+    Shorter seeds come only from short reads; when they are few, adaptive
+    execution broadcasts them and the index streams past without a shuffle.
+    """
+    kmax = max(ks)
+    parts = []
+    for k in ks:
+        side = index if k == kmax else index.select("contig", "pos", F.substring("kmer", 1, k).alias("kmer"))
+        parts.append(seeds.where(F.col("k") == k).join(side.withColumnRenamed("pos", "hit"), "kmer"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def candidates(seeds: DataFrame, index: DataFrame, windows: DataFrame, max_mismatch: int = MAX_MISMATCH, chunk: int = CHUNK) -> DataFrame:
     """Verified placements with at most `max_mismatch` mismatches, one row per placement."""
-    hits = seeds.join(index.select("k", "kmer", "contig", F.col("pos").alias("hit")), ["k", "kmer"])
+    hits = seed_hits(seeds, index)
     placed = hits.withColumn("pos", F.col("hit") - F.col("offset")).where(F.col("pos") >= 1)
     placed = placed.withColumn("wstart", F.floor((F.col("pos") - 1) / chunk) * chunk + 1)
     w = windows.select("contig", F.col("start").alias("wstart"), F.col("seq").alias("wseq"), "ordinal")

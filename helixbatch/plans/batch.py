@@ -73,7 +73,7 @@ class BatchFolders:
 def stored_index(spark: SparkSession, chunks: DataFrame, path: str) -> DataFrame:
     """The mapping k-mer index, built and written once, then read back by every batch."""
     if not stores._exists(spark, path):
-        mapping.kmer_index(chunks).write.mode("overwrite").partitionBy("k").parquet(path)
+        mapping.kmer_index(chunks).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

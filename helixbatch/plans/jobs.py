@@ -428,13 +428,13 @@ def mapped_contig_counts(spark: SparkSession, root: str) -> DataFrame:
 def seed_index(spark: SparkSession, root: str) -> DataFrame:
     """The stored 16-mer seed table, without k-mers that repeat more than twice."""
     chunks, _ = _genome_parts(spark, root)
-    return mapping.seed_index(mapping.kmer_index(chunks, (16,)))
+    return mapping.seed_index(mapping.kmer_hits(chunks))
 
 
 def repeat_seeds(spark: SparkSession, root: str) -> DataFrame:
     """16-mers too repetitive to serve as seeds, with their hit counts."""
     chunks, _ = _genome_parts(spark, root)
-    return mapping.repeat_seeds(mapping.kmer_index(chunks, (16,)))
+    return mapping.repeat_seeds(mapping.kmer_hits(chunks))
 
 
 # -- stores and the whole batch -----------------------------------------------

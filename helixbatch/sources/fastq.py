@@ -48,20 +48,28 @@ def fastq_records(lines: DataFrame) -> DataFrame:
     """Every four-line group with its parts and, if malformed, the reason.
 
     Columns: file_name, run_id, mate, record_no (1-based), header, bases,
-    plus, quals, n_lines, error.
+    plus, quals, n_lines, error.  Name parsing and CR removal happen per
+    record after the shuffle, not per line before it.
     """
-    ranked = rank_in_file(fastq_file_lines(lines), "file_name", "line_no")
+    candidates = lines.select("file_name", "line_no", "line").where(F.col("file_name").endswith(".fastq"))
+    ranked = rank_in_file(candidates, "file_name", "line_no")
     part = F.col("rank") % 4
 
     def line_at(k: int) -> Column:
-        return F.max(F.when(part == k, F.col("line")))
+        return drop_one_cr(F.max(F.when(part == k, F.col("line"))))
 
-    groups = ranked.groupBy("file_name", "run_id", "mate", (F.floor(F.col("rank") / 4) + 1).alias("record_no")).agg(
+    groups = ranked.groupBy("file_name", (F.floor(F.col("rank") / 4) + 1).alias("record_no")).agg(
         F.count(F.lit(1)).alias("n_lines"),
         line_at(0).alias("header"),
         line_at(1).alias("bases"),
         line_at(2).alias("plus"),
         line_at(3).alias("quals"),
+    ).where(F.col("file_name").rlike(FILE_PATTERN))
+    groups = groups.select(
+        "file_name",
+        F.regexp_extract("file_name", FILE_PATTERN, 1).alias("run_id"),
+        F.regexp_extract("file_name", FILE_PATTERN, 2).try_cast("int").alias("mate"),
+        "record_no", "n_lines", "header", "bases", "plus", "quals",
     )
     error = (
         F.when(F.col("n_lines") < 4, F.format_string("incomplete record: %d of 4 lines", F.col("n_lines")))
