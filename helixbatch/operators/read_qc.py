@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 PHRED_OFFSET = 33
 
-# Module thresholds: (statistic, WARN test, FAIL test), as (op, limit).
+# Module thresholds: statistic -> (WARN test, FAIL test), each as (op, limit).
 MODULES = {
     "base_quality": (("<", 25.0), ("<", 20.0)),
     "read_quality": (("<", 27.0), ("<", 20.0)),
@@ -40,9 +40,12 @@ def read_length_range(reads: DataFrame) -> DataFrame:
 
 
 def base_calls(reads: DataFrame) -> DataFrame:
-    """One row per base: ``(run_id, mate, position, base, quality)`` (1-based positions)."""
+    """One row per base: ``(run_id, mate, position, base, quality)`` (1-based positions).
+
+    Empty reads have no bases (``split('', '')`` would give one empty string).
+    """
     pairs = F.arrays_zip(F.split("seq", "").alias("b"), F.split("qual", "").alias("q"))
-    return reads.select("run_id", "mate", F.posexplode(pairs).alias("i", "c")).select(
+    return reads.where(F.length("seq") > 0).select("run_id", "mate", F.posexplode(pairs).alias("i", "c")).select(
         "run_id",
         "mate",
         (F.col("i") + 1).cast("int").alias("position"),
