@@ -213,3 +213,36 @@ s AS (SELECT *, CASE WHEN cigar = '*' THEN 1 ELSE coalesce(list_sum(list_transfo
 SELECT run_id, line_no, read_id, flag, pos, mapq FROM s
 WHERE contig = 'chr2' AND pos IS NOT NULL AND pos <= 15000 AND pos + span - 1 >= 1001
 """
+
+
+def insert_size_histogram(alignments: DataFrame, bin_width: int = 50) -> DataFrame:
+    """Per run, pairs by insert size bin (each pair once, as for the mean).
+
+    ``bin_start`` is the lower edge of a ``bin_width``-wide bin.  Combined
+    map-side: a task sends one partial count per run and bin.
+    """
+    insert = _bits(2317, 1) & (F.col("mate_contig") == F.col("contig")) & (F.col("tlen") > 0)
+    return (
+        alignments.where(insert)
+        .groupBy("run_id", (F.floor(F.col("tlen") / bin_width) * bin_width).cast("bigint").alias("bin_start"))
+        .agg(F.count(F.lit(1)).alias("pairs"))
+    )
+
+
+def mapq_distribution(alignments: DataFrame) -> DataFrame:
+    """Per run and mapping quality, primary mapped records and their share of the run's primary mapped."""
+    mapped = alignments.where(_bits(2820, 0))
+    counts = mapped.groupBy("run_id", "mapq").agg(F.count(F.lit(1)).alias("records"))
+    totals = counts.groupBy("run_id").agg(F.sum("records").alias("_t"))
+    return counts.join(totals, "run_id").select("run_id", "mapq", "records", (F.col("records") / F.col("_t")).alias("share"))
+
+
+INSERT_SIZE_HISTOGRAM_SQL = f"""
+SELECT run_id, CAST(floor(tlen / 50) * 50 AS BIGINT) AS bin_start, count(*) AS pairs
+FROM ({_sam_sql()}) WHERE {_INSERT} GROUP BY ALL
+"""
+
+MAPQ_DISTRIBUTION_SQL = f"""
+WITH c AS (SELECT run_id, mapq, count(*) AS records FROM ({_sam_sql()}) WHERE (flag & 2820) = 0 GROUP BY ALL)
+SELECT run_id, mapq, records, records / sum(records) OVER (PARTITION BY run_id) AS share FROM c
+"""

@@ -567,3 +567,16 @@ def batch_restart(spark: SparkSession, root: str) -> DataFrame:
     return first.withColumnRenamed("outcome", "first_attempt").join(
         second.withColumnRenamed("outcome", "second_attempt"), "run_id", "full_outer"
     )
+
+
+# -- further alignment summaries ----------------------------------------------
+
+
+def insert_size_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, pairs in 50-base insert size bins from the kept alignments."""
+    return stats.insert_size_histogram(sam_alignments(spark, root))
+
+
+def mapq_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, primary mapped records by mapping quality."""
+    return stats.mapq_distribution(sam_alignments(spark, root))

@@ -20,6 +20,8 @@ REFERENCE_SQL: dict[str, str] = {
     "contig_counts": alignment_stats.CONTIG_COUNTS_SQL,
     "contig_rollup": alignment_stats.CONTIG_ROLLUP_SQL,
     "region_alignments": alignment_stats.REGION_ALIGNMENTS_SQL,
+    "insert_size_histogram": alignment_stats.INSERT_SIZE_HISTOGRAM_SQL,
+    "mapq_distribution": alignment_stats.MAPQ_DISTRIBUTION_SQL,
     "flagstat_counts": reports.FLAGSTAT_COUNTS_SQL,
     "stats_report_values": reports.STATS_REPORT_VALUES_SQL,
     "idxstats_rollup": reports.IDXSTATS_ROLLUP_SQL,

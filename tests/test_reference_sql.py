@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from helixbatch.operators import alignment_stats
+from helixbatch.operators import alignment_stats, reports
 from helixbatch.plans import jobs
 from helixbatch.sources import manifest, sam
 
@@ -19,6 +19,11 @@ CASES = {
     "contig_counts": (jobs.contig_counts, alignment_stats.CONTIG_COUNTS_SQL, ()),
     "contig_rollup": (jobs.contig_rollup, alignment_stats.CONTIG_ROLLUP_SQL, ()),
     "region_alignments": (jobs.region_alignments, alignment_stats.REGION_ALIGNMENTS_SQL, ()),
+    "insert_size_histogram": (jobs.insert_size_histogram, alignment_stats.INSERT_SIZE_HISTOGRAM_SQL, ()),
+    "mapq_distribution": (jobs.mapq_distribution, alignment_stats.MAPQ_DISTRIBUTION_SQL, ()),
+    "flagstat_counts": (jobs.flagstat_counts, reports.FLAGSTAT_COUNTS_SQL, ()),
+    "stats_report_values": (jobs.stats_report_values, reports.STATS_REPORT_VALUES_SQL, ()),
+    "idxstats_rollup": (jobs.idxstats_rollup, reports.IDXSTATS_ROLLUP_SQL, ()),
 }
 
 
