@@ -30,7 +30,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,11 +95,14 @@ def kmer_hits(chunks: DataFrame, k: int = 16) -> DataFrame:
     """Full-length all-ACGT k-mers with their positions and genome-wide hit count.
 
     ``hits`` counts the positions of the k-mer over all contigs, forward
-    strand, by a window partitioned by the k-mer (a repeat's rows are one
-    bounded window partition).
+    strand.  Counts are combined map-side before the shuffle and joined back
+    on the k-mer, so a k-mer repeated a million times never gathers its
+    positions in one task (the join's skewed side is split by adaptive
+    execution).
     """
     acgt = genome_positions(chunks, k).where(F.col("kmer").rlike(f"^[ACGT]{{{k}}}$"))
-    return acgt.withColumn("hits", F.count(F.lit(1)).over(Window.partitionBy("kmer")))
+    counts = acgt.groupBy("kmer").agg(F.count(F.lit(1)).alias("hits"))
+    return acgt.join(counts, "kmer")
 
 
 def seed_index(hits: DataFrame, max_hits: int = 2) -> DataFrame:
@@ -107,9 +110,10 @@ def seed_index(hits: DataFrame, max_hits: int = 2) -> DataFrame:
     return hits.where(F.col("hits") <= max_hits).select("contig", "pos", "kmer")
 
 
-def repeat_seeds(hits: DataFrame, max_hits: int = 2) -> DataFrame:
-    """K-mers with more than `max_hits` hits, and their hit count."""
-    return hits.where(F.col("hits") > max_hits).groupBy("kmer").agg(F.count(F.lit(1)).alias("hits"))
+def repeat_seeds(chunks: DataFrame, k: int = 16, max_hits: int = 2) -> DataFrame:
+    """All-ACGT k-mers with more than `max_hits` hits, and their hit count (one aggregation)."""
+    acgt = genome_positions(chunks, k).where(F.col("kmer").rlike(f"^[ACGT]{{{k}}}$"))
+    return acgt.groupBy("kmer").agg(F.count(F.lit(1)).alias("hits")).where(F.col("hits") > max_hits)
 
 
 # -- verification UDF ---------------------------------------------------------

@@ -31,7 +31,7 @@ from helixbatch import schemas
 from helixbatch.operators import alignment_stats as stats
 from helixbatch.operators import batch_status, mapping, metrics, read_qc, reports
 from helixbatch.plans.tables import Inputs
-from helixbatch.session import cut_lineage
+from helixbatch.session import cut_lineage, materialise
 from helixbatch.sinks import stores
 from helixbatch.sources import fastq, genome, manifest, qc_archives, records, sam
 
@@ -72,7 +72,7 @@ class BatchFolders:
 
 def stored_index(spark: SparkSession, chunks: DataFrame, path: str) -> DataFrame:
     """The mapping k-mer index, built and written once, then read back by every batch."""
-    if not stores._exists(spark, path):
+    if not stores.exists(spark, path):
         mapping.kmer_index(chunks).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -117,7 +117,7 @@ def run_batch(spark: SparkSession, inputs: Inputs, out: BatchFolders, now: float
         qc_archives.qc_archive_runs(inputs.qc_archives),
         records.done_runs(record_store),
     )
-    status = batch_status.stage_status(runs, arts)
+    status = materialise(batch_status.stage_status(runs, arts), "stage-status")
     read_fail = batch_status.read_failures(read_errors, fastq.mate_consistency(files, reads))
     bad_reports = reports.flag_report_failures(inputs.report_lines).select(
         "run_id", F.format_string("flag report line %d: count '%s' is not an integer", F.col("line_no"), F.col("token")).alias("error")
@@ -181,10 +181,10 @@ def run_batch(spark: SparkSession, inputs: Inputs, out: BatchFolders, now: float
 
     # Runs with reads only: map, pair, store, check quality.
     to_map = runs_at("map")
-    map_reads = reads.join(to_map.select("run_id"), "run_id", "left_semi")
+    map_reads = materialise(reads.join(to_map.select("run_id"), "run_id", "left_semi"), "reads-to-map")
     chunks = genome.genome_chunks(inputs.genome_lines)
     index = stored_index(spark, chunks, out.index)
-    windows = mapping.mapping_windows(chunks, headers)
+    windows = materialise(mapping.mapping_windows(chunks, headers), "genome-windows")
     paired = mapping.pair_mates(mapping.map_reads(map_reads, index, windows))
     tags = batch_status.read_group_tags(to_map, files)
     new_aln = paired.join(tags.select("run_id", "read_group"), "run_id").select(

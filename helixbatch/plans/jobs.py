@@ -14,6 +14,7 @@ from helixbatch import schemas
 from helixbatch.operators import alignment_stats as stats
 from helixbatch.operators import batch_status, mapping, metrics, read_qc, reports
 from helixbatch.plans.tables import Inputs
+from helixbatch.session import materialise
 from helixbatch.sources import fastq, genome, manifest, qc_archives, records, sam
 
 # Default region read by region_alignments.
@@ -208,6 +209,15 @@ def pending_runs(spark: SparkSession, root: str) -> DataFrame:
 # -- reads and read QC --------------------------------------------------------
 
 
+def _fastq_records(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed four-line records (good and malformed), written once for jobs that read them repeatedly."""
+    return materialise(fastq.fastq_records(Inputs(spark, root).fastq_lines), "fastq-records")
+
+
+def _reads(spark: SparkSession, root: str) -> DataFrame:
+    return fastq.reads_from_records(_fastq_records(spark, root))
+
+
 def fastq_reads(spark: SparkSession, root: str) -> DataFrame:
     """Well-formed reads of every mate file."""
     return fastq.fastq_reads(Inputs(spark, root).fastq_lines)
@@ -261,7 +271,7 @@ def approx_duplication_level(spark: SparkSession, root: str) -> DataFrame:
 
 def read_qc_modules(spark: SparkSession, root: str) -> DataFrame:
     """Six read-QC verdicts per run and mate."""
-    return read_qc.read_qc_modules(fastq_reads(spark, root))
+    return read_qc.read_qc_modules(_reads(spark, root))
 
 
 def qc_tally_from_reads(spark: SparkSession, root: str) -> DataFrame:
@@ -289,11 +299,13 @@ def run_stage_status(spark: SparkSession, root: str) -> DataFrame:
     return _status(spark, root)
 
 
-def _failures(spark: SparkSession, root: str, status: DataFrame) -> DataFrame:
+def _failures(spark: SparkSession, root: str, status: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     inp = Inputs(spark, root)
     lines = inp.fastq_lines
+    parsed = _fastq_records(spark, root) if parsed is None else parsed
+    errors = parsed.where(F.col("error").isNotNull()).select("file_name", "record_no", "error")
     read_fail = batch_status.read_failures(
-        fastq.fastq_record_errors(lines), fastq.mate_consistency(fastq.fastq_files(lines), fastq.fastq_reads(lines))
+        errors, fastq.mate_consistency(fastq.fastq_files(lines), fastq.reads_from_records(parsed))
     )
     bad_reports = reports.flag_report_failures(inp.report_lines).select(
         "run_id", F.format_string("flag report line %d: count '%s' is not an integer", F.col("line_no"), F.col("token")).alias("error")
@@ -379,19 +391,22 @@ def _genome_parts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
     return genome.genome_chunks(lines), genome.contig_headers(lines)
 
 
-def reads_to_map(spark: SparkSession, root: str) -> DataFrame:
+def reads_to_map(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """Well-formed reads of runs that have both mate files."""
     lines = Inputs(spark, root).fastq_lines
     files = fastq.fastq_files(lines)
     paired = files.groupBy("run_id").agg(F.count_distinct("mate").alias("_m")).where(F.col("_m") == 2).select("run_id")
-    return fastq.fastq_reads(lines).join(paired, "run_id", "left_semi")
+    reads = fastq.fastq_reads(lines) if parsed is None else fastq.reads_from_records(parsed)
+    return reads.join(paired, "run_id", "left_semi")
 
 
-def _placements(spark: SparkSession, root: str) -> DataFrame:
+def _placements(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
+    """Best placement per read, written once (the reads feed both seeds and the per-read choice)."""
     chunks, headers = _genome_parts(spark, root)
-    index = mapping.kmer_index(chunks)
-    windows = mapping.mapping_windows(chunks, headers)
-    return mapping.map_reads(reads_to_map(spark, root), index, windows)
+    index = materialise(mapping.kmer_index(chunks), "kmer-index")
+    windows = materialise(mapping.mapping_windows(chunks, headers), "genome-windows")
+    reads = materialise(reads_to_map(spark, root, parsed), "reads-to-map")
+    return mapping.map_reads(reads, index, windows)
 
 
 def map_reads(spark: SparkSession, root: str) -> DataFrame:
@@ -405,8 +420,9 @@ def pair_mates(spark: SparkSession, root: str) -> DataFrame:
     return paired.select("run_id", "read_id", "mate", "flag", "contig", "pos", "mate_contig", "mate_pos", "tlen")
 
 
-def _mapped_records(spark: SparkSession, root: str) -> DataFrame:
-    return mapping.pair_mates(_placements(spark, root))
+def _mapped_records(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
+    """Paired alignment records of the newly mapped runs, written once for their several summaries."""
+    return materialise(mapping.pair_mates(_placements(spark, root, parsed)), "mapped-records")
 
 
 def mapped_run_flag_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -434,7 +450,7 @@ def seed_index(spark: SparkSession, root: str) -> DataFrame:
 def repeat_seeds(spark: SparkSession, root: str) -> DataFrame:
     """16-mers too repetitive to serve as seeds, with their hit counts."""
     chunks, _ = _genome_parts(spark, root)
-    return mapping.repeat_seeds(mapping.kmer_hits(chunks))
+    return mapping.repeat_seeds(chunks)
 
 
 # -- stores and the whole batch -----------------------------------------------
@@ -521,13 +537,17 @@ def incremental_summary_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def metrics_from_reads(spark: SparkSession, root: str, now: float = RECORD_TIME) -> DataFrame:
     """21-column records of runs that have only reads: mapped, paired and read-QC checked."""
+    parsed = _fastq_records(spark, root)
     status = _status(spark, root)
-    failed = _failures(spark, root, status)
-    runs = batch_runs(spark, root).join(
-        status.where(F.col("next_stage") == "map").select("run_id"), "run_id"
-    ).join(failed.select("run_id"), "run_id", "left_anti")
-    mapped = _mapped_records(spark, root).join(runs.select("run_id"), "run_id", "left_semi")
-    reads = reads_to_map(spark, root).join(runs.select("run_id"), "run_id", "left_semi")
+    failed = _failures(spark, root, status, parsed)
+    runs = materialise(
+        batch_runs(spark, root)
+        .join(status.where(F.col("next_stage") == "map").select("run_id"), "run_id")
+        .join(failed.select("run_id"), "run_id", "left_anti"),
+        "runs-to-map",
+    )
+    mapped = _mapped_records(spark, root, parsed).join(runs.select("run_id"), "run_id", "left_semi")
+    reads = reads_to_map(spark, root, parsed).join(runs.select("run_id"), "run_id", "left_semi")
     return metrics.assemble(
         runs,
         stats.flag_counts(mapped, rates=False),

@@ -62,3 +62,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once as Parquet under the checkpoint root and read it back.
+
+    Used for intermediates that several later steps read (parsed reads,
+    mapped placements): each step then scans only the columns it needs, the
+    work is not repeated per consumer, and lineage is cut so that a lost
+    executor does not force a recomputation from the raw inputs.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

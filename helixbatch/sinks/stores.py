@@ -24,11 +24,13 @@ from helixbatch.sources import records as rec
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
-def coordinate_order(df: DataFrame, contigs: DataFrame) -> tuple[DataFrame, list[Column]]:
+def coordinate_order(df: DataFrame, contigs: DataFrame, tiebreak: list[str] | None = None) -> tuple[DataFrame, list[Column]]:
     """Attach genome order and return the sort key of the coordinate order.
 
     Genome contigs in header order, then contigs absent from the genome by
-    name, each by position; records without contig or position last.
+    name, each by position; records without contig or position last.  The
+    `tiebreak` columns (unique per record) end the key, so that range
+    partitioning can split a pile-up of records at one position.
     """
     keyed = df.join(contigs.select("contig", F.col("ordinal").alias("_ord")), "contig", "left").withColumn(
         "_unplaced", F.col("contig").isNull() | F.col("pos").isNull()
@@ -39,6 +41,7 @@ def coordinate_order(df: DataFrame, contigs: DataFrame) -> tuple[DataFrame, list
         F.col("_ord").asc_nulls_last(),
         F.col("contig").asc_nulls_last(),
         F.col("pos").asc_nulls_last(),
+        *[F.col(c) for c in (tiebreak or [])],
     ]
     return keyed, key
 
@@ -49,7 +52,8 @@ def write_sorted_by_run(df: DataFrame, contigs: DataFrame, path: str, partitions
     Range partitioning on (run, coordinate) splits a large run over many
     tasks; each task's file is sorted and the files follow the range order.
     """
-    keyed, key = coordinate_order(df, contigs)
+    unique = [c for c in ("read_id", "mate", "line_no") if c in df.columns]
+    keyed, key = coordinate_order(df, contigs, unique)
     n = partitions or shuffle_partitions(df.sparkSession)
     ordered = keyed.repartitionByRange(n, *key).sortWithinPartitions(*key)
     ordered.select(*df.columns).write.mode("overwrite").options(**DYNAMIC).partitionBy("run_id").parquet(path)
@@ -83,7 +87,7 @@ def record_files(spark: SparkSession, existing: DataFrame, folder: str) -> DataF
     Committed records carry their logical name ``metrics/samples/<run>.json``.
     """
     schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("run_id", T.StringType())])
-    if _exists(spark, folder):
+    if exists(spark, folder):
         written = spark.read.schema(schema).option("wholetext", True).text(folder).select(
             rec.record_path(F.col("run_id")).alias("path"),
             F.col("_metadata.file_modification_time").alias("modification_time"),
@@ -94,7 +98,7 @@ def record_files(spark: SparkSession, existing: DataFrame, folder: str) -> DataF
     return existing.select("path", "modification_time", "text").unionByName(written)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     """Whether a store folder exists, asked of the cluster's file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
