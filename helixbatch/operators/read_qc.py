@@ -116,17 +116,19 @@ def sequence_duplication_level(reads: DataFrame) -> DataFrame:
     ).withColumn("duplication", 1 - F.col("distinct_sequences") / F.col("reads"))
 
 
-def approx_duplication_level(reads: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Per run and mate: exact reads and a HyperLogLog++ estimate of distinct sequences.
-
-    One pass, no shuffle of sequences: each task keeps a fixed-size sketch per
-    group and merges them.  ``rsd=0.005`` keeps the estimate well inside 2%.
-    Sequences are digested with md5 first: reads that share long stretches
-    otherwise bias the sketch's own 64-bit hash.
+def approx_duplication_level(reads: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Per run and mate: exact reads and a HyperLogLog estimate of distinct sequences.
+
+    One pass and no shuffle of sequences: each task keeps a DataSketches HLL
+    sketch per group (sparse while small, at most 2**lg_k 4-bit slots) and the
+    sketches are merged.  With ``lg_k=16`` the relative standard error is
+    about 0.4%, well inside 2%.  Each sequence is prefixed with a marker
+    because the sketch ignores empty strings, and the empty read is a value.
     """
+    marked = F.concat(F.lit(">"), F.col("seq"))
     out = reads.groupBy("run_id", "mate").agg(
         F.count(F.lit(1)).alias("reads"),
-        F.approx_count_distinct(F.md5("seq"), rsd).cast("double").alias("distinct_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(marked, lg_k)).cast("double").alias("distinct_estimate"),
     )
     dup = F.least(F.greatest(1 - F.col("distinct_estimate") / F.col("reads"), F.lit(0.0)), F.lit(1.0))
     return out.withColumn("duplication", dup)
