@@ -229,3 +229,27 @@ def test_record_parsing(spark):
     errs = {r.path for r in records.record_errors(df).collect()}
     assert errs == {f"metrics/samples/{x}.json" for x in "CDEFH"}
     assert sorted(r.run_id for r in records.done_runs(df).collect()) == ["A", "A (copy)", "B", "C", "D", "E", "F", "H"]
+
+
+def test_file_readers_round_trip(spark, sf0001):
+    """Tables written out as files and read back give the same jobs' results."""
+    from helixbatch.sources import files
+
+    root = tempfile.mkdtemp(prefix="files-")
+    raw = pd.read_parquet(os.path.join(sf0001, "fastq_lines.parquet"))
+    os.makedirs(os.path.join(root, "reads"))
+    for name, grp in raw.groupby("file_name"):
+        with open(os.path.join(root, "reads", name), "w", newline="") as fh:
+            fh.write("\n".join(grp.sort_values("line_no").line) + "\n")
+    got = sorted(tuple(r) for r in files.read_reads(spark, os.path.join(root, "reads")).collect())
+    want = sorted(tuple(r) for r in fastq.fastq_reads(spark.read.parquet(os.path.join(sf0001, "fastq_lines.parquet"))).collect())
+    assert got == want
+
+    qc = pd.read_parquet(os.path.join(sf0001, "qc_archives.parquet"))
+    for p, content in zip(qc.path, qc.content):
+        os.makedirs(os.path.join(root, os.path.dirname(p)), exist_ok=True)
+        with open(os.path.join(root, p), "wb") as fh:
+            fh.write(content)
+    got = sorted(tuple(r) for r in qc_archives.qc_tally(files.read_qc_archives(spark, root)).collect())
+    want = sorted(tuple(r) for r in qc_archives.qc_tally(spark.read.parquet(os.path.join(sf0001, "qc_archives.parquet"))).collect())
+    assert got == want
