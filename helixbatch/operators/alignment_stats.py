@@ -83,10 +83,17 @@ def length_stats(alignments: DataFrame, primary_mask: int = 2304) -> DataFrame:
 
 
 def rollup_columns() -> list[Column]:
+    """Mapped records with a contig, and how many distinct contigs they fall on.
+
+    The set of contig names per run is bounded by the genome's contigs (plus
+    the few names records use that the genome lacks), so it is kept as a
+    small set in the aggregation buffer instead of a distinct-count rewrite
+    that would duplicate every row.
+    """
     mapped = _bits(4, 0) & F.col("contig").isNotNull()
     return [
         _count(mapped).alias("total_mapped"),
-        F.count_distinct(F.when(mapped, F.col("contig"))).alias("contigs_with_mapped"),
+        F.size(F.collect_set(F.when(mapped, F.col("contig")))).cast("bigint").alias("contigs_with_mapped"),
     ]
 
 
@@ -122,6 +129,24 @@ def contig_counts(alignments: DataFrame, contigs: DataFrame) -> DataFrame:
     )
 
 
+def reference_span(cigar: Column) -> Column:
+    """Reference bases a record covers: M, D, N, = and X lengths of its CIGAR (1 for '*')."""
+    from helixbatch.sources.sam import cigar_length
+
+    return F.when(cigar == "*", F.lit(1)).otherwise(F.coalesce(cigar_length(cigar, "MDN=X"), F.lit(0)))
+
+
+def region_from_store(store: DataFrame, contig: str, start: int, end: int) -> DataFrame:
+    """Records of a coordinate-sorted store overlapping [start, end] on `contig`.
+
+    The store carries each record's reference end (``ref_end``), so all three
+    predicates are plain column comparisons that reach the Parquet scan: run
+    folders are listed once and row groups whose position range misses the
+    region are skipped by their statistics.
+    """
+    return store.where((F.col("contig") == contig) & (F.col("pos") <= end) & (F.col("ref_end") >= start))
+
+
 def region_overlap(alignments_with_cigar: DataFrame, contig: str, start: int, end: int) -> DataFrame:
     """Records on `contig` whose reference span overlaps [start, end] (1-based, inclusive).
 
@@ -129,9 +154,7 @@ def region_overlap(alignments_with_cigar: DataFrame, contig: str, start: int, en
     CIGAR (1 for '*').  The contig and position filters reach the scan of a
     run-partitioned store as pushed-down predicates.
     """
-    from helixbatch.sources.sam import cigar_length
-
-    span = F.when(F.col("cigar") == "*", F.lit(1)).otherwise(F.coalesce(cigar_length(F.col("cigar"), "MDN=X"), F.lit(0)))
+    span = reference_span(F.col("cigar"))
     return alignments_with_cigar.where(
         (F.col("contig") == contig)
         & F.col("pos").isNotNull()
@@ -141,11 +164,11 @@ def region_overlap(alignments_with_cigar: DataFrame, contig: str, start: int, en
 
 
 def run_stats(alignments: DataFrame) -> DataFrame:
-    """Flag counts, length statistics and the mapped total of each run, in one pass."""
+    """Flag counts, length statistics and the contig rollup of each run, in one pass."""
     return alignments.groupBy("run_id").agg(
         *flag_count_columns(True),
         *length_stat_columns(),
-        rollup_columns()[0],
+        *rollup_columns(),
     )
 
 

@@ -37,7 +37,7 @@ from helixbatch.sources import fastq, genome, manifest, qc_archives, records, sa
 
 ALIGNMENT_SCHEMA = (
     "read_id string, line_no bigint, flag int, contig string, pos bigint, mapq int, "
-    "mate_contig string, tlen bigint, read_len int, nm int, run_id string"
+    "mate_contig string, tlen bigint, read_len int, nm int, ref_end bigint, run_id string"
 )
 MAPPED_SCHEMA = (
     "read_id string, mate int, flag int, contig string, pos bigint, mapq int, mate_contig string, "
@@ -148,7 +148,8 @@ def run_batch(spark: SparkSession, inputs: Inputs, out: BatchFolders, now: float
 
     # Runs with kept alignments.
     aligned = runs_at("metrics_from_alignments")
-    recs = sam.sam_alignments(inputs.sam_lines).join(aligned.select("run_id"), "run_id", "left_semi")
+    recs = sam.sam_alignments(inputs.sam_lines, keep_cigar=True).join(aligned.select("run_id"), "run_id", "left_semi")
+    recs = recs.withColumn("ref_end", F.col("pos") + stats.reference_span(F.col("cigar")) - 1).drop("cigar")
     stores.write_sorted_by_run(recs, headers, out.alignments)
     stored = spark.read.schema(ALIGNMENT_SCHEMA).parquet(out.alignments).join(aligned.select("run_id"), "run_id", "left_semi")
     store_alignment_stats(stored, headers.select("contig"), out)

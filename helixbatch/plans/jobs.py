@@ -343,12 +343,11 @@ def metrics_from_alignments(spark: SparkSession, root: str, now: float = RECORD_
         .join(qc_archives.unreadable_mate1(inp.qc_archives), "run_id", "left_anti")
     )
     per_run = stats.run_stats(sam.sam_alignments(inp.sam_lines))
-    rollup = stats.contig_rollup(sam.sam_alignments(inp.sam_lines))
     return metrics.assemble(
         runs,
         per_run.select("run_id", *stats.COUNT_NAMES),
         per_run.select("run_id", "average_read_length", "insert_size_mean", "insert_size_sd"),
-        rollup,
+        per_run.select("run_id", "total_mapped", "contigs_with_mapped"),
         qc_archives.qc_tally(inp.qc_archives),
         now,
         CRAM_ROOT,
@@ -464,7 +463,9 @@ def alignment_store(spark: SparkSession, root: str) -> DataFrame:
 
     inp = Inputs(spark, root)
     path = work_path(spark, "alignment-store")
-    stores.write_sorted_by_run(sam.sam_alignments(inp.sam_lines), genome.contig_headers(inp.genome_lines), path)
+    recs = sam.sam_alignments(inp.sam_lines, keep_cigar=True)
+    recs = recs.withColumn("ref_end", F.col("pos") + stats.reference_span(F.col("cigar")) - 1).drop("cigar")
+    stores.write_sorted_by_run(recs, genome.contig_headers(inp.genome_lines), path)
     return spark.read.schema(ALIGNMENT_SCHEMA).parquet(path).select(*schemas.ALIGNMENT_COLUMNS)
 
 
