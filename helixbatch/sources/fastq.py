@@ -2,10 +2,10 @@
 
 Lines are taken in line-number order with one trailing CR removed, and
 consecutive groups of four are records.  Line numbers may jump, so a line's
-place in its record comes from its rank in the file
-(:func:`helixbatch.sources.lines.rank_in_file`), which spreads even a very
-large file over many tasks.  The four lines of a record are then brought
-together by one group-by on (file, record number).
+place in its record comes from its rank in the file, computed in blocks of
+consecutive line numbers so that even a very large file is spread over many
+tasks.  Records are assembled inside the ranking window; only records that
+cross a block edge need a (small) group-by.
 
 A record is well-formed when all four lines exist, line 1 starts with '@',
 line 3 with '+', and bases and qualities have the same length.  Malformed
@@ -14,11 +14,11 @@ records are kept aside with their file and position, never dropped silently.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from helixbatch.functions.text import WS, drop_one_cr
-from helixbatch.sources.lines import rank_in_file
+from helixbatch.sources.lines import BLOCK_BITS
 
 FILE_PATTERN = r"^(.*)_([12])\.fastq$"
 
@@ -44,6 +44,55 @@ def fastq_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def _assembled(lines: DataFrame) -> DataFrame:
+    """Four-line groups, assembled where they lie, with a small shuffle only at block edges.
+
+    Lines are ranked inside blocks of consecutive line numbers (as in
+    :func:`helixbatch.sources.lines.rank_in_file`), and the same window gives
+    each line the next three lines of its block.  A record whose four lines
+    lie in one block is assembled there, with no further shuffle.  Only the
+    lines of records that cross a block edge (at most a few per block) are
+    grouped by record number.
+    """
+    blocked = lines.withColumn("_blk", F.shiftright(F.col("line_no"), BLOCK_BITS))
+    counts = blocked.groupBy("file_name", "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    prior = Window.partitionBy("file_name").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("file_name", "_blk", "_n", F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_off"))
+    local = Window.partitionBy("file_name", "_blk").orderBy("line_no")
+    ranked = (
+        blocked.select(
+            "file_name",
+            "_blk",
+            "line",
+            F.row_number().over(local).alias("_r"),
+            *[F.lead("line", k).over(local).alias(f"_l{k}") for k in (1, 2, 3)],
+        )
+        .join(offsets, ["file_name", "_blk"])
+        .withColumn("rank", F.col("_off") + F.col("_r") - 1)
+        .withColumn("_part", F.col("rank") % 4)
+        .withColumn("record_no", F.floor(F.col("rank") / 4) + 1)
+    )
+    inside = (F.col("_part") == 0) & (F.col("_r") + 3 <= F.col("_n"))
+    whole = ranked.where(inside).select(
+        "file_name", "record_no", F.lit(4).cast("bigint").alias("n_lines"),
+        F.col("line").alias("header"), F.col("_l1").alias("bases"), F.col("_l2").alias("plus"), F.col("_l3").alias("quals"),
+    )
+    # Lines of records that cross a block edge: the record's start is in an
+    # earlier block, or its last line is beyond this block's end.
+    crossing = ranked.where(
+        ((F.col("_r") - F.col("_part")) < 1) | ((F.col("_r") - F.col("_part") + 3) > F.col("_n"))
+    )
+
+    def line_at(k: int) -> Column:
+        return F.max(F.when(F.col("_part") == k, F.col("line")))
+
+    edges = crossing.groupBy("file_name", "record_no").agg(
+        F.count(F.lit(1)).alias("n_lines"), line_at(0).alias("header"), line_at(1).alias("bases"),
+        line_at(2).alias("plus"), line_at(3).alias("quals"),
+    )
+    return whole.unionByName(edges)
+
+
 def fastq_records(lines: DataFrame) -> DataFrame:
     """Every four-line group with its parts and, if malformed, the reason.
 
@@ -52,24 +101,14 @@ def fastq_records(lines: DataFrame) -> DataFrame:
     record after the shuffle, not per line before it.
     """
     candidates = lines.select("file_name", "line_no", "line").where(F.col("file_name").endswith(".fastq"))
-    ranked = rank_in_file(candidates, "file_name", "line_no")
-    part = F.col("rank") % 4
-
-    def line_at(k: int) -> Column:
-        return drop_one_cr(F.max(F.when(part == k, F.col("line"))))
-
-    groups = ranked.groupBy("file_name", (F.floor(F.col("rank") / 4) + 1).alias("record_no")).agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        line_at(0).alias("header"),
-        line_at(1).alias("bases"),
-        line_at(2).alias("plus"),
-        line_at(3).alias("quals"),
-    ).where(F.col("file_name").rlike(FILE_PATTERN))
+    groups = _assembled(candidates).where(F.col("file_name").rlike(FILE_PATTERN))
     groups = groups.select(
         "file_name",
         F.regexp_extract("file_name", FILE_PATTERN, 1).alias("run_id"),
         F.regexp_extract("file_name", FILE_PATTERN, 2).try_cast("int").alias("mate"),
-        "record_no", "n_lines", "header", "bases", "plus", "quals",
+        F.col("record_no").cast("bigint").alias("record_no"),
+        "n_lines",
+        *[drop_one_cr(F.col(c)).alias(c) for c in ("header", "bases", "plus", "quals")],
     )
     error = (
         F.when(F.col("n_lines") < 4, F.format_string("incomplete record: %d of 4 lines", F.col("n_lines")))

@@ -253,3 +253,23 @@ def test_file_readers_round_trip(spark, sf0001):
     got = sorted(tuple(r) for r in qc_archives.qc_tally(files.read_qc_archives(spark, root)).collect())
     want = sorted(tuple(r) for r in qc_archives.qc_tally(spark.read.parquet(os.path.join(sf0001, "qc_archives.parquet"))).collect())
     assert got == want
+
+
+def test_fastq_records_across_block_edges(spark):
+    """Records whose lines fall in different line-number blocks, with gaps, and a short last record."""
+    from brute_force import parse_fastq
+
+    nos = [1, 2, 3, 65534, 65535, 65536, 65537, 65538, 140000, 140001, 140002, 140003, 200000, 262142, 262143, 262144, 262145, 300000]
+    texts = []
+    for i in range(len(nos)):
+        k = i % 4
+        texts.append([f"@S.{i // 4} x", "ACGTN"[: 1 + i % 5] * 3, "+", "I" * (3 * (1 + (i - 1) % 5))][k])
+    rows = [("R_1.fastq", n, t) for n, t in zip(nos, texts)]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    recs = {r.record_no: r for r in fastq.fastq_records(df).collect()}
+    assert sorted(recs) == [1, 2, 3, 4, 5]
+    assert [recs[i].n_lines for i in range(1, 6)] == [4, 4, 4, 4, 2]
+    for i in range(1, 5):
+        assert (recs[i].header, recs[i].bases, recs[i].plus, recs[i].quals) == tuple(texts[4 * (i - 1) : 4 * i])
+    got = sorted(tuple(r) for r in fastq.fastq_reads(df).collect())
+    assert got == sorted((w["run_id"], w["read_id"], w["mate"], w["seq"], w["qual"]) for w in parse_fastq(rows))
