@@ -69,7 +69,11 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
 
     a = run(lines.repartition(1))
     b = run(lines.repartition(7, "line"))
-    assert a[1] == b[1]
+    # Floating-point sums depend on the order partial results are combined in.
+    assert len(a[1]) == len(b[1])
+    for x, y in zip(a[1], b[1]):
+        assert x[:3] == y[:3] and x[4] == y[4]
+        assert (x[3] is None and y[3] is None) or abs(x[3] - y[3]) < 1e-9
     assert len(a[0]) == len(b[0])
     for x, y in zip(a[0], b[0]):
         assert x[:4] == y[:4] and all(abs(p - q) < 1e-9 for p, q in zip(x[4:], y[4:]))
