@@ -18,6 +18,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from helixbatch import schemas
+
 TABLES = (
     "manifest_lines",
     "genome_lines",
@@ -29,9 +31,22 @@ TABLES = (
 )
 
 
+# Declared schema of each input table; nothing is inferred from the files.
+SCHEMAS = {
+    "manifest_lines": schemas.LINES,
+    "genome_lines": schemas.LINES,
+    "fastq_lines": schemas.FILE_LINES,
+    "sam_lines": schemas.FILE_LINES,
+    "report_lines": schemas.FILE_LINES,
+    "qc_archives": schemas.BINARY_FILES,
+    "metric_records": schemas.TEXT_FILES,
+}
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One input table; a missing table is an error, not an empty result."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """One input table read with its declared schema; a missing table is an error, not an empty result."""
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    return spark.read.schema(SCHEMAS[name]).parquet(path) if name in SCHEMAS else spark.read.parquet(path)
 
 
 class Inputs:

@@ -273,3 +273,13 @@ def test_fastq_records_across_block_edges(spark):
         assert (recs[i].header, recs[i].bases, recs[i].plus, recs[i].quals) == tuple(texts[4 * (i - 1) : 4 * i])
     got = sorted(tuple(r) for r in fastq.fastq_reads(df).collect())
     assert got == sorted((w["run_id"], w["read_id"], w["mate"], w["seq"], w["qual"]) for w in parse_fastq(rows))
+
+
+def test_missing_manifest_is_an_error(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from helixbatch.plans.tables import table
+
+    with pytest.raises(AnalysisException):
+        manifest.manifest_runs(table(spark, tempfile.mkdtemp(prefix="empty-"), "manifest_lines")).collect()
