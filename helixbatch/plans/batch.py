@@ -96,8 +96,13 @@ def stored_run_stats(spark: SparkSession, out: BatchFolders) -> DataFrame:
     return flags.join(lengths, "run_id", "left").join(mapped, "run_id", "left")
 
 
-def run_batch(spark: SparkSession, inputs: Inputs, out: BatchFolders, now: float | None = None, max_runs: int = 0) -> DataFrame:
-    """Run one batch and return the per-run outcome (skipped, failed, completed)."""
+def run_batch(
+    spark: SparkSession, inputs: Inputs, out: BatchFolders, now: float | None = None, max_runs: int = 0, preview: bool = False
+) -> DataFrame:
+    """Run one batch and return the per-run outcome (skipped, failed, completed).
+
+    With ``preview`` the published summary is also printed, ordered by run.
+    """
     now = time.time() if now is None else now
     runs = manifest.first_runs(manifest.manifest_runs(inputs.manifest_lines), max_runs)
     existing = inputs.metric_records
@@ -211,7 +216,7 @@ def run_batch(spark: SparkSession, inputs: Inputs, out: BatchFolders, now: float
     fresh = new_records[0].unionByName(new_records[1]).unionByName(new_records[2])
     stores.commit_records(fresh, existing, out.records)
     summary = records.summary_rows(stores.record_files(spark, existing, out.records))
-    stores.write_summary(summary, out.summary_parquet, out.summary_csv)
+    stores.write_summary(summary, out.summary_parquet, out.summary_csv, preview)
     return outcome
 
 

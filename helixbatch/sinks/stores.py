@@ -106,7 +106,7 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_summary(summary: DataFrame, parquet_path: str, csv_path: str, preview: bool = True) -> None:
+def write_summary(summary: DataFrame, parquet_path: str, csv_path: str, preview: bool = False) -> None:
     """Overwrite the Parquet summary and a one-file CSV summary ordered by sample_id."""
     summary.write.mode("overwrite").parquet(parquet_path)
     spark = summary.sparkSession
