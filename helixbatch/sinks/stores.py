@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from helixbatch import schemas
-from helixbatch.session import shuffle_partitions
+from helixbatch.session import materialise, shuffle_partitions
 from helixbatch.sources import records as rec
 
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
@@ -51,9 +51,14 @@ def write_sorted_by_run(df: DataFrame, contigs: DataFrame, path: str, partitions
 
     Range partitioning on (run, coordinate) splits a large run over many
     tasks; each task's file is sorted and the files follow the range order.
+    The range bounds come from a sampling pass over the input, so the keyed
+    rows are first written once to the work folder: the sample and the sort
+    then read Parquet instead of parsing the source text twice, and a lost
+    executor during the sort does not send the job back to the text.
     """
     unique = [c for c in ("read_id", "mate", "line_no") if c in df.columns]
     keyed, key = coordinate_order(df, contigs, unique)
+    keyed = materialise(keyed, "coordinate-keyed")
     n = partitions or shuffle_partitions(df.sparkSession)
     ordered = keyed.repartitionByRange(n, *key).sortWithinPartitions(*key)
     ordered.select(*df.columns).write.mode("overwrite").options(**DYNAMIC).partitionBy("run_id").parquet(path)
