@@ -188,7 +188,7 @@ def run_batch(
     # Runs with reads only: map, pair, store, check quality.
     to_map = runs_at("map")
     map_reads = materialise(reads.join(to_map.select("run_id"), "run_id", "left_semi"), "reads-to-map")
-    chunks = genome.genome_chunks(inputs.genome_lines)
+    chunks = materialise(genome.genome_chunks(inputs.genome_lines), "genome-chunks")
     index = stored_index(spark, chunks, out.index)
     windows = materialise(mapping.mapping_windows(chunks, headers), "genome-windows")
     paired = mapping.pair_mates(mapping.map_reads(map_reads, index, windows))

@@ -390,6 +390,14 @@ def _genome_parts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
     return genome.genome_chunks(lines), genome.contig_headers(lines)
 
 
+def _stored_chunks(spark: SparkSession, root: str) -> DataFrame:
+    """Genome chunks written once: the overlapped windows join the chunks with
+    themselves, and index and windows both read them, so the FASTA lines are
+    parsed and ordered once instead of once per side and consumer."""
+    chunks, _ = _genome_parts(spark, root)
+    return materialise(chunks, "genome-chunks")
+
+
 def reads_to_map(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """Well-formed reads of runs that have both mate files."""
     lines = Inputs(spark, root).fastq_lines
@@ -401,7 +409,8 @@ def reads_to_map(spark: SparkSession, root: str, parsed: DataFrame | None = None
 
 def _placements(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
     """Best placement per read, written once (the reads feed both seeds and the per-read choice)."""
-    chunks, headers = _genome_parts(spark, root)
+    _, headers = _genome_parts(spark, root)
+    chunks = _stored_chunks(spark, root)
     index = materialise(mapping.kmer_index(chunks), "kmer-index")
     windows = materialise(mapping.mapping_windows(chunks, headers), "genome-windows")
     reads = materialise(reads_to_map(spark, root, parsed), "reads-to-map")
@@ -442,14 +451,12 @@ def mapped_contig_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def seed_index(spark: SparkSession, root: str) -> DataFrame:
     """The stored 16-mer seed table, without k-mers that repeat more than twice."""
-    chunks, _ = _genome_parts(spark, root)
-    return mapping.seed_index(mapping.kmer_hits(chunks))
+    return mapping.seed_index(mapping.kmer_hits(_stored_chunks(spark, root)))
 
 
 def repeat_seeds(spark: SparkSession, root: str) -> DataFrame:
     """16-mers too repetitive to serve as seeds, with their hit counts."""
-    chunks, _ = _genome_parts(spark, root)
-    return mapping.repeat_seeds(chunks)
+    return mapping.repeat_seeds(_stored_chunks(spark, root))
 
 
 # -- stores and the whole batch -----------------------------------------------
