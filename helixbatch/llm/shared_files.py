@@ -5,9 +5,12 @@ from __future__ import annotations
 import uuid
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
 
 from helixbatch.functions.shipping import ship_by_value
 
+MOST_TASKS = 20_000
+
 
 def opened(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder given as a path or URI, and the path in it."""
@@ -28,6 +31,15 @@ def write_file(folder: str, name: str, parts: list[bytes]) -> int:
     return sum(map(len, parts))
 
 
+def spread(files: DataFrame, *keys: str) -> DataFrame:
+    """A table with a row for each file or part of one, dealt to as many tasks, so that few large files are not read by one.
+
+    The number is given because adaptive execution, which sees only the small
+    rows, would otherwise put them together.
+    """
+    return files.repartition(max(1, min(files.count(), MOST_TASKS)), *keys)
+
+
 def read_file(folder: str, name: str) -> bytes:
     store, path = opened(folder)
     with store.open_input_file(f"{path}/{name}") as f:

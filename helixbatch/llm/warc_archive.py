@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helixbatch.functions.shipping import ship_by_value
-from helixbatch.llm.shared_files import opened, write_file
+from helixbatch.llm.shared_files import opened, spread, write_file
 from helixbatch.llm.text_arrays import text_slices
 from helixbatch.session import materialise, work_path
 
@@ -156,7 +156,7 @@ def read_archives(files: DataFrame, folder: str, stretch_bytes: int = STRETCH_BY
                 out = frame["at"].map(leaves).astype("Int64")
                 yield frame.assign(leaves=out.where(out < s.bytes)).astype({c: "Int64" for c in ("at", "next", "leaves", "page_id", "payload_bytes", "refers_to")})
 
-    found = materialise(stretches.repartition("file", "stretch").mapInPandas(look, f"file string, stretch long, at long, next long, leaves long, {fields}"), "archive-places")
+    found = materialise(spread(stretches, "file", "stretch").mapInPandas(look, f"file string, stretch long, at long, next long, leaves long, {fields}"), "archive-places")
     jumps = found.select("file", "at", F.col("leaves").alias("to")).where(F.col("to").isNotNull())
     entries = files.select("file", F.lit(0).cast("long").alias("at"))
     most = stretches.agg(F.max("stretch")).first()[0] or 0

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from helixbatch.functions.shipping import ship_by_value
-from helixbatch.llm.shared_files import read_file, write_file
+from helixbatch.llm.shared_files import read_file, spread, write_file
 from helixbatch.llm.text_arrays import text_slices
 from helixbatch.llm.token_ids import worker_encoder
 from helixbatch.session import materialise, work_path
@@ -188,7 +188,7 @@ def read_token_shards(shards: DataFrame, folder: str) -> DataFrame:
                 sums = [zlib.crc32(plain[4 * (b - n) : 4 * b]) for b, n in zip(ends.tolist(), lengths.tolist(), strict=True)]
                 yield pa.RecordBatch.from_pydict({"doc_id": doc_ids, "start": row["start"] + ends - lengths, "n_tokens": lengths, "ids_crc32": pa.array(sums, pa.int64())})
 
-    return shards.repartition("shard").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return spread(shards, "shard").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_shards(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
