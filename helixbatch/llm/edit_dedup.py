@@ -8,10 +8,11 @@ an edited copy from a reordered one.  Each of 16 sketches with its own hash
 function is a bucket.  Texts whose aligned shingles make up 0.8 of all have
 one sketch in two in common, and miss all 16 about once in 50,000 pairs.
 
-In a bucket, one pivot text is compared with the others, then leaves it; the
-next round takes the next pivot, and only texts not yet in one class are
-compared.  So a bucket of n near-copies costs about n comparisons, not n * n,
-and no pair is left out unless its texts are in one class already.
+In a bucket every text is compared with one pivot, the text that shares most
+buckets with most others, and with its neighbours when the bucket is ordered
+by other sketches, which puts near-copies side by side even among many texts
+that only share a common passage.  A bucket of n texts so costs at most 3 n
+comparisons, not n * n.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from helixbatch.functions.shipping import ship_by_value
@@ -32,6 +33,8 @@ SHINGLE = 5
 SKETCHES = 16
 PICKED = 3
 SIMILARITY = 0.8
+#: The most texts of a bucket that are ordered together, about.
+PART = 4096
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -145,29 +148,26 @@ def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
 def near_copy_links(documents: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
     """Links between different texts that join all near-copies: a, b."""
     members = sketches.where("node is not null").groupBy("node").agg(F.first("sketches").alias("sketches"), F.min(F.struct("doc_id", "text_hash")).alias("row"))
-    buckets = members.select("node", F.explode("sketches").alias("bucket"))
+    orders = [F.struct(*(F.element_at("sketches", (F.col("at") + d) % SKETCHES + 1).alias(f"s{d}") for d in ahead)) for ahead in ((1, 2, 3), (5, 7, 11))]
+    buckets = members.select("node", "sketches", F.posexplode("sketches").alias("at", "bucket"))
+    buckets = buckets.select("node", "bucket", *(o.alias(f"order_{k}") for k, o in enumerate(orders)))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     buckets = materialise(buckets.join(shared, "bucket"), "sketch-buckets")
     # the text that shares most buckets with most others stands closest to them all
-    weight = buckets.groupBy("node").agg(F.sum("size").alias("weight"))
-    rows = members.join(weight, "node").select("node", "weight", "row.doc_id", "row.text_hash")
+    weight = materialise(buckets.groupBy("node").agg(F.sum("size").alias("weight")), "sketch-weights")
+    pivots = buckets.select("bucket", "node").join(weight, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("other"))
+    pairs = buckets.select("bucket", "node").join(pivots, "bucket").select("node", "other")
+    for k in range(len(orders)):
+        # texts next to each other agree in the first of these sketches, so a large bucket is cut by it
+        part = F.pmod(F.col(f"order_{k}")[f"s{(1, 5)[k]}"], F.ceil(F.col("size") / PART))
+        beside = Window.partitionBy("bucket", part).orderBy(f"order_{k}", "node")
+        pairs = pairs.union(buckets.select("node", F.lag("node").over(beside).alias("other")))
+    pairs = pairs.where("node != other").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    rows = members.join(weight, "node").select("node", "row.doc_id", "row.text_hash")
     keyed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     texts = keyed.alias("d").join(rows.alias("r"), F.col("d.doc_id").eqNullSafe(F.col("r.doc_id")) & (F.col("d.text_hash") == F.col("r.text_hash")))
-    texts = materialise(texts.select("node", "weight", "text").dropDuplicates(["node"]), "sketch-texts")
-    open_ = buckets.join(texts.select("node", "weight"), "node").select("bucket", "node", "weight", F.col("node").alias("class"))
-    links = None
-    while True:
-        open_ = materialise(open_, "open-buckets")
-        pivots = open_.groupBy("bucket").agg(F.max(F.struct("weight", "node", "class")).alias("pivot"), F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-        pairs = open_.join(pivots, "bucket").where(F.col("class") != F.col("pivot.class"))
-        pairs = materialise(pairs.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct(), "near-pairs")
-        if pairs.isEmpty():
-            return links if links is not None else pairs
-        found = materialise(verified(pairs, texts, least), "near-links")
-        links = found if links is None else links.unionByName(found)
-        classes = components(links).select("node", "component")
-        left = open_.join(pivots.select("bucket", "pivot"), "bucket").where(F.col("node") != F.col("pivot.node")).select("bucket", "node", "weight")
-        open_ = left.join(classes, "node", "left").select("bucket", "node", "weight", F.coalesce("component", "node").alias("class"))
+    texts = materialise(texts.select("node", "text").dropDuplicates(["node"]), "sketch-texts")
+    return verified(materialise(pairs, "near-pairs"), texts, least)
 
 
 def near_copy_classes(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
