@@ -24,7 +24,7 @@ from helixbatch.llm.subwords import BITS, collected, linear_scores, training_row
 from helixbatch.llm.text_arrays import text_slices
 
 #: The most labelled documents that training reads.
-TRAINING_DOCUMENTS = 6000
+TRAINING_DOCUMENTS = 4000
 
 
 def train(labels: np.ndarray, buckets: np.ndarray, shares: np.ndarray, bounds: np.ndarray, size: int = 8, passes: int = 6, batch: int = 64, rate: float = 0.1, bits: int = BITS) -> tuple[np.ndarray, float]:

@@ -98,7 +98,7 @@ def training_rows(documents: DataFrame, labels: DataFrame, marks: list[str], usa
 
 def collected(rows: DataFrame, marks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A training sample on the driver, in doc_id order: marks (a column each), buckets, shares, bounds."""
-    table = rows.toArrow().sort_by("doc_id").combine_chunks()
+    table = rows.orderBy("doc_id").toArrow()
     if not table.num_rows:
         return np.zeros((0, len(marks)), np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32), np.zeros(1, np.int64)
     buckets, shares = table["buckets"].combine_chunks(), table["shares"].combine_chunks()

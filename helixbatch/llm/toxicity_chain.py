@@ -22,7 +22,7 @@ from helixbatch.llm.subwords import BITS, collected, feature_groups, training_ro
 from helixbatch.llm.text_arrays import owners, text_slices
 
 #: The most labelled documents that training reads.
-TRAINING_DOCUMENTS = 8000
+TRAINING_DOCUMENTS = 5000
 FOLDS = 3
 #: The most features that the models use.
 FEATURES = 1000
