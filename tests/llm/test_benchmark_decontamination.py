@@ -15,15 +15,17 @@ def words(text):
 
 
 def expected(text, items, window):
-    own, hit, found = words(text), set(), set()
+    own, hit, found, windows = words(text), set(), set(), {}
     for item, question in items:
         q = words(question)
         n = min(window, len(q))
         for k in range(len(q) - n + 1) if n else ():
-            for at in range(len(own) - n + 1):
-                if own[at : at + n] == q[k : k + n]:
-                    hit.update(range(at, at + n))
-                    found.add(item)
+            windows.setdefault(tuple(q[k : k + n]), set()).add(item)
+    for n in {len(w) for w in windows}:
+        for at in range(len(own) - n + 1):
+            if ids := windows.get(tuple(own[at : at + n])):
+                hit.update(range(at, at + n))
+                found |= ids
     return len(own), len(hit), sorted(found)
 
 
