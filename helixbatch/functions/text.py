@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 # str.strip() and str.split() use the same set (CR, tab, U+3000, ...).
 WS = r"\p{IsWhite_Space}"
 
-UNSIGNED_INT = r"^[0-9]+$"
-SIGNED_INT = r"^[+-]?[0-9]+$"
+UNSIGNED_INT = r"^[0-9]+\z"
+SIGNED_INT = r"^[+-]?[0-9]+\z"
 # Decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def strip_ws(col: Column) -> Column:
@@ -32,7 +32,7 @@ def first_token(col: Column) -> Column:
 
 def drop_one_cr(col: Column) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(col, "\r$", "")
+    return F.regexp_replace(col, r"\r\z", "")
 
 
 def parse_long(col: Column, pattern: str = SIGNED_INT) -> Column:

@@ -224,7 +224,16 @@ def candidates(seeds: DataFrame, index: DataFrame, windows: DataFrame, max_misma
     placed = hits.withColumn("pos", F.col("hit") - F.col("offset")).where(F.col("pos") >= 1)
     placed = placed.withColumn("wstart", F.floor((F.col("pos") - 1) / chunk) * chunk + 1)
     w = windows.select("contig", F.col("start").alias("wstart"), F.col("seq").alias("wseq"), "ordinal")
-    joined = placed.join(w, ["contig", "wstart"])
+    # a window holds its chunk and WINDOW_OVERLAP more bases; a longer read is compared with all chunks it touches
+    fits = F.col("L") <= WINDOW_OVERLAP + 1
+    joined = placed.where(fits).join(w, ["contig", "wstart"])
+    last = F.floor((F.col("pos") + F.col("L") - 2) / chunk) * chunk + 1
+    touched = placed.where(~fits).withColumn("first", F.col("wstart")).withColumn("wstart", F.explode(F.sequence("first", last, F.lit(chunk).cast("long"))))
+    keys = [c for c in placed.columns if c != "wstart"]
+    spliced = touched.join(w.withColumn("wseq", F.substring("wseq", 1, chunk)), ["contig", "wstart"]).groupBy(*keys, F.col("first").alias("wstart")).agg(
+        F.array_join(F.transform(F.array_sort(F.collect_set(F.struct("wstart", "wseq"))), lambda p: p["wseq"]), "").alias("wseq"), F.min("ordinal").alias("ordinal")
+    )
+    joined = joined.unionByName(spliced)
     ref = F.substring("wseq", (F.col("pos") - F.col("wstart") + 1).cast("int"), F.col("L"))
     verified = joined.withColumn("ref", ref).where(F.length("ref") == F.col("L"))
     prof = _profile_udf(max_mismatch + 1)(F.col("q"), F.col("ref"), F.col("k"))
@@ -286,21 +295,8 @@ def placements(reads: DataFrame, found: DataFrame, max_mismatch: int = MAX_MISMA
     )
 
 
-def check_window_capacity(reads: DataFrame, overlap: int = WINDOW_OVERLAP) -> DataFrame:
-    """Fail loudly, rather than leave reads unplaced, if a read is longer than a window can verify."""
-    limit = overlap + 1
-    return reads.withColumn(
-        "seq",
-        F.when(
-            F.length("seq") > limit,
-            F.raise_error(F.lit(f"read longer than {limit} bases; build mapping windows with a larger overlap")),
-        ).otherwise(F.col("seq")),
-    )
-
-
 def map_reads(reads: DataFrame, index: DataFrame, windows: DataFrame, max_mismatch: int = MAX_MISMATCH) -> DataFrame:
     """Best placement of every read: run_id, read_id, mate, contig, ordinal, pos, strand, nm, mapq, read_len."""
-    reads = check_window_capacity(reads)
     found = candidates(read_seeds(reads, max_mismatch), index, windows, max_mismatch)
     return placements(reads, found, max_mismatch)
 

@@ -80,26 +80,28 @@ def assemble(
     return df.select(*[cols[n].cast(t).alias(n) for n, t in schemas.METRIC_COLUMNS])
 
 
-def outliers(summary: DataFrame, z: float = 3.0, min_runs: int = 5) -> DataFrame:
+def outliers(summary: DataFrame, z: float = 3.0) -> DataFrame:
     """Runs whose rates or insert size stand out from the cohort.
 
     For each metric, a robust z-score against the cohort median and median
     absolute deviation (``percentile_approx``, one pass with a bounded
     sketch): |x - median| / (1.4826 * MAD).  A run is listed once per metric
-    whose score exceeds `z`.  Cohorts with fewer than `min_runs` runs are not
-    judged.  Only the latest record of each run is used.
+    whose score exceeds `z`.  Where more than half of the runs share one value,
+    the deviation is 0 and every other value has an infinite score.  Only the
+    latest record of each run is used; one without a timestamp counts as oldest.
     """
     metrics = ["mapping_rate", "properly_paired_rate", "duplicate_rate", "singleton_rate", "insert_size_mean", "average_read_length"]
-    latest = summary.groupBy("sample_id").agg(F.max_by(F.struct(*metrics), F.col("timestamp")).alias("m")).select("sample_id", "m.*")
+    latest = summary.groupBy("sample_id").agg(F.max_by(F.struct(*metrics), F.coalesce("timestamp", F.lit(float("-inf")))).alias("m")).select("sample_id", "m.*")
     long = latest.select("sample_id", F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]))).where(
         F.col("value").isNotNull() & ~F.isnan("value")
     )
-    centre = long.groupBy("metric").agg(F.percentile_approx("value", 0.5, 10000).alias("median"), F.count(F.lit(1)).alias("runs"))
+    centre = long.groupBy("metric").agg(F.percentile_approx("value", 0.5, 10000).alias("median"))
     dev = long.join(centre, "metric").withColumn("absdev", F.abs(F.col("value") - F.col("median")))
     mad = dev.groupBy("metric").agg(F.percentile_approx("absdev", 0.5, 10000).alias("mad"))
     scored = dev.join(mad, "metric").withColumn(
-        "score", F.try_divide(F.col("absdev"), F.col("mad") * F.lit(1.4826))
+        "score",
+        F.when(F.col("mad") > 0, F.col("absdev") / (F.col("mad") * F.lit(1.4826))).when(F.col("absdev") > 0, F.lit(float("inf"))).otherwise(F.lit(0.0)),
     )
-    return scored.where((F.col("runs") >= min_runs) & (F.col("score") > z)).select(
+    return scored.where(F.col("score") > z).select(
         "sample_id", "metric", "value", "median", "mad", "score"
     )

@@ -72,7 +72,7 @@ class BatchFolders:
 
 def stored_index(spark: SparkSession, chunks: DataFrame, path: str) -> DataFrame:
     """The mapping k-mer index, built and written once, then read back by every batch."""
-    if not stores.exists(spark, path):
+    if not stores.exists(spark, f"{path}/_SUCCESS"):  # absent while a write is unfinished
         mapping.kmer_index(chunks).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -86,9 +86,9 @@ def store_alignment_stats(alignments: DataFrame, contigs: DataFrame, out: BatchF
 
 def stored_run_stats(spark: SparkSession, out: BatchFolders) -> DataFrame:
     """Read the stored statistics back as one row per run."""
-    flags = spark.read.parquet(out.flag_stats).select("run_id", *stats.COUNT_NAMES)
-    lengths = spark.read.parquet(out.length_stats).select("run_id", "average_read_length", "insert_size_mean", "insert_size_sd")
-    per_contig = spark.read.parquet(out.contig_stats)
+    flags = spark.read.schema(", ".join(["run_id string", *(f"{n} long" for n in stats.COUNT_NAMES)])).parquet(out.flag_stats).select("run_id", *stats.COUNT_NAMES)
+    lengths = spark.read.schema("run_id string, average_read_length double, insert_size_mean double, insert_size_sd double").parquet(out.length_stats).select("run_id", "average_read_length", "insert_size_mean", "insert_size_sd")
+    per_contig = spark.read.schema("run_id string, contig string, mapped long").parquet(out.contig_stats)
     mapped = per_contig.where(F.col("contig") != "*").groupBy("run_id").agg(
         F.sum("mapped").cast("bigint").alias("total_mapped"),
         F.count_if(F.col("mapped") > 0).cast("bigint").alias("contigs_with_mapped"),

@@ -315,8 +315,8 @@ def _failures(spark: SparkSession, root: str, status: DataFrame, parsed: DataFra
 
 
 def run_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every run the batch cannot finish, with the first failing stage."""
-    return _failures(spark, root, _status(spark, root))
+    """Every run the batch cannot finish, with the first failing stage; stored as the failures table and read back."""
+    return materialise(_failures(spark, root, _status(spark, root)), "failures")
 
 
 def batch_outcome(spark: SparkSession, root: str) -> DataFrame:
@@ -512,7 +512,7 @@ def summary_compile(spark: SparkSession, root: str) -> DataFrame:
     from helixbatch.sinks import stores
 
     out = BatchFolders(work_path(spark, "summary"))
-    stores.write_summary(summary_rows(spark, root), out.summary_parquet, out.summary_csv)
+    stores.write_summary(summary_rows(spark, root), out.summary_parquet, out.summary_csv, preview=True)
     return stores.read_summary(spark, out.summary_parquet)
 
 
@@ -538,7 +538,7 @@ def incremental_summary_stream(spark: SparkSession, root: str) -> DataFrame:
     from helixbatch.streaming import summary_stream
 
     target = work_path(spark, "latest-summary")
-    source = summary_stream.record_table_stream(spark, root, glob="metric_records.parquet")
+    source = summary_stream.record_table_stream(spark, f"{root}/{{metric_records.parquet}}")  # as a pattern it may be a file or a folder
     summary_stream.run_latest_summary(source, target, target + "-checkpoint")
     return summary_stream.read_latest_summary(spark, target)
 

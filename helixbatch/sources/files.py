@@ -33,8 +33,9 @@ def read_genome(spark: SparkSession, path: str, chunk: int = genome.CHUNK) -> Da
 
 
 def read_reads(spark: SparkSession, folder: str) -> DataFrame:
-    """All ``<run>_<mate>.fastq`` files of a folder as one reads table."""
-    return fastq.fastq_reads(lines.read_text_lines(spark, folder, glob="*.fastq*"))
+    """All ``<run>_<mate>.fastq`` files of a folder, plain or gzipped, as one reads table."""
+    rows = lines.read_text_lines(spark, folder, glob="*.fastq{,.gz}")
+    return fastq.fastq_reads(rows.withColumn("file_name", F.regexp_replace("file_name", r"\.gz\z", "")))
 
 
 def read_sam(spark: SparkSession, folder: str) -> DataFrame:

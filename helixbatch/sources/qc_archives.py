@@ -37,7 +37,7 @@ def _read_summary(content: bytes | None) -> tuple[str | None, str | None]:
         return None, "no content"
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-    except (zipfile.BadZipFile, ValueError, OSError) as exc:
+    except Exception as exc:  # any failure to open makes the archive unreadable
         return None, f"not a zip archive: {exc}"
     with archive:
         members = [m for m in archive.infolist() if m.filename.rsplit("/", 1)[-1] == SUMMARY and not m.is_dir()]
@@ -75,7 +75,7 @@ def qc_archive_verdicts(qc: DataFrame) -> DataFrame:
     lines = archives(qc).where(F.col("error").isNull()).select(
         "run_id", "mate", F.posexplode(F.split("summary", "\n", -1)).alias("line_idx", "line")
     )
-    lines = lines.select("run_id", "mate", "line_idx", F.regexp_replace("line", "\r$", "").alias("line")).where(
+    lines = lines.select("run_id", "mate", "line_idx", F.regexp_replace("line", r"\r\z", "").alias("line")).where(
         F.col("line") != ""
     )
     fields = F.split("line", "\t", -1)

@@ -82,7 +82,7 @@ def _records(checked: DataFrame) -> DataFrame:
         F.when(seq != "*", F.length(seq))
         .otherwise(F.coalesce(cigar_length(cigar, "MIS=X"), F.lit(0)).try_cast("int"))
         .alias("read_len"),
-        F.substring(nm_tag, 6, 1 << 20).try_cast("int").alias("nm"),
+        F.substr(nm_tag, F.lit(6)).try_cast("int").alias("nm"),
         cigar.alias("cigar"),
     )
 
@@ -105,7 +105,7 @@ def read_group_samples(lines: DataFrame) -> DataFrame:
     rg = sam_lines_by_run(lines).where(F.col("line").startswith("@RG"))
     first = rg.groupBy("run_id").agg(F.min_by("line", "line_no").alias("rg_line"))
     sm = F.get(F.filter(F.split("rg_line", "\t", -1), lambda x: x.startswith("SM:")), 0)
-    return first.select("run_id", F.substring(sm, 4, 1 << 20).alias("header_sample"))
+    return first.select("run_id", F.substr(sm, F.lit(4)).alias("header_sample"))
 
 
 def sam_runs(lines: DataFrame) -> DataFrame:

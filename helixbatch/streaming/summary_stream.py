@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helixbatch import schemas
+from helixbatch.sinks.stores import exists
 from helixbatch.sources import records
 
 
@@ -71,6 +72,8 @@ def run_latest_summary(files: DataFrame, target: str, checkpoint: str, available
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
         query.awaitTermination()
+        if not exists(files.sparkSession, target):  # there was no record at all
+            files.sparkSession.createDataFrame([], schemas.METRICS).write.parquet(target)
     return query
 
 
