@@ -35,24 +35,6 @@ def drop_one_cr(col: Column) -> Column:
     return F.regexp_replace(col, r"\r\z", "")
 
 
-def parse_long(col: Column, pattern: str = SIGNED_INT) -> Column:
-    """The value as bigint when it matches `pattern`, else NULL (never throws)."""
-    return F.when(col.rlike(pattern), col.try_cast("bigint"))
-
-
-def parse_int(col: Column, pattern: str = UNSIGNED_INT) -> Column:
-    return F.when(col.rlike(pattern), col.try_cast("int"))
-
-
-def parse_double(col: Column) -> Column:
-    """The value as double when it is a plain decimal number, else NULL.
-
-    Spark's cast alone would accept forms such as '1d'; the pattern rejects
-    them first.
-    """
-    return F.when(col.rlike(DECIMAL), col.try_cast("double"))
-
-
 def safe_rate(count: Column, total: Column) -> Column:
     """count / total, 0.0 when the total is 0 or NULL."""
     return F.coalesce(F.try_divide(count.cast("double"), total.cast("double")), F.lit(0.0))

@@ -93,15 +93,20 @@ def quarantine(status: DataFrame, read_fail: DataFrame, report_fail: DataFrame,
     return s.withColumn("stage", stage).where(F.col("stage").isNotNull()).select("run_id", "stage", error.alias("error"))
 
 
-def outcome(status: DataFrame, failures: DataFrame) -> DataFrame:
-    """Runs counted by what the batch did: skipped, failed or completed."""
+def run_outcomes(status: DataFrame, failures: DataFrame) -> DataFrame:
+    """What the batch did with each run: skipped, failed or completed."""
     tagged = status.select("run_id", "has_record").join(failures.select("run_id", F.lit(True).alias("_failed")), "run_id", "left")
     label = (
         F.when(F.col("has_record"), F.lit("skipped"))
         .when(F.coalesce(F.col("_failed"), F.lit(False)), F.lit("failed"))
         .otherwise(F.lit("completed"))
     )
-    return tagged.select(label.alias("outcome")).groupBy("outcome").agg(F.count(F.lit(1)).alias("runs"))
+    return tagged.select("run_id", label.alias("outcome"))
+
+
+def outcome(status: DataFrame, failures: DataFrame) -> DataFrame:
+    """Runs counted by what the batch did."""
+    return run_outcomes(status, failures).groupBy("outcome").agg(F.count(F.lit(1)).alias("runs"))
 
 
 def read_group_tags(runs: DataFrame, fastq_files: DataFrame) -> DataFrame:

@@ -80,6 +80,33 @@ def assemble(
     return df.select(*[cols[n].cast(t).alias(n) for n, t in schemas.METRIC_COLUMNS])
 
 
+def latest_records(summary: DataFrame) -> DataFrame:
+    """The latest record of each run; one without a timestamp counts as oldest."""
+    at = F.coalesce("timestamp", F.lit(float("-inf"))).alias("_at")
+    others = [c for c in summary.columns if c != "sample_id"]
+    return summary.groupBy("sample_id").agg(F.max(F.struct(at, *others)).alias("m")).select("sample_id", *(f"m.{c}" for c in others))
+
+
+def merge_replicates(summary: DataFrame) -> DataFrame:
+    """One row per sample: counts summed over its runs, rates of the sums, mean read length weighted by reads.
+
+    Runs without a sample name, or named UNKNOWN, are not known to belong
+    together and stay apart.
+    """
+    counts = ["total_reads", "mapped_reads", "properly_paired_reads", "duplicate_reads", "singletons"]
+    known = F.coalesce(F.col("sample_name") != "UNKNOWN", F.lit(False))
+    measured = F.col("average_read_length").isNotNull() & (F.col("total_reads") > 0)
+    merged = latest_records(summary).groupBy(F.when(known, F.col("sample_name")).alias("_sample"), F.when(~known, F.col("sample_id")).alias("_run")).agg(
+        F.min("sample_id").alias("first_run_id"),
+        F.min("sample_name").alias("sample_name"),
+        F.count("*").alias("runs"),
+        *(F.sum(_count(c)).alias(c) for c in counts),
+        F.try_divide(F.sum(F.when(measured, F.col("average_read_length") * F.col("total_reads"))), F.sum(F.when(measured, F.col("total_reads")))).alias("average_read_length"),
+    )
+    rates = {"mapping_rate": "mapped_reads", "properly_paired_rate": "properly_paired_reads", "duplicate_rate": "duplicate_reads", "singleton_rate": "singletons"}
+    return merged.select("first_run_id", "sample_name", "runs", *counts, *(safe_rate(F.col(c), F.col("total_reads")).alias(r) for r, c in rates.items()), "average_read_length")
+
+
 def outliers(summary: DataFrame, z: float = 3.0) -> DataFrame:
     """Runs whose rates or insert size stand out from the cohort.
 
@@ -91,7 +118,7 @@ def outliers(summary: DataFrame, z: float = 3.0) -> DataFrame:
     latest record of each run is used; one without a timestamp counts as oldest.
     """
     metrics = ["mapping_rate", "properly_paired_rate", "duplicate_rate", "singleton_rate", "insert_size_mean", "average_read_length"]
-    latest = summary.groupBy("sample_id").agg(F.max_by(F.struct(*metrics), F.coalesce("timestamp", F.lit(float("-inf")))).alias("m")).select("sample_id", "m.*")
+    latest = latest_records(summary).select("sample_id", *metrics)
     long = latest.select("sample_id", F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]))).where(
         F.col("value").isNotNull() & ~F.isnan("value")
     )

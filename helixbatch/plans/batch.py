@@ -9,14 +9,15 @@ Order of work, per run and stage (``run_stage_status``):
 3. runs with kept reports: reduce the reports to records;
 4. runs with reads only: map, pair, store the new alignments with their read
    group, check read quality, reduce to records;
-5. commit the new records (each run's done marker, so written last);
-6. compile the summary from all committed records.
-
-Parsed reads are materialised once in the batch's work folder, because both
-the quarantine checks and the mapping read them; the seed index is stored
-once and reused by later batches writing to the same output folder.
-Everything runs as Spark jobs; only the per-run outcome table, one row per
-run, is checkpointed to cut its lineage before the records are committed.
+5. compile the summary from all committed records.
+
+Each of the stages 2 to 4 commits its records, which are its runs' done
+markers, as soon as it ends, so a batch that stops later keeps them.  Reads
+are parsed only for runs that wait to be mapped.  The seed index and the list
+of mapped runs are kept by a fingerprint of the genome and reused by later
+batches writing to the same output folder.  Everything runs as Spark jobs;
+only the per-run outcome table, one row per run, is checkpointed to cut its
+lineage before the records are committed.
 """
 
 from __future__ import annotations
@@ -63,6 +64,7 @@ class BatchFolders:
             "summary_parquet": "metrics/sample_metrics.parquet",
             "summary_csv": "metrics/sample_metrics_csv",
             "index": "index/kmers",
+            "mapped_runs": "index/mapped_runs",
             "reads": "work/fastq_records",
         }
         if name in parts:
@@ -70,13 +72,6 @@ class BatchFolders:
         raise AttributeError(name)
 
 
-def stored_index(spark: SparkSession, chunks: DataFrame, path: str) -> DataFrame:
-    """The mapping k-mer index, built and written once, then read back by every batch."""
-    if not stores.exists(spark, f"{path}/_SUCCESS"):  # absent while a write is unfinished
-        mapping.kmer_index(chunks).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def store_alignment_stats(alignments: DataFrame, contigs: DataFrame, out: BatchFolders) -> None:
     """Per-run flag counts, length statistics and contig counts, each stored per run."""
     stores.write_per_run(stats.flag_counts(alignments), out.flag_stats)
@@ -96,6 +91,83 @@ def stored_run_stats(spark: SparkSession, out: BatchFolders) -> DataFrame:
     return flags.join(lengths, "run_id", "left").join(mapped, "run_id", "left")
 
 
+def batch_failures(status: DataFrame, inputs: Inputs, parsed: DataFrame) -> DataFrame:
+    """Runs that cannot be finished, with the first failing stage.  parsed: FASTQ records of the runs to be mapped at least."""
+    errors = parsed.where(F.col("error").isNotNull()).select("file_name", "record_no", "error")
+    consistency = fastq.mate_consistency(fastq.fastq_files(inputs.fastq_lines), fastq.reads_from_records(parsed))
+    bad_reports = reports.flag_report_failures(inputs.report_lines).select(
+        "run_id", F.format_string("flag report line %d: count '%s' is not an integer", F.col("line_no"), F.col("token")).alias("error")
+    )
+    return batch_status.quarantine(status, batch_status.read_failures(errors, consistency), bad_reports, qc_archives.unreadable_mate1(inputs.qc_archives))
+
+
+def records_of_aligned(runs: DataFrame, inputs: Inputs, out: BatchFolders, now: float) -> DataFrame:
+    """Store the runs' kept alignments and their statistics; return the metrics records."""
+    spark = runs.sparkSession
+    headers = genome.contig_headers(inputs.genome_lines)
+    recs = sam.sam_alignments(inputs.sam_lines, keep_cigar=True).join(runs.select("run_id"), "run_id", "left_semi")
+    recs = recs.withColumn("ref_end", F.col("pos") + stats.reference_span(F.col("cigar")) - 1).drop("cigar")
+    stores.write_sorted_by_run(recs, headers, out.alignments)
+    stored = spark.read.schema(ALIGNMENT_SCHEMA).parquet(out.alignments).join(runs.select("run_id"), "run_id", "left_semi")
+    store_alignment_stats(stored, headers.select("contig"), out)
+    per_run = stored_run_stats(spark, out)
+    return metrics.assemble(
+        runs,
+        per_run.select("run_id", *stats.COUNT_NAMES),
+        per_run.select("run_id", "average_read_length", "insert_size_mean", "insert_size_sd"),
+        per_run.select("run_id", "total_mapped", "contigs_with_mapped"),
+        qc_archives.qc_tally(inputs.qc_archives),
+        now,
+        out.alignments,
+    )
+
+
+def records_of_reported(runs: DataFrame, inputs: Inputs, out: BatchFolders, now: float) -> DataFrame:
+    """Metrics records of runs finished from their kept reports."""
+    lines = inputs.report_lines
+    return metrics.assemble(
+        runs, reports.flagstat_counts(lines), reports.stats_report_values(lines), reports.idxstats_rollup(lines),
+        qc_archives.qc_tally(inputs.qc_archives), now, out.alignments,
+    )
+
+
+def records_of_mapped(runs: DataFrame, reads: DataFrame, inputs: Inputs, out: BatchFolders, now: float) -> DataFrame:
+    """Map the runs' reads, store the alignments and return the metrics records.
+
+    Runs that an earlier batch has mapped to the same genome are not mapped again.
+    """
+    spark = runs.sparkSession
+    reads = materialise(reads.join(runs.select("run_id"), "run_id", "left_semi"), "reads-to-map")
+    headers = genome.contig_headers(inputs.genome_lines)
+    chunks = materialise(genome.genome_chunks(inputs.genome_lines), "genome-chunks")
+    key = genome.genome_key(chunks)
+    mapped_runs = f"{out.mapped_runs}-{key}"
+    todo = runs.select("run_id")
+    if stores.exists(spark, mapped_runs):
+        todo = todo.join(spark.read.schema("run_id string").parquet(mapped_runs), "run_id", "left_anti")
+    todo = materialise(todo, "runs-to-map")
+    if not todo.isEmpty():
+        index = stores.stored_once(spark, f"{out.index}-{key}", lambda: mapping.kmer_index(chunks))
+        windows = materialise(mapping.mapping_windows(chunks, headers), "genome-windows")
+        paired = mapping.pair_mates(mapping.map_reads(reads.join(todo, "run_id", "left_semi"), index, windows))
+        tags = batch_status.read_group_tags(runs, fastq.fastq_files(inputs.fastq_lines))
+        fresh = paired.join(tags.select("run_id", "read_group"), "run_id").select(
+            "run_id", "read_id", "mate", "flag", "contig", "pos", "mapq", "mate_contig", "tlen", "read_len", "nm", "read_group"
+        )
+        stores.write_sorted_by_run(fresh, headers, out.mapped)
+        todo.write.mode("append").parquet(mapped_runs)
+    mapped = spark.read.schema(MAPPED_SCHEMA).parquet(out.mapped).join(runs.select("run_id"), "run_id", "left_semi")
+    return metrics.assemble(
+        runs,
+        stats.flag_counts(mapped, rates=False),
+        stats.length_stats(mapped),
+        stats.contig_rollup(mapped),
+        read_qc.qc_tally_from_modules(read_qc.read_qc_modules(reads)),
+        now,
+        out.mapped,
+    )
+
+
 def run_batch(
     spark: SparkSession, inputs: Inputs, out: BatchFolders, now: float | None = None, max_runs: int = 0, preview: bool = False
 ) -> DataFrame:
@@ -106,120 +178,36 @@ def run_batch(
     now = time.time() if now is None else now
     runs = manifest.first_runs(manifest.manifest_runs(inputs.manifest_lines), max_runs)
     existing = inputs.metric_records
-    record_store = stores.record_files(spark, existing, out.records)
-
-    # Reads are parsed once for both the checks and the mapping.
-    fastq.fastq_records(inputs.fastq_lines).write.mode("overwrite").parquet(out.reads)
-    parsed = spark.read.parquet(out.reads)
-    reads = fastq.reads_from_records(parsed)
-    read_errors = parsed.where(F.col("error").isNotNull()).select("file_name", "record_no", "error")
     files = fastq.fastq_files(inputs.fastq_lines)
-
     arts = batch_status.artifacts(
         files,
         sam.sam_runs(inputs.sam_lines),
         reports.report_runs(inputs.report_lines),
         qc_archives.qc_archive_runs(inputs.qc_archives),
-        records.done_runs(record_store),
+        records.done_runs(stores.record_files(spark, existing, out.records)),
     )
     status = materialise(batch_status.stage_status(runs, arts), "stage-status")
-    read_fail = batch_status.read_failures(read_errors, fastq.mate_consistency(files, reads))
-    bad_reports = reports.flag_report_failures(inputs.report_lines).select(
-        "run_id", F.format_string("flag report line %d: count '%s' is not an integer", F.col("line_no"), F.col("token")).alias("error")
-    )
-    failures = batch_status.quarantine(status, read_fail, bad_reports, qc_archives.unreadable_mate1(inputs.qc_archives))
-    failures.write.mode("overwrite").parquet(out.failures)
+
+    # Only the reads of runs to be mapped are parsed, once for both the checks and the mapping.
+    waiting = materialise(files.join(status.where("next_stage = 'map'").select("run_id"), "run_id").select("file_name"), "files-to-read")
+    fastq.fastq_records(inputs.fastq_lines.join(waiting, "file_name", "left_semi")).write.mode("overwrite").parquet(out.reads)
+    parsed = spark.read.parquet(out.reads)
+    batch_failures(status, inputs, parsed).write.mode("overwrite").parquet(out.failures)
     failures = spark.read.schema(schemas.FAILURES).parquet(out.failures)
 
     todo = cut_lineage(status.join(failures.select("run_id"), "run_id", "left_anti").select("run_id", "next_stage"))
-    outcome = cut_lineage(
-        status.select("run_id", "has_record")
-        .join(failures.select("run_id", F.lit(True).alias("_failed")), "run_id", "left")
-        .select(
-            "run_id",
-            F.when(F.col("has_record"), F.lit("skipped"))
-            .when(F.coalesce(F.col("_failed"), F.lit(False)), F.lit("failed"))
-            .otherwise(F.lit("completed"))
-            .alias("outcome"),
-        )
-    )
+    outcome = cut_lineage(batch_status.run_outcomes(status, failures))
+    stages = {r.next_stage for r in todo.select("next_stage").distinct().collect()}
+    work = {
+        "metrics_from_alignments": lambda part: records_of_aligned(part, inputs, out, now),
+        "metrics_from_reports": lambda part: records_of_reported(part, inputs, out, now),
+        "map": lambda part: records_of_mapped(part, fastq.reads_from_records(parsed), inputs, out, now),
+    }
+    for stage, finish in work.items():
+        if stage in stages:
+            part = materialise(runs.join(todo.where(F.col("next_stage") == stage).select("run_id"), "run_id"), "stage-runs")
+            stores.commit_records(finish(part), existing, out.records)
 
-    def runs_at(stage: str) -> DataFrame:
-        return runs.join(todo.where(F.col("next_stage") == stage).select("run_id"), "run_id")
-
-    headers = genome.contig_headers(inputs.genome_lines)
-    qc_tally = qc_archives.qc_tally(inputs.qc_archives)
-    new_records = []
-
-    # Runs with kept alignments.
-    aligned = runs_at("metrics_from_alignments")
-    recs = sam.sam_alignments(inputs.sam_lines, keep_cigar=True).join(aligned.select("run_id"), "run_id", "left_semi")
-    recs = recs.withColumn("ref_end", F.col("pos") + stats.reference_span(F.col("cigar")) - 1).drop("cigar")
-    stores.write_sorted_by_run(recs, headers, out.alignments)
-    stored = spark.read.schema(ALIGNMENT_SCHEMA).parquet(out.alignments).join(aligned.select("run_id"), "run_id", "left_semi")
-    store_alignment_stats(stored, headers.select("contig"), out)
-    per_run = stored_run_stats(spark, out)
-    new_records.append(
-        metrics.assemble(
-            aligned,
-            per_run.select("run_id", *stats.COUNT_NAMES),
-            per_run.select("run_id", "average_read_length", "insert_size_mean", "insert_size_sd"),
-            per_run.select("run_id", "total_mapped", "contigs_with_mapped"),
-            qc_tally,
-            now,
-            out.alignments,
-        )
-    )
-
-    # Runs finished from kept reports.
-    lines = inputs.report_lines
-    new_records.append(
-        metrics.assemble(
-            runs_at("metrics_from_reports"),
-            reports.flagstat_counts(lines),
-            reports.stats_report_values(lines),
-            reports.idxstats_rollup(lines),
-            qc_tally,
-            now,
-            out.alignments,
-        )
-    )
-
-    # Runs with reads only: map, pair, store, check quality.
-    to_map = runs_at("map")
-    map_reads = materialise(reads.join(to_map.select("run_id"), "run_id", "left_semi"), "reads-to-map")
-    chunks = materialise(genome.genome_chunks(inputs.genome_lines), "genome-chunks")
-    index = stored_index(spark, chunks, out.index)
-    windows = materialise(mapping.mapping_windows(chunks, headers), "genome-windows")
-    paired = mapping.pair_mates(mapping.map_reads(map_reads, index, windows))
-    tags = batch_status.read_group_tags(to_map, files)
-    new_aln = paired.join(tags.select("run_id", "read_group"), "run_id").select(
-        "run_id", "read_id", "mate", "flag", "contig", "pos", "mapq", "mate_contig", "tlen", "read_len", "nm", "read_group"
-    )
-    stores.write_sorted_by_run(new_aln, headers, out.mapped)
-    mapped = spark.read.schema(MAPPED_SCHEMA).parquet(out.mapped).join(to_map.select("run_id"), "run_id", "left_semi")
-    mapped_rollup = stats.contig_rollup(mapped)
-    read_tally = read_qc.qc_tally_from_modules(read_qc.read_qc_modules(map_reads))
-    new_records.append(
-        metrics.assemble(
-            to_map,
-            stats.flag_counts(mapped, rates=False),
-            stats.length_stats(mapped),
-            mapped_rollup,
-            read_tally,
-            now,
-            out.mapped,
-        )
-    )
-
-    # Records last: each is its run's done marker.
-    fresh = new_records[0].unionByName(new_records[1]).unionByName(new_records[2])
-    stores.commit_records(fresh, existing, out.records)
     summary = records.summary_rows(stores.record_files(spark, existing, out.records))
     stores.write_summary(summary, out.summary_parquet, out.summary_csv, preview)
     return outcome
-
-
-def batch_outcome_counts(outcome: DataFrame) -> DataFrame:
-    """Runs counted by outcome, as the batch reports them."""
-    return outcome.groupBy("outcome").agg(F.count(F.lit(1)).alias("runs"))

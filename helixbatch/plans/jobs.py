@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from helixbatch import schemas
 from helixbatch.operators import alignment_stats as stats
-from helixbatch.operators import batch_status, mapping, metrics, read_qc, reports
+from helixbatch.operators import batch_status, duplicates, mapping, metrics, read_qc, reports
+from helixbatch.plans.batch import ALIGNMENT_SCHEMA, MAPPED_SCHEMA, BatchFolders, batch_failures, run_batch, store_alignment_stats, stored_run_stats
 from helixbatch.plans.tables import Inputs
-from helixbatch.session import materialise
+from helixbatch.session import checkpoint_root, materialise, work_path
+from helixbatch.sinks import stores
 from helixbatch.sources import fastq, genome, manifest, qc_archives, records, sam
+from helixbatch.streaming import summary_stream
 
 # Default region read by region_alignments.
 REGION = ("chr2", 1001, 15000)
@@ -300,18 +303,7 @@ def run_stage_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _failures(spark: SparkSession, root: str, status: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
-    inp = Inputs(spark, root)
-    lines = inp.fastq_lines
-    parsed = _fastq_records(spark, root) if parsed is None else parsed
-    errors = parsed.where(F.col("error").isNotNull()).select("file_name", "record_no", "error")
-    read_fail = batch_status.read_failures(
-        errors, fastq.mate_consistency(fastq.fastq_files(lines), fastq.reads_from_records(parsed))
-    )
-    bad_reports = reports.flag_report_failures(inp.report_lines).select(
-        "run_id", F.format_string("flag report line %d: count '%s' is not an integer", F.col("line_no"), F.col("token")).alias("error")
-    )
-    qc_fail = qc_archives.unreadable_mate1(inp.qc_archives)
-    return batch_status.quarantine(status, read_fail, bad_reports, qc_fail)
+    return batch_failures(status, Inputs(spark, root), _fastq_records(spark, root) if parsed is None else parsed)
 
 
 def run_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -382,6 +374,11 @@ def run_metric_outliers(spark: SparkSession, root: str) -> DataFrame:
     return metrics.outliers(records.summary_rows(Inputs(spark, root).metric_records))
 
 
+def replicate_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The committed metrics of runs that sequenced the same sample, as one row per sample."""
+    return metrics.merge_replicates(records.summary_rows(Inputs(spark, root).metric_records))
+
+
 # -- mapping new runs ---------------------------------------------------------
 
 
@@ -407,14 +404,13 @@ def reads_to_map(spark: SparkSession, root: str, parsed: DataFrame | None = None
     return reads.join(paired, "run_id", "left_semi")
 
 
-def _placements(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
-    """Best placement per read, written once (the reads feed both seeds and the per-read choice)."""
+def _placements(spark: SparkSession, root: str, reads: DataFrame | None = None) -> DataFrame:
+    """Best placement of each of the stored `reads`, by default those of all runs to be mapped."""
     _, headers = _genome_parts(spark, root)
     chunks = _stored_chunks(spark, root)
-    index = materialise(mapping.kmer_index(chunks), "kmer-index")
+    index = stores.stored_once(spark, f"{checkpoint_root(spark)}/kmer-index-{genome.genome_key(chunks)}", lambda: mapping.kmer_index(chunks))
     windows = materialise(mapping.mapping_windows(chunks, headers), "genome-windows")
-    reads = materialise(reads_to_map(spark, root, parsed), "reads-to-map")
-    return mapping.map_reads(reads, index, windows)
+    return mapping.map_reads(materialise(reads_to_map(spark, root), "reads-to-map") if reads is None else reads, index, windows)
 
 
 def map_reads(spark: SparkSession, root: str) -> DataFrame:
@@ -428,9 +424,20 @@ def pair_mates(spark: SparkSession, root: str) -> DataFrame:
     return paired.select("run_id", "read_id", "mate", "flag", "contig", "pos", "mate_contig", "mate_pos", "tlen")
 
 
-def _mapped_records(spark: SparkSession, root: str, parsed: DataFrame | None = None) -> DataFrame:
+def _mapped_records(spark: SparkSession, root: str, reads: DataFrame | None = None) -> DataFrame:
     """Paired alignment records of the newly mapped runs, written once for their several summaries."""
-    return materialise(mapping.pair_mates(_placements(spark, root, parsed)), "mapped-records")
+    return materialise(mapping.pair_mates(_placements(spark, root, reads)), "mapped-records")
+
+
+def mark_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every newly mapped pair with the best pair among its PCR copies."""
+    reads = materialise(reads_to_map(spark, root), "reads-to-map")
+    return duplicates.mark_duplicates(_placements(spark, root, reads), reads)
+
+
+def duplicate_read_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per newly mapped run, the reads that are PCR copies and their share."""
+    return duplicates.duplicate_rates(mark_duplicates(spark, root))
 
 
 def mapped_run_flag_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -450,8 +457,10 @@ def mapped_contig_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seed_index(spark: SparkSession, root: str) -> DataFrame:
-    """The stored 16-mer seed table, without k-mers that repeat more than twice."""
-    return mapping.seed_index(mapping.kmer_hits(_stored_chunks(spark, root)))
+    """The 16-mer seed table, stored once per genome, without k-mers that repeat more than twice."""
+    chunks = _stored_chunks(spark, root)
+    path = f"{checkpoint_root(spark)}/seed-index-{genome.genome_key(chunks)}"
+    return stores.stored_once(spark, path, lambda: mapping.seed_index(mapping.kmer_hits(chunks)))
 
 
 def repeat_seeds(spark: SparkSession, root: str) -> DataFrame:
@@ -464,10 +473,6 @@ def repeat_seeds(spark: SparkSession, root: str) -> DataFrame:
 
 def alignment_store(spark: SparkSession, root: str) -> DataFrame:
     """Kept alignments stored per run in coordinate order, read back from the store."""
-    from helixbatch.plans.batch import ALIGNMENT_SCHEMA
-    from helixbatch.session import work_path
-    from helixbatch.sinks import stores
-
     inp = Inputs(spark, root)
     path = work_path(spark, "alignment-store")
     recs = sam.sam_alignments(inp.sam_lines, keep_cigar=True)
@@ -478,9 +483,6 @@ def alignment_store(spark: SparkSession, root: str) -> DataFrame:
 
 def run_stats_store(spark: SparkSession, root: str) -> DataFrame:
     """Per-run flag counts, length statistics and contig counts, stored and read back."""
-    from helixbatch.plans.batch import BatchFolders, store_alignment_stats, stored_run_stats
-    from helixbatch.session import work_path
-
     inp = Inputs(spark, root)
     out = BatchFolders(work_path(spark, "run-stats"))
     store_alignment_stats(sam.sam_alignments(inp.sam_lines), genome.contig_headers(inp.genome_lines).select("contig"), out)
@@ -489,10 +491,6 @@ def run_stats_store(spark: SparkSession, root: str) -> DataFrame:
 
 def new_run_alignments(spark: SparkSession, root: str) -> DataFrame:
     """Alignments of newly mapped runs with their read group, stored per run in coordinate order."""
-    from helixbatch.plans.batch import MAPPED_SCHEMA
-    from helixbatch.session import work_path
-    from helixbatch.sinks import stores
-
     inp = Inputs(spark, root)
     tags = read_group_tags(spark, root)
     rows = _mapped_records(spark, root).join(tags.select("run_id", "read_group"), "run_id").select(
@@ -507,10 +505,6 @@ def new_run_alignments(spark: SparkSession, root: str) -> DataFrame:
 
 def summary_compile(spark: SparkSession, root: str) -> DataFrame:
     """All committed records published as the Parquet and one-file CSV summary; the Parquet read back."""
-    from helixbatch.plans.batch import BatchFolders
-    from helixbatch.session import work_path
-    from helixbatch.sinks import stores
-
     out = BatchFolders(work_path(spark, "summary"))
     stores.write_summary(summary_rows(spark, root), out.summary_parquet, out.summary_csv, preview=True)
     return stores.read_summary(spark, out.summary_parquet)
@@ -518,10 +512,6 @@ def summary_compile(spark: SparkSession, root: str) -> DataFrame:
 
 def commit_metric_records(spark: SparkSession, root: str) -> DataFrame:
     """Records of runs finished from alignments or reports, committed to the store; the store read back."""
-    from helixbatch.plans.batch import BatchFolders
-    from helixbatch.session import work_path
-    from helixbatch.sinks import stores
-
     inp = Inputs(spark, root)
     out = BatchFolders(work_path(spark, "records"))
     from_reports = metrics_from_reports(spark, root).join(
@@ -534,9 +524,6 @@ def commit_metric_records(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_summary_stream(spark: SparkSession, root: str) -> DataFrame:
     """The latest record per run, maintained by a stream over the committed records."""
-    from helixbatch.session import work_path
-    from helixbatch.streaming import summary_stream
-
     target = work_path(spark, "latest-summary")
     source = summary_stream.record_table_stream(spark, f"{root}/{{metric_records.parquet}}")  # as a pattern it may be a file or a folder
     summary_stream.run_latest_summary(source, target, target + "-checkpoint")
@@ -554,8 +541,8 @@ def metrics_from_reads(spark: SparkSession, root: str, now: float = RECORD_TIME)
         .join(failed.select("run_id"), "run_id", "left_anti"),
         "runs-to-map",
     )
-    mapped = _mapped_records(spark, root, parsed).join(runs.select("run_id"), "run_id", "left_semi")
-    reads = reads_to_map(spark, root, parsed).join(runs.select("run_id"), "run_id", "left_semi")
+    reads = materialise(reads_to_map(spark, root, parsed).join(runs.select("run_id"), "run_id", "left_semi"), "reads-to-map")
+    mapped = _mapped_records(spark, root, reads)
     return metrics.assemble(
         runs,
         stats.flag_counts(mapped, rates=False),
@@ -569,10 +556,6 @@ def metrics_from_reads(spark: SparkSession, root: str, now: float = RECORD_TIME)
 
 def sample_metrics_batch(spark: SparkSession, root: str) -> DataFrame:
     """The whole batch into a fresh output folder; returns the published summary."""
-    from helixbatch.plans.batch import BatchFolders, run_batch
-    from helixbatch.session import work_path
-    from helixbatch.sinks import stores
-
     out = BatchFolders(work_path(spark, "batch"))
     run_batch(spark, Inputs(spark, root), out, now=RECORD_TIME)
     return stores.read_summary(spark, out.summary_parquet)
@@ -585,9 +568,6 @@ def batch_restart(spark: SparkSession, root: str) -> DataFrame:
     unfinished writes ignored); the second attempt finds every completed run
     done and retries only the failed ones.
     """
-    from helixbatch.plans.batch import BatchFolders, run_batch
-    from helixbatch.session import work_path
-
     inp = Inputs(spark, root)
     out = BatchFolders(work_path(spark, "restart"))
     first = run_batch(spark, inp, out, now=RECORD_TIME)

@@ -13,6 +13,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,16 +66,18 @@ def write_sorted_by_run(df: DataFrame, contigs: DataFrame, path: str, partitions
     ordered.select(*df.columns).write.mode("overwrite").options(**DYNAMIC).partitionBy("run_id").parquet(path)
 
 
-def read_by_run(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a run-partitioned store with a declared schema (run_id stays a string)."""
-    return spark.read.schema(schema).parquet(path)
-
-
 def write_per_run(df: DataFrame, path: str) -> None:
     """Store a per-run table partitioned by run, replacing only those runs."""
     df.write.mode("overwrite").options(**DYNAMIC).partitionBy("run_id").parquet(path)
 
 
+def stored_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table at `path`, built and written first unless an earlier write of it was completed."""
+    if not exists(spark, f"{path}/_SUCCESS"):  # absent while a write is unfinished
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def commit_records(metrics: DataFrame, existing: DataFrame, folder: str) -> None:
     """Append one JSON record per new run; runs that already have a record are left alone.
 

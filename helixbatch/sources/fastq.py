@@ -23,17 +23,6 @@ from helixbatch.sources.lines import BLOCK_BITS
 FILE_PATTERN = r"^(.*)_([12])\.fastq$"
 
 
-def fastq_file_lines(lines: DataFrame) -> DataFrame:
-    """Lines of ``<run>_<mate>.fastq`` files with run_id and mate from the name."""
-    return lines.select(
-        "file_name",
-        F.regexp_extract("file_name", FILE_PATTERN, 1).alias("run_id"),
-        F.regexp_extract("file_name", FILE_PATTERN, 2).try_cast("int").alias("mate"),
-        "line_no",
-        drop_one_cr(F.col("line")).alias("line"),
-    ).where(F.col("file_name").rlike(FILE_PATTERN))
-
-
 def fastq_files(lines: DataFrame) -> DataFrame:
     """One row per FASTQ file: ``(file_name, run_id, mate)``."""
     names = lines.select("file_name").distinct().where(F.col("file_name").rlike(FILE_PATTERN))

@@ -112,6 +112,12 @@ def genome_chunks(lines: DataFrame, chunk: int = CHUNK) -> DataFrame:
     ).select("contig", (F.col("_c") * chunk + 1).alias("start"), "seq")
 
 
+def genome_key(chunks: DataFrame) -> str:
+    """A fingerprint of the genome's contigs and bases, by which tables made from it are kept."""
+    total = chunks.agg(F.count("*").alias("n"), F.sum(F.xxhash64("contig", "start", "seq").cast("decimal(20,0)")).alias("hash")).first()
+    return f"{total['n']}-{int(total['hash'] or 0) & (2**64 - 1):016x}"
+
+
 def contig_lengths(lines: DataFrame) -> DataFrame:
     """The contig catalogue: ``(contig, ordinal, length)``; contigs without sequence have length 0."""
     headers = contig_headers(lines)

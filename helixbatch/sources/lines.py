@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from helixbatch import schemas
 
 # Lines are counted in blocks of 2**16 consecutive line numbers: each block
 # is ranked in its own window, and blocks are offset by a prefix sum over a
@@ -20,11 +19,6 @@ from helixbatch import schemas
 BLOCK_BITS = 16
 
 
-def read_line_table(spark: SparkSession, path: str) -> DataFrame:
-    """A stored table of numbered lines (Parquet)."""
-    return spark.read.parquet(path)
-
-
 def read_text_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Read text files into ``(file_name, line_no, line)`` with 1-based line numbers.
 
@@ -84,7 +78,3 @@ def rank_in_file(df: DataFrame, key: str | list[str] = "file_name", order: str =
 def strip_suffix(col: Column, suffix: str) -> Column:
     """The name without `suffix` when it ends with it, else NULL."""
     return F.when(col.endswith(F.lit(suffix)), col.substr(F.lit(1), F.length(col) - F.lit(len(suffix))))
-
-
-def empty_lines(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], schemas.FILE_LINES)

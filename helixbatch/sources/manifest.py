@@ -82,13 +82,6 @@ def repeated_accessions(runs: DataFrame) -> DataFrame:
     )
 
 
-def distribute(df: DataFrame, partitions: int | None, *keys: str) -> DataFrame:
-    """Spread work over `partitions` tasks, hashed on `keys` when given."""
-    if not partitions:
-        return df
-    return df.repartition(partitions, *keys) if keys else df.repartition(partitions)
-
-
 # Reference SQL (DuckDB) for the manifest jobs, over a view `manifest_lines`.
 # White space is the Unicode White_Space set, as in the Spark code.
 _TRIM = r"regexp_replace({x}, '^[\s\x{{0B}}\x{{85}}\p{{Z}}]+|[\s\x{{0B}}\x{{85}}\p{{Z}}]+$', '', 'g')"
