@@ -18,8 +18,8 @@ k-mer index of the genome, and no placement is missed:
    by several seeds is kept only from the first seed that matches it, so no
    deduplication shuffle is needed;
 4. choose: one group-by per spot picks each mate's best placement (least
-   mismatches, then contig order, position, '+' before '-') and pairs the
-   mates in the same shuffle.
+   mismatches, then contig order, position, '+' before '-'), combined before
+   the shuffle; the mates are paired on the same partitioning.
 
 The index is built once per genome and reused (see :func:`kmer_index`).
 Skewed k-mers (repeats) and crowded genome chunks are split by adaptive
@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from helixbatch.functions.code_points import code_points
 from helixbatch.functions.shipping import ship_by_value
 from helixbatch.sources.genome import CHUNK, chunk_windows
 
@@ -122,23 +123,12 @@ _PROFILE = T.StructType([T.StructField("nm", T.IntegerType()), T.StructField("fi
 _N = ord("N")
 
 
-def _codes(strings: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """Code points of all strings, concatenated, and each string's start offset."""
-    joined = "".join(strings.tolist())
-    codes = np.frombuffer(joined.encode("utf-32-le"), dtype=np.uint32)
-    lengths = strings.str.len().to_numpy(dtype=np.int64)
-    starts = np.zeros(len(lengths), dtype=np.int64)
-    if len(lengths) > 1:
-        np.cumsum(lengths[:-1], out=starts[1:])
-    return codes, starts
-
-
 def mismatch_profile_batch(read: pd.Series, ref: pd.Series, k: pd.Series, segments: int) -> pd.DataFrame:
     """Mismatches per row and the first seed (segment start, k bases) that matches exactly."""
     if len(read) == 0:
         return pd.DataFrame({"nm": pd.Series([], dtype="int32"), "first_seed": pd.Series([], dtype="int32")})
-    qa, starts = _codes(read)
-    ra, _ = _codes(ref)
+    qa, starts = code_points(read)
+    ra, _ = code_points(ref)
     bad = (qa != ra) | (qa == _N) | (ra == _N)
     cs = np.concatenate([[0], np.cumsum(bad, dtype=np.int64)])
     lengths = read.str.len().to_numpy(dtype=np.int64)
@@ -248,28 +238,38 @@ def mapping_windows(chunks: DataFrame, contigs: DataFrame, overlap: int = WINDOW
     return chunk_windows(chunks, overlap).join(contigs.select("contig", "ordinal"), "contig")
 
 
-def _best(nm_levels: int) -> list[Column]:
-    cand = F.col("nm").isNotNull()
-    best = F.min(F.when(cand, F.struct("nm", "ordinal", "pos", "strand", "contig"))).alias("best")
-    counts = [F.count_if(F.col("nm") == i).alias(f"n{i}") for i in range(nm_levels)]
-    return [best, F.max("L").alias("L"), *counts]
+def _best(mate: int, nm_levels: int) -> list[Column]:
+    """One mate's length, its best placement and how many it has at each number of mismatches."""
+    mine = F.col("mate") == mate
+    best = F.min(F.when(mine & F.col("nm").isNotNull(), F.struct("nm", "ordinal", "pos", "strand", "contig"))).alias(f"best_{mate}")
+    counts = [F.count_if(mine & (F.col("nm") == i)).alias(f"n{i}_{mate}") for i in range(nm_levels)]
+    return [best, F.max(F.when(mine, F.col("L"))).alias(f"L_{mate}"), *counts]
 
 
-def _mapq(nm_levels: int) -> Column:
-    expr = None
+def _placement(mate: int, nm_levels: int) -> Column:
+    best = F.col(f"best_{mate}")
+    alone = F.lit(False)
     for i in range(nm_levels):
-        cond = F.col("best.nm") == i
-        val = F.when(F.col(f"n{i}") == 1, F.lit(60)).otherwise(F.lit(0))
-        expr = F.when(cond, val) if expr is None else expr.when(cond, val)
-    return F.coalesce(expr, F.lit(0))
+        alone = alone | ((best["nm"] == i) & (F.col(f"n{i}_{mate}") == 1))
+    return F.struct(
+        F.lit(mate).alias("mate"),
+        best["contig"].alias("contig"),
+        best["ordinal"].alias("ordinal"),
+        best["pos"].alias("pos"),
+        F.when(best["strand"] == 0, F.lit("+")).when(best["strand"] == 1, F.lit("-")).alias("strand"),
+        best["nm"].alias("nm"),
+        F.when(alone, F.lit(60)).otherwise(F.lit(0)).alias("mapq"),
+        F.col(f"L_{mate}").cast("int").alias("read_len"),
+    )
 
 
 def placements(reads: DataFrame, found: DataFrame, max_mismatch: int = MAX_MISMATCH) -> DataFrame:
     """One row per read: its best placement or NULLs, mapq, and read length.
 
-    Reads and candidates are unioned and hash-partitioned by spot
-    (run_id, read_id), so the per-read choice here and the mate pairing that
-    follows share one shuffle.
+    Reads and candidates are unioned and grouped by spot (run_id, read_id),
+    both mates at once.  Each task first reduces its own candidates, so a read
+    from a repeat sends one row per task and not one per place; the mate
+    pairing that follows uses the same shuffle.
     """
     levels = max_mismatch + 1
     base = reads.select(
@@ -281,18 +281,8 @@ def placements(reads: DataFrame, found: DataFrame, max_mismatch: int = MAX_MISMA
         "run_id", "read_id", "mate", F.lit(None).cast("int").alias("L"), "contig", "ordinal",
         F.col("pos").cast("bigint").alias("pos"), "strand", "nm",
     )
-    both = base.unionByName(cand).repartition("run_id", "read_id")
-    chosen = both.groupBy("run_id", "read_id", "mate").agg(*_best(levels))
-    return chosen.select(
-        "run_id", "read_id", "mate",
-        F.col("best.contig").alias("contig"),
-        F.col("best.ordinal").alias("ordinal"),
-        F.col("best.pos").alias("pos"),
-        F.when(F.col("best.strand") == 0, F.lit("+")).when(F.col("best.strand") == 1, F.lit("-")).alias("strand"),
-        F.col("best.nm").alias("nm"),
-        _mapq(levels).alias("mapq"),
-        F.col("L").cast("int").alias("read_len"),
-    )
+    spots = base.unionByName(cand).groupBy("run_id", "read_id").agg(*_best(1, levels), *_best(2, levels))
+    return spots.select("run_id", "read_id", F.inline(F.array(_placement(1, levels), _placement(2, levels)))).where(F.col("read_len").isNotNull())
 
 
 def map_reads(reads: DataFrame, index: DataFrame, windows: DataFrame, max_mismatch: int = MAX_MISMATCH) -> DataFrame:

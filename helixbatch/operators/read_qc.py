@@ -5,18 +5,25 @@ per-read mean quality and sequence duplication, and six PASS / WARN / FAIL
 modules judged from them.  A base's quality is its character's code point
 minus 33 (Phred+33); bases are compared upper-cased.
 
-Per-position profiles explode each read into one row per base inside the
-scan stage and aggregate on (run, mate, position) with map-side partial
-aggregation, so only a few hundred partial rows per task and run are
-shuffled, however large a run is.
+Per-position profiles are summed over Arrow batches of whole reads: a batch
+gives one row per run, mate and position, never one per base, and only those
+sums are shuffled, however large a run is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from helixbatch.functions.code_points import code_points
+from helixbatch.functions.shipping import ship_by_value
+
 PHRED_OFFSET = 33
+LETTERS = "ACGTN"
 
 # Module thresholds: statistic -> (WARN test, FAIL test), each as (op, limit).
 MODULES = {
@@ -39,37 +46,35 @@ def read_length_range(reads: DataFrame) -> DataFrame:
     ).withColumn("mean_length", F.col("bases") / F.col("reads"))
 
 
-def base_calls(reads: DataFrame) -> DataFrame:
-    """One row per base: ``(run_id, mate, position, base, quality)`` (1-based positions).
-
-    Empty reads have no bases (``split('', '')`` would give one empty string).
-    """
-    pairs = F.arrays_zip(F.split("seq", "").alias("b"), F.split("qual", "").alias("q"))
-    return reads.where(F.length("seq") > 0).select("run_id", "mate", F.posexplode(pairs).alias("i", "c")).select(
-        "run_id",
-        "mate",
-        (F.col("i") + 1).cast("int").alias("position"),
-        F.col("c.b").alias("base"),
-        (F.ascii(F.col("c.q")) - PHRED_OFFSET).alias("quality"),
-    )
+def position_sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per frame of non-empty reads: bases, summed quality and base counts of each run, mate and position."""
+    for reads in frames:
+        if reads.empty:
+            continue
+        by_file = reads.groupby(["run_id", "mate"], sort=False, dropna=False)
+        group, lengths = by_file.ngroup().to_numpy(), reads["seq"].str.len().to_numpy(dtype=np.int64)
+        files = reads[["run_id", "mate"]].drop_duplicates()
+        widths = np.zeros(len(files), np.int64)
+        np.maximum.at(widths, group, lengths)
+        first = np.cumsum(widths) - widths
+        bases, starts = code_points(reads["seq"])
+        qualities, _ = code_points(reads["qual"])
+        slot = np.arange(len(bases)) + np.repeat(first[group] - starts, lengths)
+        size = int(widths.sum())
+        sums = {"bases": np.bincount(slot, minlength=size), "quality": np.bincount(slot, qualities.astype(np.int64) - PHRED_OFFSET, size).astype(np.int64)}
+        sums |= {letter.lower(): np.bincount(slot[bases == ord(letter)], minlength=size) for letter in LETTERS}
+        out = files.loc[files.index.repeat(widths)].reset_index(drop=True)
+        yield out.assign(position=np.arange(size) - np.repeat(first, widths) + 1, **sums)
 
 
 def position_profile(reads: DataFrame) -> DataFrame:
     """Per run, mate and position: reads reaching it, mean quality and base shares."""
-    calls = base_calls(reads)
-    b = F.col("base")
-
-    def share(letter: str) -> Column:
-        return F.avg(F.when(b == letter, 1.0).otherwise(0.0)).alias(f"{letter.lower()}_share")
-
-    return calls.groupBy("run_id", "mate", "position").agg(
-        F.count(F.lit(1)).alias("bases"),
-        F.avg("quality").alias("mean_quality"),
-        share("A"),
-        share("C"),
-        share("G"),
-        share("T"),
-        share("N"),
+    counts = [letter.lower() for letter in LETTERS]
+    shape = "run_id string, mate int, position int, bases long, quality long, " + ", ".join(f"{c} long" for c in counts)
+    sums = reads.where(F.length("seq") > 0).select("run_id", "mate", "seq", "qual").mapInPandas(position_sums, shape)
+    total = sums.groupBy("run_id", "mate", "position").agg(*(F.sum(c).alias(c) for c in ("bases", "quality", *counts)))
+    return total.select(
+        "run_id", "mate", "position", "bases", (F.col("quality") / F.col("bases")).alias("mean_quality"), *((F.col(c) / F.col("bases")).alias(f"{c}_share") for c in counts)
     )
 
 
@@ -182,3 +187,6 @@ def qc_tally_from_modules(modules: DataFrame, mate: int = 1) -> DataFrame:
         F.count_if(s == "WARN").cast("bigint").alias("warn"),
         F.count_if(s == "FAIL").cast("bigint").alias("fail"),
     )
+
+
+ship_by_value(__name__)

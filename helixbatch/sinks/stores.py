@@ -24,6 +24,8 @@ from helixbatch.session import materialise, shuffle_partitions
 from helixbatch.sources import records as rec
 
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
+#: Rows that one task of a store's range sort should get, about 200 MB of alignments.
+ROWS_PER_TASK = 2_000_000
 
 
 def coordinate_order(df: DataFrame, contigs: DataFrame, tiebreak: list[str] | None = None) -> tuple[DataFrame, list[Column]]:
@@ -56,12 +58,13 @@ def write_sorted_by_run(df: DataFrame, contigs: DataFrame, path: str, partitions
     The range bounds come from a sampling pass over the input, so the keyed
     rows are first written once to the work folder: the sample and the sort
     then read Parquet instead of parsing the source text twice, and a lost
-    executor during the sort does not send the job back to the text.
+    executor during the sort does not send the job back to the text.  The
+    number of tasks grows with the rows, unless `partitions` gives it.
     """
     unique = [c for c in ("read_id", "mate", "line_no") if c in df.columns]
     keyed, key = coordinate_order(df, contigs, unique)
     keyed = materialise(keyed, "coordinate-keyed")
-    n = partitions or shuffle_partitions(df.sparkSession)
+    n = partitions or max(shuffle_partitions(df.sparkSession), -(-keyed.count() // ROWS_PER_TASK))
     ordered = keyed.repartitionByRange(n, *key).sortWithinPartitions(*key)
     ordered.select(*df.columns).write.mode("overwrite").options(**DYNAMIC).partitionBy("run_id").parquet(path)
 
