@@ -32,7 +32,7 @@ from helixbatch import schemas
 from helixbatch.operators import alignment_stats as stats
 from helixbatch.operators import batch_status, mapping, metrics, read_qc, reports
 from helixbatch.plans.tables import Inputs
-from helixbatch.session import cut_lineage, materialise
+from helixbatch.session import cut_lineage, materialise, temporary_tables
 from helixbatch.sinks import stores
 from helixbatch.sources import fastq, genome, manifest, qc_archives, records, sam
 
@@ -65,7 +65,6 @@ class BatchFolders:
             "summary_csv": "metrics/sample_metrics_csv",
             "index": "index/kmers",
             "mapped_runs": "index/mapped_runs",
-            "reads": "work/fastq_records",
         }
         if name in parts:
             return f"{self.root.rstrip('/')}/{parts[name]}"
@@ -91,17 +90,21 @@ def stored_run_stats(spark: SparkSession, out: BatchFolders) -> DataFrame:
     return flags.join(lengths, "run_id", "left").join(mapped, "run_id", "left")
 
 
-def batch_failures(status: DataFrame, inputs: Inputs, parsed: DataFrame) -> DataFrame:
-    """Runs that cannot be finished, with the first failing stage.  parsed: FASTQ records of the runs to be mapped at least."""
+def batch_failures(status: DataFrame, inputs: Inputs, parsed: DataFrame, with_qc: bool = True) -> DataFrame:
+    """Runs that cannot be finished, with the first failing stage.
+
+    parsed: FASTQ records of the runs to be mapped at least.  Without
+    ``with_qc`` an unreadable QC archive is no failure.
+    """
     errors = parsed.where(F.col("error").isNotNull()).select("file_name", "record_no", "error")
     consistency = fastq.mate_consistency(fastq.fastq_files(inputs.fastq_lines), fastq.reads_from_records(parsed))
     bad_reports = reports.flag_report_failures(inputs.report_lines).select(
         "run_id", F.format_string("flag report line %d: count '%s' is not an integer", F.col("line_no"), F.col("token")).alias("error")
     )
-    return batch_status.quarantine(status, batch_status.read_failures(errors, consistency), bad_reports, qc_archives.unreadable_mate1(inputs.qc_archives))
+    return batch_status.quarantine(status, batch_status.read_failures(errors, consistency), bad_reports, qc_archives.unreadable_mate1(inputs.qc_archives).where(F.lit(with_qc)))
 
 
-def records_of_aligned(runs: DataFrame, inputs: Inputs, out: BatchFolders, now: float) -> DataFrame:
+def records_of_aligned(runs: DataFrame, inputs: Inputs, out: BatchFolders, now: float, with_qc: bool = True) -> DataFrame:
     """Store the runs' kept alignments and their statistics; return the metrics records."""
     spark = runs.sparkSession
     headers = genome.contig_headers(inputs.genome_lines)
@@ -116,22 +119,22 @@ def records_of_aligned(runs: DataFrame, inputs: Inputs, out: BatchFolders, now:
         per_run.select("run_id", *stats.COUNT_NAMES),
         per_run.select("run_id", "average_read_length", "insert_size_mean", "insert_size_sd"),
         per_run.select("run_id", "total_mapped", "contigs_with_mapped"),
-        qc_archives.qc_tally(inputs.qc_archives),
+        qc_archives.qc_tally(inputs.qc_archives) if with_qc else None,
         now,
         out.alignments,
     )
 
 
-def records_of_reported(runs: DataFrame, inputs: Inputs, out: BatchFolders, now: float) -> DataFrame:
+def records_of_reported(runs: DataFrame, inputs: Inputs, out: BatchFolders, now: float, with_qc: bool = True) -> DataFrame:
     """Metrics records of runs finished from their kept reports."""
     lines = inputs.report_lines
     return metrics.assemble(
         runs, reports.flagstat_counts(lines), reports.stats_report_values(lines), reports.idxstats_rollup(lines),
-        qc_archives.qc_tally(inputs.qc_archives), now, out.alignments,
+        qc_archives.qc_tally(inputs.qc_archives) if with_qc else None, now, out.alignments,
     )
 
 
-def records_of_mapped(runs: DataFrame, reads: DataFrame, inputs: Inputs, out: BatchFolders, now: float) -> DataFrame:
+def records_of_mapped(runs: DataFrame, reads: DataFrame, inputs: Inputs, out: BatchFolders, now: float, with_qc: bool = True) -> DataFrame:
     """Map the runs' reads, store the alignments and return the metrics records.
 
     Runs that an earlier batch has mapped to the same genome are not mapped again.
@@ -162,52 +165,57 @@ def records_of_mapped(runs: DataFrame, reads: DataFrame, inputs: Inputs, out: Ba
         stats.flag_counts(mapped, rates=False),
         stats.length_stats(mapped),
         stats.contig_rollup(mapped),
-        read_qc.qc_tally_from_modules(read_qc.read_qc_modules(reads)),
+        read_qc.qc_tally_from_modules(read_qc.read_qc_modules(reads)) if with_qc else None,
         now,
         out.mapped,
     )
 
 
 def run_batch(
-    spark: SparkSession, inputs: Inputs, out: BatchFolders, now: float | None = None, max_runs: int = 0, preview: bool = False
+    spark: SparkSession, inputs: Inputs, out: BatchFolders, now: float | None = None, max_runs: int = 0, preview: bool = False,
+    sample_column: int = manifest.SAMPLE_COL, with_qc: bool = True, with_summary: bool = True,
 ) -> DataFrame:
     """Run one batch and return the per-run outcome (skipped, failed, completed).
 
-    With ``preview`` the published summary is also printed, ordered by run.
+    ``sample_column`` is the manifest field (from 0) that names the sample.
+    Without ``with_qc`` no QC verdicts are read or computed and their counts
+    are 0; without ``with_summary`` only the records are written.  With
+    ``preview`` the published summary is also printed, ordered by run.
     """
     now = time.time() if now is None else now
-    runs = manifest.first_runs(manifest.manifest_runs(inputs.manifest_lines), max_runs)
-    existing = inputs.metric_records
-    files = fastq.fastq_files(inputs.fastq_lines)
-    arts = batch_status.artifacts(
-        files,
-        sam.sam_runs(inputs.sam_lines),
-        reports.report_runs(inputs.report_lines),
-        qc_archives.qc_archive_runs(inputs.qc_archives),
-        records.done_runs(stores.record_files(spark, existing, out.records)),
-    )
-    status = materialise(batch_status.stage_status(runs, arts), "stage-status")
-
-    # Only the reads of runs to be mapped are parsed, once for both the checks and the mapping.
-    waiting = materialise(files.join(status.where("next_stage = 'map'").select("run_id"), "run_id").select("file_name"), "files-to-read")
-    fastq.fastq_records(inputs.fastq_lines.join(waiting, "file_name", "left_semi")).write.mode("overwrite").parquet(out.reads)
-    parsed = spark.read.parquet(out.reads)
-    batch_failures(status, inputs, parsed).write.mode("overwrite").parquet(out.failures)
-    failures = spark.read.schema(schemas.FAILURES).parquet(out.failures)
-
-    todo = cut_lineage(status.join(failures.select("run_id"), "run_id", "left_anti").select("run_id", "next_stage"))
-    outcome = cut_lineage(batch_status.run_outcomes(status, failures))
-    stages = {r.next_stage for r in todo.select("next_stage").distinct().collect()}
-    work = {
-        "metrics_from_alignments": lambda part: records_of_aligned(part, inputs, out, now),
-        "metrics_from_reports": lambda part: records_of_reported(part, inputs, out, now),
-        "map": lambda part: records_of_mapped(part, fastq.reads_from_records(parsed), inputs, out, now),
-    }
-    for stage, finish in work.items():
-        if stage in stages:
-            part = materialise(runs.join(todo.where(F.col("next_stage") == stage).select("run_id"), "run_id"), "stage-runs")
-            stores.commit_records(finish(part), existing, out.records)
-
-    summary = records.summary_rows(stores.record_files(spark, existing, out.records))
-    stores.write_summary(summary, out.summary_parquet, out.summary_csv, preview)
-    return outcome
+    with temporary_tables(spark):
+        runs = manifest.first_runs(manifest.manifest_runs(inputs.manifest_lines, sample_column), max_runs)
+        existing = inputs.metric_records
+        files = fastq.fastq_files(inputs.fastq_lines)
+        arts = batch_status.artifacts(
+            files,
+            sam.sam_runs(inputs.sam_lines),
+            reports.report_runs(inputs.report_lines),
+            qc_archives.qc_archive_runs(inputs.qc_archives),
+            records.done_runs(stores.record_files(spark, existing, out.records)),
+        )
+        status = materialise(batch_status.stage_status(runs, arts), "stage-status")
+
+        # Only the reads of runs to be mapped are parsed, once for both the checks and the mapping.
+        waiting = materialise(files.join(status.where("next_stage = 'map'").select("run_id"), "run_id").select("file_name"), "files-to-read")
+        parsed = materialise(fastq.fastq_records(inputs.fastq_lines.join(waiting, "file_name", "left_semi")), "fastq-records")
+        batch_failures(status, inputs, parsed, with_qc).write.mode("overwrite").parquet(out.failures)
+        failures = spark.read.schema(schemas.FAILURES).parquet(out.failures)
+
+        todo = cut_lineage(status.join(failures.select("run_id"), "run_id", "left_anti").select("run_id", "next_stage"))
+        outcome = cut_lineage(batch_status.run_outcomes(status, failures))
+        stages = {r.next_stage for r in todo.select("next_stage").distinct().collect()}
+        work = {
+            "metrics_from_alignments": lambda part: records_of_aligned(part, inputs, out, now, with_qc),
+            "metrics_from_reports": lambda part: records_of_reported(part, inputs, out, now, with_qc),
+            "map": lambda part: records_of_mapped(part, fastq.reads_from_records(parsed), inputs, out, now, with_qc),
+        }
+        for stage, finish in work.items():
+            if stage in stages:
+                part = materialise(runs.join(todo.where(F.col("next_stage") == stage).select("run_id"), "run_id"), "stage-runs")
+                stores.commit_records(finish(part), existing, out.records)
+
+        if with_summary:
+            summary = records.summary_rows(stores.record_files(spark, existing, out.records))
+            stores.write_summary(summary, out.summary_parquet, out.summary_csv, preview)
+        return outcome

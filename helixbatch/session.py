@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,5 +75,26 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     executor does not force a recomputation from the raw inputs.
     """
     path = work_path(df.sparkSession, name)
+    if _open_blocks:
+        _open_blocks[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+# Paths written by `materialise` in each open block of `temporary_tables`.
+_open_blocks: list[list[str]] = []
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that `materialise` writes inside the block when it ends, also after an error.
+
+    What leaves the block must not read them: store it or cut its lineage first.
+    """
+    _open_blocks.append([])
+    try:
+        yield
+    finally:
+        for path in _open_blocks.pop():
+            place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)

@@ -27,15 +27,39 @@ def _relative(path_col, root: str):
     return F.regexp_replace(path_col, r"^.*?\Q" + bare.rstrip("/") + r"/\E", "")
 
 
+class FileInputs:
+    """A batch's inputs as files, with the tables that :class:`helixbatch.plans.tables.Inputs` has.
+
+    ``manifest`` and ``genome`` are files.  ``root`` holds the folders
+    ``fastq``, ``sam``, ``reports``, ``fastqc`` and ``metrics/samples``, each of
+    which may be empty.  FASTQ files may be gzipped.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, manifest: str, genome: str):
+        root = root.rstrip("/")
+        self.manifest_lines = lines.read_text_lines(spark, manifest).select("line_no", "line")
+        self.genome_lines = lines.read_text_lines(spark, genome).select("line_no", "line")
+        self.fastq_lines = read_fastq_lines(spark, f"{root}/fastq")
+        self.sam_lines = lines.read_text_lines(spark, f"{root}/sam", glob="*.sam")
+        self.report_lines = read_report_lines(spark, f"{root}/reports")
+        self.qc_archives = read_qc_archives(spark, f"{root}/fastqc").withColumn("path", F.concat(F.lit("fastqc/"), "path"))
+        self.metric_records = read_record_files(spark, f"{root}/metrics").withColumn("path", F.concat(F.lit("metrics/"), "path"))
+
+
 def read_genome(spark: SparkSession, path: str, chunk: int = genome.CHUNK) -> DataFrame:
     """FASTA file (plain or gzipped) as chunk rows ``(contig, start, seq)``."""
     return genome.genome_chunks(lines.read_text_lines(spark, path).select("line_no", "line"), chunk)
 
 
-def read_reads(spark: SparkSession, folder: str) -> DataFrame:
-    """All ``<run>_<mate>.fastq`` files of a folder, plain or gzipped, as one reads table."""
+def read_fastq_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All ``<run>_<mate>.fastq`` files of a folder, plain or gzipped, as numbered lines under their plain names."""
     rows = lines.read_text_lines(spark, folder, glob="*.fastq{,.gz}")
-    return fastq.fastq_reads(rows.withColumn("file_name", F.regexp_replace("file_name", r"\.gz\z", "")))
+    return rows.withColumn("file_name", F.regexp_replace("file_name", r"\.gz\z", ""))
+
+
+def read_reads(spark: SparkSession, folder: str) -> DataFrame:
+    """All mate files of a folder as one reads table."""
+    return fastq.fastq_reads(read_fastq_lines(spark, folder))
 
 
 def read_sam(spark: SparkSession, folder: str) -> DataFrame:

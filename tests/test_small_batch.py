@@ -1,7 +1,9 @@
 """A batch of nine runs, made up for these tests, with the rows that each job must return for it."""
 
 import datetime
+import gzip
 import io
+import os
 import random
 import zipfile
 
@@ -13,8 +15,10 @@ from helixbatch.operators import duplicates, mapping, metrics, read_qc
 from helixbatch.plans import jobs
 from helixbatch.plans.batch import BatchFolders, run_batch
 from helixbatch.plans.tables import Inputs
-from helixbatch.session import work_path
+from helixbatch.session import checkpoint_root, work_path
 from helixbatch.sinks import stores
+from helixbatch.sources import records
+from helixbatch.sources.files import FileInputs
 
 GENOME = "".join(random.Random(5).choices("ACGT", k=400))
 
@@ -145,6 +149,33 @@ def test_a_stopped_batch_goes_on(spark, root, monkeypatch):
     assert summary.select(*COUNTS, *OTHERS).orderBy("sample_id").collect() == [ALIGNED, REPORTED, MAPPED]
 
 
+def test_batch_from_files(spark, tmp_path):
+    for folder in ("fastq", "sam", "reports", "fastqc", "metrics/samples"):
+        (tmp_path / "in" / folder).mkdir(parents=True)
+    files = {
+        "in/fastq/R1_1.fastq.gz": [r[2] for r in read_lines("R1", [1], 1)],
+        "in/fastq/R1_2.fastq": [r[2] for r in read_lines("R1", [1], 2)],
+        "in/sam/R2.sam": [r[2] for r in sam_lines("R2", "S2")],
+        "in/metrics/samples/R3.json": ['{"sample_id": "R3", "timestamp": 7.0}'],
+        "runs.tsv": ["Run\tSample", "R1\tone", "R2\ttwo", "R3\tthree"],
+        "genome.fa": [">chr1", GENOME],
+    }
+    for name, lines in files.items():
+        data = "".join(f"{line}\n" for line in lines).encode()
+        (tmp_path / name).write_bytes(gzip.compress(data) if name.endswith(".gz") else data)
+    (tmp_path / "in/fastqc/R2_1_fastqc.zip").write_bytes(b"broken")  # not looked at in a batch without QC
+    out = BatchFolders(str(tmp_path / "out"))
+    before = set(os.listdir(checkpoint_root(spark).removeprefix("file:")))
+    inputs = FileInputs(spark, str(tmp_path / "in"), str(tmp_path / "runs.tsv"), str(tmp_path / "genome.fa"))
+    outcome = run_batch(spark, inputs, out, now=1.0, sample_column=1, with_qc=False, with_summary=False)
+    assert rows(outcome) == [("R1", "completed"), ("R2", "completed"), ("R3", "skipped")]
+    left = set(os.listdir(checkpoint_root(spark).removeprefix("file:"))) - before
+    assert [name for name in left if not name.startswith("rdd-")] == []
+    assert not os.path.exists(out.summary_parquet)
+    summary = records.summary_rows(stores.record_files(spark, inputs.metric_records, out.records))
+    assert rows(summary.where("sample_id != 'R3'"), "sample_id", "sample_name", "total_reads", "mapped_reads", "fastqc_pass", "fastqc_fail") == [("R1", "one", 2, 2, 0, 0), ("R2", "two", 2, 2, 0, 0)]
+
+
 def test_copies_of_pairs(spark):
     placed, reads = [], []
     # two copies with their mates swapped, a pair with another end, and one with an unplaced mate
