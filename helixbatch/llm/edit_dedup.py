@@ -11,8 +11,14 @@ one sketch in two in common, and miss all 16 about once in 50,000 pairs.
 In a bucket every text is compared with one pivot, the text that shares most
 buckets with most others, and with its neighbours when the bucket is ordered
 by other sketches, which puts near-copies side by side even among many texts
-that only share a common passage.  A bucket of n texts so costs at most 3 n
-comparisons, not n * n.
+that only share a common passage.  This joins most near-copies with at most 3 n
+comparisons for a bucket of n texts.
+
+Where a bucket still holds more than one class, all pairs of different classes
+are decided.  With the shingles of both texts ordered from the rarest on, the
+first common one must leave enough others behind it for the pair to be
+near-copies.  Only pairs that meet this bound are aligned; no other pair can be
+near-copies, however many texts share a passage.
 """
 
 from __future__ import annotations
@@ -145,8 +151,37 @@ def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(align, "a long, b long")
 
 
-def near_copy_links(documents: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
-    """Links between different texts that join all near-copies: a, b."""
+def possible_pairs(texts: DataFrame, least: float) -> DataFrame:
+    """All pairs a, b of texts in different classes that can have `least` of their shingles in common.
+
+    texts: node, class, text.  Shingles are ordered by how many texts have
+    them.  If the first common shingle of two texts has fewer shingles behind
+    it in either text than near-copies have in common, they are none.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_slices(batches):
+            items, bounds = shingles(data, offsets)
+            yield pa.RecordBatch.from_arrays([rows.column("node"), rows.column("class"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(items.view(np.int64)))], names=["node", "class", "items"])
+
+    lists = materialise(texts.select("node", "class", "text").mapInArrow(cut, "node long, class long, items array<long>"), "left-shingles")
+    items = lists.select("node", "class", F.size("items").alias("n"), F.explode("items").alias("item"))
+    often = items.groupBy("item").agg(F.count("*").alias("often"), (F.min("class") != F.max("class")).alias("across")).where("often > 1")
+    ordered = items.join(often, "item").groupBy("node", "class", "n").agg(F.sort_array(F.collect_list(F.struct("often", "item", "across"))).alias("shared"))
+    # `rest`: the shingles from this one on; those of a single text come first and are not listed
+    ordered = ordered.select("node", "class", "n", F.size("shared").alias("size"), F.posexplode("shared").alias("at", "one"))
+    ordered = ordered.select("node", "class", "n", F.col("one.item").alias("item"), (F.col("size") - F.col("at")).alias("rest"), "one.across")
+    ordered = materialise(ordered.where(F.col("across") & (F.col("rest") >= least * F.col("n") - 1e-6)).drop("across"), "left-items")
+    # the shorter text of a pair has at least as many in common as two texts of its length
+    short = ordered.where(F.col("rest") >= 2 * least / (1 + least) * F.col("n") - 1e-6)
+    need = least / (1 + least) * (F.col("s.n") + F.col("l.n")) - 1e-6
+    longer = F.struct("s.n", "s.node") < F.struct("l.n", "l.node")
+    pairs = short.alias("s").join(ordered.alias("l"), (F.col("s.item") == F.col("l.item")) & (F.col("s.class") != F.col("l.class")) & longer & (F.least("s.rest", "l.rest") >= need))
+    return pairs.select(F.least("s.node", "l.node").alias("a"), F.greatest("s.node", "l.node").alias("b")).distinct()
+
+
+def joined_texts(documents: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
+    """The class of each text that shares a bucket with another: node, component."""
     members = sketches.where("node is not null").groupBy("node").agg(F.first("sketches").alias("sketches"), F.min(F.struct("doc_id", "text_hash")).alias("row"))
     orders = [F.struct(*(F.element_at("sketches", (F.col("at") + d) % SKETCHES + 1).alias(f"s{d}") for d in ahead)) for ahead in ((1, 2, 3), (5, 7, 11))]
     buckets = members.select("node", "sketches", F.posexplode("sketches").alias("at", "bucket"))
@@ -167,7 +202,16 @@ def near_copy_links(documents: DataFrame, sketches: DataFrame, least: float) ->
     keyed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     texts = keyed.alias("d").join(rows.alias("r"), F.col("d.doc_id").eqNullSafe(F.col("r.doc_id")) & (F.col("d.text_hash") == F.col("r.text_hash")))
     texts = materialise(texts.select("node", "text").dropDuplicates(["node"]), "sketch-texts")
-    return verified(materialise(pairs, "near-pairs"), texts, least)
+    classes = components(verified(materialise(pairs, "near-pairs"), texts, least))
+    classes = materialise(texts.select("node").join(classes, "node", "left").select("node", F.coalesce("component", "node").alias("class")), "near-classes")
+    # buckets that hold several classes may hide near-copies that were not compared yet
+    buckets = buckets.select("bucket", "node").join(classes, "node")
+    mixed = buckets.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    left = buckets.join(mixed, "bucket").select("node", "class").distinct()
+    found = verified(materialise(possible_pairs(texts.join(left, "node"), least), "left-pairs"), texts, least)
+    ends = [classes.select(F.col("node").alias(end), F.col("class").alias(f"class_{end}")) for end in "ab"]
+    joined = components(found.join(ends[0], "a").join(ends[1], "b").select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
+    return classes.join(joined.withColumnRenamed("node", "class"), "class", "left").select("node", F.coalesce("component", "class").alias("component"))
 
 
 def near_copy_classes(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -181,7 +225,7 @@ def near_copy_classes(documents: DataFrame, least: float = SIMILARITY) -> DataFr
     one class and are all marked if they are first.
     """
     sketches = materialise(sketched(documents), "sketches")
-    classes = components(near_copy_links(documents, sketches, least))
+    classes = joined_texts(documents, sketches, least)
     rows = sketches.drop("sketches").join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
     firsts = rows.where("component is not null").groupBy("component").agg(F.min(order).alias("least"))

@@ -150,6 +150,21 @@ def test_near_copies(spark, odd, sf0001):
     assert edit_dedup.without_near_copies(odd.limit(0)).count() == 0
 
 
+def test_near_copies_among_texts_with_much_in_common(spark):
+    """Made-up texts of 100 shingles share 85, which is too few; some pairs share 5 more and are near-copies."""
+    common, texts = " ".join(f"common{k}" for k in range(89)), []
+    for k in range(1200):
+        pair = k % 600 if k % 600 < 60 else k + 1000
+        texts.append(f"{common} {' '.join(f'pair{pair}x{i}' for i in range(5))} {' '.join(f'own{k}x{i}' for i in range(10))}")
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    data = [np.frombuffer(t.encode(), np.uint8) for t in texts]
+    items = [edit_dedup.shingles(d, np.array([0, len(d)]))[0] for d in data]
+    links = {(a, b) for a in range(len(texts)) for b in range(a) if len(np.intersect1d(items[a], items[b], assume_unique=True)) >= 89}
+    assert links == {(k + 600, k) for k in range(60)}
+    expected = {k: k for k in range(len(texts))} | dict(links)
+    assert {r.doc_id: r.class_id for r in edit_dedup.near_copy_classes(rows).collect()} == expected
+
+
 def test_alignment_keeps_order():
     a = np.arange(100, dtype=np.uint64)
     assert edit_dedup.aligned(a, a, 0.8) == 1 and edit_dedup.aligned(a, np.roll(a, 50), 0.8) == 0
