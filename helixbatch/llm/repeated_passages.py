@@ -1,7 +1,9 @@
 """Removal of passages that occur earlier in the corpus, by sorting suffixes.
 
 A byte goes if a string of 100 bytes over it also starts earlier, in the same
-document or in one with a smaller doc_id.  Sorting all suffixes of a corpus
+document or in one with a smaller doc_id.  Different texts with one doc_id are
+ordered by their hash; an exactly repeated row is the same text, not a later
+one.  Sorting all suffixes of a corpus
 would move every text a hundred times, so the work is narrowed first:
 
 1. Every string of 100 bytes contains several strings of 40 and picks the one
@@ -83,8 +85,17 @@ def joined_runs(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np
     return doc[heads], start[heads], np.maximum.reduceat(end, heads)
 
 
+def numbered(doc: np.ndarray, text_hash: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each row's text, in order of doc_id and hash, and a row for each number."""
+    order = np.lexsort((text_hash, doc))
+    new = np.append(True, (doc[order[1:]] != doc[order[:-1]]) | (text_hash[order[1:]] != text_hash[order[:-1]]))[: len(order)]
+    numbers = np.empty(len(order), np.int64)
+    numbers[order] = np.cumsum(new) - 1
+    return numbers, order[new]
+
+
 def anchor_rows(documents: DataFrame) -> DataFrame:
-    """Anchors by doc_id, and stretches that a task already knows as repeats.
+    """Anchors by doc_id and text_hash, and stretches that a task already knows as repeats.
 
     An anchor's place holds its byte and how far before it the first and last
     string start.  A known repeat has no surroundings; its place holds start
@@ -94,24 +105,29 @@ def anchor_rows(documents: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, limit=SLICE_BYTES):
             at, first, last, text, key, around = anchors(data, offsets)
-            doc = rows.column("doc_id").to_numpy()[text]
-            begin = offsets[text]
+            ids, hashes = rows.column("doc_id").to_numpy(), rows.column("text_hash").to_numpy()
+            numbers, heads = numbered(ids, hashes)
+            once = heads[numbers[text]] == text  # a repeated row has nothing of its own
+            at, first, last, text, key, around = (x[once] for x in (at, first, last, text, key, around))
+            doc, begin = numbers[text], offsets[text]
             order = np.lexsort((at - begin, doc, around))
             same = np.append(False, around[order[1:]] == around[order[:-1]])[: len(order)]
             again, new = order[same], order[~same]
             known, start, end = joined_runs(doc[again], (first - begin)[again], (last - begin)[again] + LENGTH)
             place = ((at - begin) << 12) | ((at - first) << 6) | (at - last)
+            row = heads[np.concatenate([doc[new], known])]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.concatenate([key[new], mix((known * 31 + start).astype(np.uint64)).view(np.int64)])),
+                    pa.array(np.concatenate([key[new], mix((ids[heads[known]] * 31 + start).astype(np.uint64)).view(np.int64)])),
                     pa.array(np.concatenate([around[new], np.zeros(len(known), np.int64)]), mask=np.arange(len(new) + len(known)) >= len(new)),
-                    pa.array(np.concatenate([doc[new], known])),
+                    pa.array(ids[row]),
+                    pa.array(hashes[row]),
                     pa.array(np.concatenate([place[new], (start << 32) | end])),
                 ],
-                names=["anchor", "around", "doc_id", "place"],
+                names=["anchor", "around", "doc_id", "text_hash", "place"],
             )
 
-    return documents.mapInArrow(find, "anchor long, around long, doc_id long, place long")
+    return documents.mapInArrow(find, "anchor long, around long, doc_id long, text_hash long, place long")
 
 
 def equal_suffixes(data: np.ndarray, starts: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,14 +180,15 @@ def equal_suffixes(data: np.ndarray, starts: np.ndarray, groups: np.ndarray) ->
 def sorted_repeats(pieces: DataFrame) -> DataFrame:
     """Sort the suffixes around anchors: stretches that repeat an earlier one, and what other tasks must compare.
 
-    pieces: anchor, part, parts, doc_id, place, piece (the bytes around it) and
+    pieces: anchor, part, parts, doc_id, text_hash, place, piece (the bytes around it) and
     start (of the piece in its document).  Rows returned have a string's hash
     where an anchor was dealt to several tasks.
     """
 
     def repeats(rows: pa.Table) -> pa.RecordBatch:
         data, offsets = flat_bytes(rows.column("piece").combine_chunks())
-        doc, place, begin, parts = (rows.column(c).to_numpy() for c in ("doc_id", "place", "start", "parts"))
+        ids, hashes, place, begin, parts = (rows.column(c).to_numpy() for c in ("doc_id", "text_hash", "place", "start", "parts"))
+        doc, heads = numbered(ids, hashes)
         at, before, after = place >> 12, (place >> 6) & 63, place & 63
         count = before - after + 1
         own = np.repeat(np.arange(len(doc)), count)
@@ -183,13 +200,17 @@ def sorted_repeats(pieces: DataFrame) -> DataFrame:
         order, leaf = equal_suffixes(data, starts, group[own] * 64 + at[own] - start)
         by = np.lexsort((start[order], doc[own[order]], leaf))
         order, leaf = order[by], leaf[by]
+        same = (leaf[1:] == leaf[:-1]) & (doc[own[order[1:]]] == doc[own[order[:-1]]]) & (start[order[1:]] == start[order[:-1]])
+        once = np.append(True, ~same)[: len(order)]  # a repeated row brings the same strings again
+        order, leaf = order[once], leaf[once]
         repeat = np.append(False, leaf[1:] == leaf[:-1])
         again, first = order[repeat], order[~repeat]
         found = joined_runs(doc[own[again]], start[again], start[again] + LENGTH)
         rest = first[parts[own[first]] > 1]
         keys = SpanHashes(data).of(starts[rest], starts[rest] + LENGTH).view(np.int64)
         columns = [np.concatenate(c) for c in zip(found, (doc[own[rest]], start[rest], start[rest] + LENGTH), strict=True)]
-        return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(np.append(np.zeros(len(found[0]), np.int64), keys), mask=np.arange(len(columns[0])) < len(found[0]))], names=["doc_id", "start", "end", "string"])
+        row = heads[columns[0]]
+        return pa.RecordBatch.from_arrays([*map(pa.array, (ids[row], hashes[row], *columns[1:])), pa.array(np.append(np.zeros(len(found[0]), np.int64), keys), mask=np.arange(len(columns[0])) < len(found[0]))], names=["doc_id", "text_hash", "start", "end", "string"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -205,7 +226,7 @@ def sorted_repeats(pieces: DataFrame) -> DataFrame:
         if held is not None and held.num_rows:
             yield repeats(held)
 
-    return pieces.repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(sort, "doc_id long, start long, end long, string long")
+    return pieces.repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(sort, "doc_id long, text_hash long, start long, end long, string long")
 
 
 def cut_pieces(documents: DataFrame, places: DataFrame) -> DataFrame:
@@ -220,31 +241,31 @@ def cut_pieces(documents: DataFrame, places: DataFrame) -> DataFrame:
             start, end = np.maximum(offsets[own], at - LENGTH + ANCHOR), np.minimum(offsets[own + 1], at + LENGTH)
             plain = data.tobytes()
             pieces = pa.array([plain[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*fields.values(), rows.column("doc_id").take(pa.array(own)), pieces, pa.array(start - offsets[own])], names=[*fields, "doc_id", "piece", "start"])
+            yield pa.RecordBatch.from_arrays([*fields.values(), *(rows.column(c).take(pa.array(own)) for c in ("doc_id", "text_hash")), pieces, pa.array(start - offsets[own])], names=[*fields, "doc_id", "text_hash", "piece", "start"])
 
-    grouped = places.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "part", "parts", "place")).alias("places"))
-    return documents.join(grouped, "doc_id").select("doc_id", "text", "places").mapInArrow(cut, "anchor long, part long, parts long, place long, doc_id long, piece binary, start long")
+    grouped = places.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("anchor", "part", "parts", "place")).alias("places"))
+    return documents.join(grouped, ["doc_id", "text_hash"]).select("doc_id", "text_hash", "text", "places").mapInArrow(cut, "anchor long, part long, parts long, place long, doc_id long, text_hash long, piece binary, start long")
 
 
 def repeated_stretches(documents: DataFrame) -> DataFrame:
-    """Stretches of bytes that occur earlier: doc_id, start, end; they may overlap."""
-    order = Window.partitionBy("anchor").orderBy("around", "doc_id", "place")
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = anchor_rows(documents).withColumn("before", F.lag("around").over(order)).withColumn("n", F.count("*").over(whole)).withColumn("last", F.last("around").over(whole))
-    repeats = F.col("around").isNull() | F.col("around").eqNullSafe(F.col("before"))
-    rows = rows.withColumn("repeats", repeats).where(repeats | F.col("before").isNotNull() | (F.col("last") != F.col("around")))
-    rows = materialise(rows.select("anchor", "around", "doc_id", "place", "repeats", "n"), "passage-anchors")
+    """Stretches of bytes that occur earlier: doc_id, text_hash, start, end; they may overlap."""
+    whole, string = Window.partitionBy("anchor"), F.struct("doc_id", "text_hash", "place")
+    rows = anchor_rows(documents).withColumn("first", F.first(string).over(Window.partitionBy("anchor", "around").orderBy("doc_id", "text_hash", "place")))
+    rows = rows.withColumn("n", F.count("*").over(whole)).withColumn("mixed", F.min("around").over(whole) != F.max("around").over(whole))
+    rows = rows.withColumn("repeats", F.col("around").isNull() | (string != F.col("first"))).where("repeats or mixed")
+    rows = materialise(rows.select("anchor", "around", "doc_id", "text_hash", "place", "repeats", "n"), "passage-anchors")
     known = rows.where("repeats").select(
         "doc_id",
+        "text_hash",
         F.expr("if(around is null, shiftright(place, 32), shiftright(place, 12) - (shiftright(place, 6) & 63))").alias("start"),
         F.expr(f"if(around is null, place & 4294967295, shiftright(place, 12) - (place & 63) + {LENGTH})").alias("end"),
     )
     parts = F.ceil(F.col("n") / GROUP)
-    places = rows.where("not repeats").select("anchor", F.pmod(F.xxhash64("doc_id"), parts).alias("part"), parts.alias("parts"), "doc_id", "place")
+    places = rows.where("not repeats").select("anchor", F.pmod(F.xxhash64("doc_id"), parts).alias("part"), parts.alias("parts"), "doc_id", "text_hash", "place")
     found = materialise(sorted_repeats(cut_pieces(documents, places)), "passage-repeats")
-    first = Window.partitionBy("string").orderBy("doc_id", "start")
+    first = Window.partitionBy("string").orderBy("doc_id", "text_hash", "start")
     across = found.where("string is not null").withColumn("row", F.row_number().over(first)).where("row > 1")
-    return known.union(found.where("string is null").select("doc_id", "start", "end")).union(across.select("doc_id", "start", "end"))
+    return known.union(found.where("string is null").select("doc_id", "text_hash", "start", "end")).union(across.select("doc_id", "text_hash", "start", "end"))
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
@@ -255,13 +276,13 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     other), kept (the remaining bytes).  text is `kept` as a string, in which
     a character that was cut in two becomes a replacement character.  A null
     text stays null and has no bytes.  Rows without doc_id are left as they
-    are and compared with nothing.  doc_id should be unique: rows that share
-    one are taken for the same text.
+    are and compared with nothing.  Rows with the same doc_id and text get the
+    same cuts and do not count as repeats of each other.
     """
     documents = documents.drop("n_bytes", "removed", "kept")
-    compared = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
-    spans = repeated_stretches(compared).groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    rows = documents.join(spans, F.col("doc_id") == F.col("cut_id"), "left").drop("cut_id")
+    compared = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text").where("doc_id is not null and text is not null")
+    spans = repeated_stretches(compared).groupBy(F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    rows = documents.join(spans, (F.col("doc_id") == F.col("cut_id")) & (F.xxhash64("text") == F.col("cut_hash")), "left").drop("cut_id", "cut_hash")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches):

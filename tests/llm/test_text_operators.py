@@ -142,6 +142,17 @@ def test_repeated_bytes(spark, odd, monkeypatch, group):
     assert repeated_passages.without_repeats(odd.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("group", [4096, 1])
+def test_repeated_rows_keep_their_text(spark, monkeypatch, group):
+    """The texts are made up; document 1 stands in the table three times, document 2 has two texts."""
+    monkeypatch.setattr(repeated_passages, "GROUP", group)
+    one, two, other = LONG[:700], LONG[5000:5600], LONG[9000:9800]
+    rows = [(1, one), (1, one), (2, two), (2, other), (3, one[200:500] + two[:300]), (1, one)]
+    for parts in (1, 6):
+        found = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)).collect()
+        assert sorted((r.doc_id, r.text) for r in found) == sorted([*rows[:4], (3, ""), (1, one)])
+
+
 def test_near_copies(spark, odd, sf0001):
     classes = {r.doc_id: r.class_id for r in edit_dedup.near_copy_classes(odd).where("doc_id is not null").collect()}
     assert classes[8] == classes[9] == classes[10] == 8 and classes[11] == 11 and classes[0] == 0
