@@ -2,8 +2,11 @@
 
 import base64
 import hashlib
+import itertools
 import os
+import random
 import re
+import string
 import zlib
 from collections import Counter
 
@@ -48,6 +51,21 @@ def test_compression_bands(odd):
     assert not rows[7].compression_ok and rows[11].compression_ok
 
 
+def test_random_text_is_rejected_and_prose_stays(spark, data_root):
+    """The random texts are made up, at both ends of each length band."""
+    rng, texts = random.Random(1), []
+    lengths = [least for least, _, _ in compression_bands.BANDS[1:]] + [32768]
+    for n in {k for least, after in itertools.pairwise(lengths) for k in (least, after - 1)}:
+        dump = base64.b64encode(rng.randbytes(n)).decode()
+        kinds = [(160, "\n".join(dump[k : k + 76] for k in range(0, n, 76))), (640, "".join(rng.choices(string.ascii_lowercase + string.digits, k=n))), (1024, "".join(rng.choices(string.ascii_lowercase, k=n)))]
+        texts += [text[:n] for least, text in kinds if n >= least]
+    rows = compression_bands.with_compression(spark.createDataFrame([(t,) for t in texts], "text string")).where("compression_ok")
+    assert [(len(r.text), r.ratio, r.text[:20]) for r in rows.collect()] == []
+    good = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").where("quality = 1")
+    prose = compression_bands.with_compression(spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")).join(good, "doc_id")
+    assert [(r.doc_id, r.lang, r.n_chars, r.ratio) for r in prose.where("not compression_ok").collect()] == []
+
+
 @pytest.mark.parametrize("name", VOCABULARIES)
 def test_pieces_have_the_ids_of_whole_texts(spark, sf0001, name):
     from tokenizers import Tokenizer
