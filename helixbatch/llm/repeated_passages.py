@@ -98,8 +98,8 @@ def anchor_rows(documents: DataFrame) -> DataFrame:
     """Anchors by doc_id and text_hash, and stretches that a task already knows as repeats.
 
     An anchor's place holds its byte and how far before it the first and last
-    string start.  A known repeat has no surroundings; its place holds start
-    and end.
+    string start; copies counts the places in the task that it stands for.  A
+    known repeat has no surroundings; its place holds start and end.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,6 +115,7 @@ def anchor_rows(documents: DataFrame) -> DataFrame:
             again, new = order[same], order[~same]
             known, start, end = joined_runs(doc[again], (first - begin)[again], (last - begin)[again] + LENGTH)
             place = ((at - begin) << 12) | ((at - first) << 6) | (at - last)
+            copies = np.diff(np.append(np.flatnonzero(~same), len(order)))
             row = heads[np.concatenate([doc[new], known])]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -123,11 +124,12 @@ def anchor_rows(documents: DataFrame) -> DataFrame:
                     pa.array(ids[row]),
                     pa.array(hashes[row]),
                     pa.array(np.concatenate([place[new], (start << 32) | end])),
+                    pa.array(np.concatenate([copies, np.zeros(len(known), np.int64)])),
                 ],
-                names=["anchor", "around", "doc_id", "text_hash", "place"],
+                names=["anchor", "around", "doc_id", "text_hash", "place", "copies"],
             )
 
-    return documents.mapInArrow(find, "anchor long, around long, doc_id long, text_hash long, place long")
+    return documents.mapInArrow(find, "anchor long, around long, doc_id long, text_hash long, place long, copies long")
 
 
 def equal_suffixes(data: np.ndarray, starts: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -249,19 +251,22 @@ def cut_pieces(documents: DataFrame, places: DataFrame) -> DataFrame:
 
 def repeated_stretches(documents: DataFrame) -> DataFrame:
     """Stretches of bytes that occur earlier: doc_id, text_hash, start, end; they may overlap."""
-    whole, string = Window.partitionBy("anchor"), F.struct("doc_id", "text_hash", "place")
-    rows = anchor_rows(documents).withColumn("first", F.first(string).over(Window.partitionBy("anchor", "around").orderBy("doc_id", "text_hash", "place")))
-    rows = rows.withColumn("n", F.count("*").over(whole)).withColumn("mixed", F.min("around").over(whole) != F.max("around").over(whole))
-    rows = rows.withColumn("repeats", F.col("around").isNull() | (string != F.col("first"))).where("repeats or mixed")
-    rows = materialise(rows.select("anchor", "around", "doc_id", "text_hash", "place", "repeats", "n"), "passage-anchors")
-    known = rows.where("repeats").select(
+    found = anchor_rows(documents)
+    # most anchors stand in one place only, and go no further
+    shared = found.groupBy("anchor").agg(F.sum("copies").alias("held")).where("held > 1")
+    rows = materialise(found.drop("copies").join(shared, "anchor", "left").where("around is null or held is not null").drop("held"), "passage-anchors")
+    string = F.struct("doc_id", "text_hash", "place")
+    firsts = rows.where("around is not null").groupBy("anchor", "around").agg(F.min(string).alias("first"))
+    mixed = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    known = rows.join(firsts, ["anchor", "around"], "left").where(F.col("around").isNull() | (string != F.col("first"))).select(
         "doc_id",
         "text_hash",
         F.expr("if(around is null, shiftright(place, 32), shiftright(place, 12) - (shiftright(place, 6) & 63))").alias("start"),
         F.expr(f"if(around is null, place & 4294967295, shiftright(place, 12) - (place & 63) + {LENGTH})").alias("end"),
     )
     parts = F.ceil(F.col("n") / GROUP)
-    places = rows.where("not repeats").select("anchor", F.pmod(F.xxhash64("doc_id"), parts).alias("part"), parts.alias("parts"), "doc_id", "text_hash", "place")
+    places = firsts.join(mixed, "anchor").select("anchor", "n", "first.*")
+    places = places.select("anchor", F.pmod(F.xxhash64("doc_id"), parts).alias("part"), parts.alias("parts"), "doc_id", "text_hash", "place")
     found = materialise(sorted_repeats(cut_pieces(documents, places)), "passage-repeats")
     first = Window.partitionBy("string").orderBy("doc_id", "text_hash", "start")
     across = found.where("string is not null").withColumn("row", F.row_number().over(first)).where("row > 1")

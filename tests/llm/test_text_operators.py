@@ -171,6 +171,15 @@ def test_repeated_rows_keep_their_text(spark, monkeypatch, group):
         assert sorted((r.doc_id, r.text) for r in found) == sorted([*rows[:4], (3, ""), (1, one)])
 
 
+def test_no_window_holds_all_places_of_an_anchor(spark, monkeypatch):
+    """A window by anchor would bring every place of a common line into one task."""
+    plans, write = [], repeated_passages.materialise
+    monkeypatch.setattr(repeated_passages, "materialise", lambda df, name: plans.append(df._jdf.queryExecution().toString()) or write(df, name))
+    texts = spark.createDataFrame([(1, 2, LONG)], "doc_id long, text_hash long, text string")
+    repeated_passages.repeated_stretches(texts).count()
+    assert plans and not [p for p in plans if re.search(r"Window .*\[anchor#", p)]
+
+
 def test_near_copies(spark, odd, sf0001):
     classes = {r.doc_id: r.class_id for r in edit_dedup.near_copy_classes(odd).where("doc_id is not null").collect()}
     assert classes[8] == classes[9] == classes[10] == 8 and classes[11] == 11 and classes[0] == 0
