@@ -193,18 +193,20 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = WIN
     shape = documents.select("*", *(F.lit(None).cast(c.split(" ", 1)[1]).alias(c.split()[0]) for c in added.split(", "))).schema
     context = documents.sparkSession.sparkContext
     for k, block in enumerate(benchmark_blocks(benchmark, block_bytes)):
-        queries = context.broadcast(prepare(block.toArrow().sort_by("item_id"), window))
+        # sent as a plain tuple, which executors can read without this package
+        sent = context.broadcast(tuple(prepare(block.toArrow().sort_by("item_id"), window)))
 
-        def search(batches: Iterator[pa.RecordBatch], queries=queries, again=k > 0) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], sent=sent, again=k > 0) -> Iterator[pa.RecordBatch]:
+            queries = Queries(*sent.value)
             for rows, data, offsets in text_slices(batches, limit=SHARD_BYTES):
                 starts, ends, bounds = word_spans(data, offsets, LETTERS)
-                codes = coded(SpanHashes(data, LOWER_VALUES).of(starts, ends), bounds, queries.value.vocabulary)
-                found, which, lengths = occurrences(codes, queries.value, window)
+                codes = coded(SpanHashes(data, LOWER_VALUES).of(starts, ends), bounds, queries.vocabulary)
+                found, which, lengths = occurrences(codes, queries, window)
                 begins = bounds[:-1] + np.arange(len(bounds) - 1)  # of the documents in codes
                 own = np.searchsorted(begins, found, "right") - 1
                 covered = np.zeros(len(codes) + 1, np.int64)
                 np.add.at(covered, found, 1)
-                np.add.at(covered, found + queries.value.lengths[which], -1)
+                np.add.at(covered, found + queries.lengths[which], -1)
                 before = rows.select(names).to_pylist() if again else None
                 out: dict[str, list] = {n: [] for n in names}
                 n_words = np.diff(bounds)
@@ -216,7 +218,7 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = WIN
                     items, longest, at, hits = [], 0, None, []
                     if d in touched:
                         mine = order[cuts[d] : cuts[d + 1]]
-                        items = np.unique(np.concatenate([queries.value.items[queries.value.bounds[w] : queries.value.bounds[w + 1]] for w in np.unique(which[mine])])).tolist()
+                        items = np.unique(np.concatenate([queries.items[queries.bounds[w] : queries.bounds[w + 1]] for w in np.unique(which[mine])])).tolist()
                         best = mine[np.lexsort([found[mine], -lengths[mine]])[0]]
                         longest, at = int(lengths[best]), int(found[best] - begins[d])
                     hit = covered[begins[d] : begins[d] + n] if d in touched else None
