@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from helixbatch import schemas
 from helixbatch.operators import alignment_stats as stats
-from helixbatch.operators import batch_status, duplicates, mapping, metrics, read_qc, reports
+from helixbatch.operators import batch_status, duplicates, mapping, metrics, pileup, read_qc, region_depth, reports, trimming
 from helixbatch.plans.batch import ALIGNMENT_SCHEMA, MAPPED_SCHEMA, BatchFolders, batch_failures, run_batch, store_alignment_stats, stored_run_stats
 from helixbatch.plans.tables import Inputs
 from helixbatch.session import checkpoint_root, materialise, work_path
@@ -116,6 +116,24 @@ def read_group_consistency(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Unmapped, secondary, failed by the machine's own checks, duplicate or supplementary.
+NOT_COUNTED = 4 + 256 + 512 + 1024 + 2048
+
+
+def variant_sites(spark: SparkSession, root: str) -> DataFrame:
+    """Genome positions where the kept alignments of all runs disagree with the genome."""
+    inp = Inputs(spark, root)
+    placed = sam.placed_records(inp.sam_lines, NOT_COUNTED, min_mapq=20).where(F.col("seq").isNotNull())
+    return pileup.variant_sites(placed, genome.genome_chunks(inp.genome_lines))
+
+
+def region_depth_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """1000-base windows where a run's kept alignments are far more or fewer than the other runs suggest."""
+    inp = Inputs(spark, root)
+    recs = sam_alignments(spark, root).where(F.col("flag").bitwiseAND(NOT_COUNTED) == 0)
+    return region_depth.depth_anomalies(recs, genome.contig_lengths(inp.genome_lines))
+
+
 # -- genome -------------------------------------------------------------------
 
 
@@ -418,6 +436,12 @@ def map_reads(spark: SparkSession, root: str) -> DataFrame:
     return _placements(spark, root).select("run_id", "read_id", "mate", "contig", "pos", "strand", "nm", "mapq")
 
 
+def quality_aware_mapping(spark: SparkSession, root: str) -> DataFrame:
+    """Placements of the runs' reads after their unreliable ends are cut; kept counts the bases left."""
+    reads = materialise(trimming.trim_ends(reads_to_map(spark, root)), "trimmed-reads")
+    return _placements(spark, root, reads).select("run_id", "read_id", "mate", F.col("read_len").alias("kept"), "contig", "pos", "strand", "nm", "mapq")
+
+
 def pair_mates(spark: SparkSession, root: str) -> DataFrame:
     """Pair flags, mate placement and insert size of every mapped spot."""
     paired = mapping.pair_mates(_placements(spark, root))

@@ -84,15 +84,28 @@ def _records(checked: DataFrame) -> DataFrame:
         .alias("read_len"),
         F.substr(nm_tag, F.lit(6)).try_cast("int").alias("nm"),
         cigar.alias("cigar"),
+        F.when(seq != "*", seq).alias("seq"),
+        F.xxhash64("line").alias("line_a"),
+        F.xxhash64("line", F.lit(1)).alias("line_b"),
     )
 
 
 def sam_alignments(lines: DataFrame, keep_cigar: bool = False) -> DataFrame:
     """Typed alignment records of every ``<run>.sam`` file; repeated lines stay repeated."""
-    recs = _records(_checked(lines))
+    recs = _records(_checked(lines)).drop("seq", "line_a", "line_b")
     return recs if keep_cigar else recs.drop("cigar")
 
 
+def placed_records(lines: DataFrame, without_flags: int, min_mapq: int = 0) -> DataFrame:
+    """Records with a position, none of the given flag bits and enough mapping quality, with CIGAR and bases.
+
+    Identical lines of a run count once; they are told by two hashes of the line.
+    """
+    recs = _records(_checked(lines)).where((F.col("flag").bitwiseAND(without_flags) == 0) & (F.col("mapq") >= min_mapq))
+    recs = recs.where(F.col("contig").isNotNull() & F.col("pos").isNotNull())
+    return recs.select("run_id", "read_id", "flag", "contig", "pos", "cigar", "seq", "line_a", "line_b").dropDuplicates(["run_id", "line_a", "line_b"]).drop("line_a", "line_b")
+
+
 def sam_record_errors(lines: DataFrame) -> DataFrame:
     """Record lines that cannot be read, with the reason; header lines and good records are absent."""
     return _checked(lines).where(F.col("error").isNotNull()).select(
