@@ -59,7 +59,7 @@ class BatchFolders:
             "flag_stats": "stats/flag_counts",
             "length_stats": "stats/length_stats",
             "contig_stats": "stats/contig_counts",
-            "records": "metrics/samples",
+            "records": "metrics/records",
             "failures": "failures",
             "summary_parquet": "metrics/sample_metrics.parquet",
             "summary_csv": "metrics/sample_metrics_csv",
@@ -144,7 +144,7 @@ def records_of_mapped(runs: DataFrame, reads: DataFrame, inputs: Inputs, out: Ba
     headers = genome.contig_headers(inputs.genome_lines)
     chunks = materialise(genome.genome_chunks(inputs.genome_lines), "genome-chunks")
     key = genome.genome_key(chunks)
-    mapped_runs = f"{out.mapped_runs}-{key}"
+    mapped_runs, store = f"{out.mapped_runs}-{key}", f"{out.mapped}-{key}"
     todo = runs.select("run_id")
     if stores.exists(spark, mapped_runs):
         todo = todo.join(spark.read.schema("run_id string").parquet(mapped_runs), "run_id", "left_anti")
@@ -157,9 +157,9 @@ def records_of_mapped(runs: DataFrame, reads: DataFrame, inputs: Inputs, out: Ba
         fresh = paired.join(tags.select("run_id", "read_group"), "run_id").select(
             "run_id", "read_id", "mate", "flag", "contig", "pos", "mapq", "mate_contig", "tlen", "read_len", "nm", "read_group"
         )
-        stores.write_sorted_by_run(fresh, headers, out.mapped)
+        stores.write_sorted_by_run(fresh, headers, store)
         todo.write.mode("append").parquet(mapped_runs)
-    mapped = spark.read.schema(MAPPED_SCHEMA).parquet(out.mapped).join(runs.select("run_id"), "run_id", "left_semi")
+    mapped = spark.read.schema(MAPPED_SCHEMA).parquet(store).join(runs.select("run_id"), "run_id", "left_semi")
     return metrics.assemble(
         runs,
         stats.flag_counts(mapped, rates=False),
@@ -167,7 +167,7 @@ def records_of_mapped(runs: DataFrame, reads: DataFrame, inputs: Inputs, out: Ba
         stats.contig_rollup(mapped),
         read_qc.qc_tally_from_modules(read_qc.read_qc_modules(reads)) if with_qc else None,
         now,
-        out.mapped,
+        store,
     )
 
 

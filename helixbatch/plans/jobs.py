@@ -325,8 +325,10 @@ def _failures(spark: SparkSession, root: str, status: DataFrame, parsed: DataFra
 
 
 def run_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every run the batch cannot finish, with the first failing stage; stored as the failures table and read back."""
-    return materialise(_failures(spark, root, _status(spark, root)), "failures")
+    """Every run the batch cannot finish, with the first failing stage; the failures table is overwritten and read back."""
+    path = f"{checkpoint_root(spark)}/failures"
+    _failures(spark, root, _status(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.schema(schemas.FAILURES).parquet(path)
 
 
 def batch_outcome(spark: SparkSession, root: str) -> DataFrame:

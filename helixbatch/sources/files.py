@@ -1,95 +1,98 @@
-"""Readers for the batch's inputs as files on a (shared) file system.
-
-They bring raw files into the table shapes the jobs take, so the same jobs
-run on stored tables or on folders of files:
-
-* text inputs become ``(file_name, line_no, line)`` through
-  :func:`helixbatch.sources.lines.read_text_lines` (gzip files are read too,
-  one task per file, as gzip cannot be split);
-* QC archives become ``(path, modification_time, length, content)`` through
-  Spark's ``binaryFile`` source, with paths relative to the given root;
-* committed records become ``(path, modification_time, text)``.
+"""A batch's inputs as files in one folder, in the table shapes that the jobs take.
+
+* Text inputs become ``(file_name, line_no, line)`` through
+  :func:`helixbatch.sources.lines.read_text_lines`.  Gzipped files are read
+  too, one task per file, as gzip can't be split.
+* QC archives become ``(path, modification_time, length, content)`` and
+  committed records ``(path, modification_time, text)``, with paths below the
+  folder.
 """
 
 from __future__ import annotations
 
-import re
+from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helixbatch.sources import fastq, genome, lines, sam
+from helixbatch import schemas
+from helixbatch.sources import lines
+
+GZIP = r"\.gz\z"
 
 
-def _relative(path_col, root: str):
-    """The path below `root`, whatever URI scheme the file system reports (file:, hdfs://...)."""
-    bare = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*://?[^/]*", "", root) if "://" in root else re.sub(r"^[a-zA-Z]+:", "", root)
-    return F.regexp_replace(path_col, r"^.*?\Q" + bare.rstrip("/") + r"/\E", "")
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Files that match a path pattern, as the cluster's file system sees them."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(str(f.getPath()) for f in found or ())
 
 
 class FileInputs:
-    """A batch's inputs as files, with the tables that :class:`helixbatch.plans.tables.Inputs` has.
+    """The inputs of a batch, read from its folder when they are first used.
 
-    ``manifest`` and ``genome`` are files.  ``root`` holds the folders
-    ``fastq``, ``sam``, ``reports``, ``fastqc`` and ``metrics/samples``, each of
-    which may be empty.  FASTQ files may be gzipped.
+    The folder holds one run table ``*.tsv``, one genome ``*.fa``, and the
+    folders ``fastq`` (``<run>_<mate>.fastq``), ``sam``, ``reports``, ``fastqc``
+    and ``metrics/samples`` (``<run>.json``), each of which may be empty or
+    missing.  All text files may be gzipped.  A missing run table is an error.
     """
 
-    def __init__(self, spark: SparkSession, root: str, manifest: str, genome: str):
-        root = root.rstrip("/")
-        self.manifest_lines = lines.read_text_lines(spark, manifest).select("line_no", "line")
-        self.genome_lines = lines.read_text_lines(spark, genome).select("line_no", "line")
-        self.fastq_lines = read_fastq_lines(spark, f"{root}/fastq")
-        self.sam_lines = lines.read_text_lines(spark, f"{root}/sam", glob="*.sam")
-        self.report_lines = read_report_lines(spark, f"{root}/reports")
-        self.qc_archives = read_qc_archives(spark, f"{root}/fastqc").withColumn("path", F.concat(F.lit("fastqc/"), "path"))
-        self.metric_records = read_record_files(spark, f"{root}/metrics").withColumn("path", F.concat(F.lit("metrics/"), "path"))
-
-
-def read_genome(spark: SparkSession, path: str, chunk: int = genome.CHUNK) -> DataFrame:
-    """FASTA file (plain or gzipped) as chunk rows ``(contig, start, seq)``."""
-    return genome.genome_chunks(lines.read_text_lines(spark, path).select("line_no", "line"), chunk)
-
-
-def read_fastq_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All ``<run>_<mate>.fastq`` files of a folder, plain or gzipped, as numbered lines under their plain names."""
-    rows = lines.read_text_lines(spark, folder, glob="*.fastq{,.gz}")
-    return rows.withColumn("file_name", F.regexp_replace("file_name", r"\.gz\z", ""))
-
-
-def read_reads(spark: SparkSession, folder: str) -> DataFrame:
-    """All mate files of a folder as one reads table."""
-    return fastq.fastq_reads(read_fastq_lines(spark, folder))
-
-
-def read_sam(spark: SparkSession, folder: str) -> DataFrame:
-    """All ``<run>.sam`` files of a folder as typed alignment records."""
-    return sam.sam_alignments(lines.read_text_lines(spark, folder, glob="*.sam"))
-
-
-def read_report_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Kept tool reports of a folder as numbered lines."""
-    return lines.read_text_lines(spark, folder, glob="*.txt")
-
-
-def read_qc_archives(spark: SparkSession, root: str) -> DataFrame:
-    """QC zips under ``root`` (``fastqc/<run>_<mate>_fastqc.zip``) with root-relative paths."""
-    raw = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.zip").load(root)
-    return raw.select(_relative(F.col("path"), root).alias("path"), "modificationTime", "length", "content").withColumnRenamed(
-        "modificationTime", "modification_time"
-    )
-
-
-def read_record_files(spark: SparkSession, root: str) -> DataFrame:
-    """Committed record files under ``root`` (``metrics/samples/...``) with root-relative paths."""
-    raw = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(root)
-    return raw.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("modification_time"),
-        F.col("value").alias("text"),
-    ).select(_relative(F.col("path"), root).alias("path"), "modification_time", "text")
-
-
-def read_alignment_store(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A run-partitioned alignment store, with a declared schema (run_id stays a string)."""
-    return spark.read.schema(schema).parquet(path)
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.run_table = self._only("*.tsv", "run table")
+
+    def _only(self, pattern: str, what: str) -> str:
+        found = matching_files(self.spark, f"{self.root}/{pattern}{{,.gz}}")
+        if len(found) != 1:
+            raise FileNotFoundError(f"{self.root} should hold one {what} ({pattern}), but has {len(found)}")
+        return found[0]
+
+    def _text_folder(self, name: str, pattern: str) -> DataFrame:
+        if not matching_files(self.spark, f"{self.root}/{name}"):
+            return self.spark.createDataFrame([], schemas.FILE_LINES)
+        rows = lines.read_text_lines(self.spark, f"{self.root}/{name}", glob=pattern + "{,.gz}")
+        return rows.withColumn("file_name", F.regexp_replace("file_name", GZIP, ""))
+
+    def _whole_files(self, name: str, pattern: str) -> DataFrame:
+        """Whole files of a folder with their path below the batch's folder; Spark's reader leaves out empty ones, which are added."""
+        if not matching_files(self.spark, f"{self.root}/{name}"):
+            return self.spark.createDataFrame([], schemas.BINARY_FILES)
+        raw = self.spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(f"{self.root}/{name}")
+
+        def named(path):
+            return F.concat(F.lit(f"{name}/"), F.substring_index(path, "/", -1))
+
+        rows = raw.select(named(F.col("path")).alias("path"), F.col("modificationTime").alias("modification_time"), "length", "content")
+        listed = self.spark.createDataFrame([(unquote(p),) for p in raw.inputFiles()], "path string").select(named(F.col("path")).alias("path"))
+        empty = listed.join(rows.select("path"), "path", "left_anti")
+        return rows.unionByName(empty.withColumn("length", F.lit(0).cast("long")).withColumn("content", F.lit(b"")), allowMissingColumns=True)
+
+    @cached_property
+    def manifest_lines(self) -> DataFrame:
+        return lines.read_text_lines(self.spark, self.run_table).select("line_no", "line")
+
+    @cached_property
+    def genome_lines(self) -> DataFrame:
+        return lines.read_text_lines(self.spark, self._only("*.fa", "genome")).select("line_no", "line")
+
+    @cached_property
+    def fastq_lines(self) -> DataFrame:
+        return self._text_folder("fastq", "*.fastq")
+
+    @cached_property
+    def sam_lines(self) -> DataFrame:
+        return self._text_folder("sam", "*.sam")
+
+    @cached_property
+    def report_lines(self) -> DataFrame:
+        return self._text_folder("reports", "*.txt")
+
+    @cached_property
+    def qc_archives(self) -> DataFrame:
+        return self._whole_files("fastqc", "*.zip")
+
+    @cached_property
+    def metric_records(self) -> DataFrame:
+        return self._whole_files("metrics/samples", "*.json*").select("path", "modification_time", F.col("content").cast("string").alias("text"))

@@ -27,7 +27,7 @@ def read_text_lines(spark: SparkSession, path: str, glob: str | None = None) ->
     and a small table with one row per split supplies the offset of the
     split inside its file, so no task ever holds a whole file.
     """
-    reader = spark.read.format("text")
+    reader = spark.read.format("text").option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     raw = reader.load(path).select(

@@ -157,8 +157,8 @@ def test_batch_from_files(spark, tmp_path):
         "in/fastq/R1_2.fastq": [r[2] for r in read_lines("R1", [1], 2)],
         "in/sam/R2.sam": [r[2] for r in sam_lines("R2", "S2")],
         "in/metrics/samples/R3.json": ['{"sample_id": "R3", "timestamp": 7.0}'],
-        "runs.tsv": ["Run\tSample", "R1\tone", "R2\ttwo", "R3\tthree"],
-        "genome.fa": [">chr1", GENOME],
+        "in/runs.tsv": ["Run\tSample", "R1\tone", "R2\ttwo", "R3\tthree"],
+        "in/genome.fa": [">chr1", GENOME],
     }
     for name, lines in files.items():
         data = "".join(f"{line}\n" for line in lines).encode()
@@ -166,7 +166,7 @@ def test_batch_from_files(spark, tmp_path):
     (tmp_path / "in/fastqc/R2_1_fastqc.zip").write_bytes(b"broken")  # not looked at in a batch without QC
     out = BatchFolders(str(tmp_path / "out"))
     before = set(os.listdir(checkpoint_root(spark).removeprefix("file:")))
-    inputs = FileInputs(spark, str(tmp_path / "in"), str(tmp_path / "runs.tsv"), str(tmp_path / "genome.fa"))
+    inputs = FileInputs(spark, str(tmp_path / "in"))
     outcome = run_batch(spark, inputs, out, now=1.0, sample_column=1, with_qc=False, with_summary=False)
     assert rows(outcome) == [("R1", "completed"), ("R2", "completed"), ("R3", "skipped")]
     left = set(os.listdir(checkpoint_root(spark).removeprefix("file:"))) - before

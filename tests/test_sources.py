@@ -233,15 +233,18 @@ def test_record_parsing(spark):
 
 def test_file_readers_round_trip(spark, sf0001):
     """Tables written out as files and read back give the same jobs' results."""
-    from helixbatch.sources import files
+    from helixbatch.sources.files import FileInputs
 
     root = tempfile.mkdtemp(prefix="files-")
+    with open(os.path.join(root, "runs.tsv"), "w") as fh:
+        fh.write("Run\n")
+    inputs = FileInputs(spark, root)
     raw = pd.read_parquet(os.path.join(sf0001, "fastq_lines.parquet"))
-    os.makedirs(os.path.join(root, "reads"))
+    os.makedirs(os.path.join(root, "fastq"))
     for name, grp in raw.groupby("file_name"):
-        with open(os.path.join(root, "reads", name), "w", newline="") as fh:
+        with open(os.path.join(root, "fastq", name), "w", newline="") as fh:
             fh.write("\n".join(grp.sort_values("line_no").line) + "\n")
-    got = sorted(tuple(r) for r in files.read_reads(spark, os.path.join(root, "reads")).collect())
+    got = sorted(tuple(r) for r in fastq.fastq_reads(inputs.fastq_lines).collect())
     want = sorted(tuple(r) for r in fastq.fastq_reads(spark.read.parquet(os.path.join(sf0001, "fastq_lines.parquet"))).collect())
     assert got == want
 
@@ -250,7 +253,7 @@ def test_file_readers_round_trip(spark, sf0001):
         os.makedirs(os.path.join(root, os.path.dirname(p)), exist_ok=True)
         with open(os.path.join(root, p), "wb") as fh:
             fh.write(content)
-    got = sorted(tuple(r) for r in qc_archives.qc_tally(files.read_qc_archives(spark, root)).collect())
+    got = sorted(tuple(r) for r in qc_archives.qc_tally(inputs.qc_archives).collect())
     want = sorted(tuple(r) for r in qc_archives.qc_tally(spark.read.parquet(os.path.join(sf0001, "qc_archives.parquet"))).collect())
     assert got == want
 
