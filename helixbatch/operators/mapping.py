@@ -11,15 +11,20 @@ k bases.  So every candidate is found by an equi-join of read seeds with a
 k-mer index of the genome, and no placement is missed:
 
 1. seeds: per read, strand and segment, the first k bases of the segment,
-   k the longest of the index lengths that fits in a segment;
-2. candidates: join on (k, kmer) with the index, pos = hit - seed offset;
+   k the longest of the seed lengths that fits in a segment;
+2. candidates: the index holds the next 32 bases of every genome position in
+   one number, two bits a base, and a join on its first k bases gives the
+   hits.  The other bits tell at once how many of the following bases differ,
+   so chance hits of short seeds go no further;
 3. verify: join on (contig, chunk) with overlapped genome windows and count
    mismatches (a vectorised pandas UDF over Arrow batches); a placement found
    by several seeds is kept only from the first seed that matches it, so no
    deduplication shuffle is needed;
 4. choose: one group-by per spot picks each mate's best placement (least
-   mismatches, then contig order, position, '+' before '-'), combined before
-   the shuffle; the mates are paired on the same partitioning.
+   mismatches, then contig order, position, '+' before '-').  All of that is
+   packed into one number whose minimum is hashed, not sorted, and combined
+   before the shuffle.  The row of a spot has both mates, so pairing them needs
+   no further grouping.
 
 The index is built once per genome and reused (see :func:`kmer_index`).
 Skewed k-mers (repeats) and crowded genome chunks are split by adaptive
@@ -28,6 +33,8 @@ execution's skew-join handling; nothing is capped.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -42,9 +49,15 @@ ship_by_value(__name__)
 
 MAX_MISMATCH = 2
 MIN_READ_LENGTH = 20
-# Index k-mer lengths; a read uses the longest that fits in one of its
-# max_mismatch + 1 segments.  Reads of 48 bases and more use 16.
-SEED_LENGTHS = (16, 12, 8, 6)
+# Seed lengths; a read uses the longest that fits in one of its max_mismatch + 1
+# segments.  Reads of 96 bases and more use 32, those of 48 and more 16.
+SEED_LENGTHS = (32, 16, 12, 8, 6)
+PACKED = 32
+# Seeds of one length up to this size are sent to all tasks.
+SENT_BYTES = 16 << 20
+# Two bits for each base; N and other letters get those of A, and are told apart when a hit is verified.
+LETTERS = "ACGTBDEFHIJKLMNOPQRSUVWXYZ-*."
+CODES = "0123" + "0" * 25
 # Windows hold a chunk plus the next chunk's first WINDOW_OVERLAP bases, so
 # reads of up to WINDOW_OVERLAP + 1 bases can be verified.
 WINDOW_OVERLAP = CHUNK
@@ -55,15 +68,13 @@ MAX_INSERT = 1000
 # -- genome index ---------------------------------------------------------------
 
 
-def genome_positions(chunks: DataFrame, k: int = max(SEED_LENGTHS)) -> DataFrame:
+def genome_positions(chunks: DataFrame, k: int = 16) -> DataFrame:
     """``(contig, pos, kmer)``: the up-to-`k` genome bases starting at every position.
 
     Chunks are extended by ``k - 1`` bases of the next chunk, so k-mers across
     chunk and line boundaries are included; near a contig's end the k-mer is
     shorter.  Chunks are cut into slices of 64 positions before the k-mers are
-    taken, which keeps substring work linear in the chunk length.  Shorter
-    seeds are matched against prefixes of these k-mers, so the genome is
-    indexed once for every seed length.
+    taken, which keeps substring work linear in the chunk length.
     """
     w = chunk_windows(chunks, k - 1)
     n_slices = F.greatest(F.ceil(F.col("own_len") / SLICE).cast("int"), F.lit(1))
@@ -83,13 +94,22 @@ def genome_positions(chunks: DataFrame, k: int = max(SEED_LENGTHS)) -> DataFrame
     )
 
 
-def kmer_index(chunks: DataFrame, k: int = max(SEED_LENGTHS)) -> DataFrame:
-    """The mapping index: ``(contig, pos, kmer)`` for every genome position.
+def packed_bases(bases: Column) -> Column:
+    """The first 32 bases as one number, the first base in the highest bits."""
+    return F.conv(F.rpad(F.translate(F.substring(bases, 1, PACKED), LETTERS, CODES), PACKED, "0"), 4, -10).cast("bigint")
+
 
-    No k-mer is left out: seeds never contain N, so a k-mer with N simply
-    never matches, and repeats are kept so that every placement is found.
+def kmer_index(chunks: DataFrame) -> DataFrame:
+    """The mapping index: ``(contig, pos, bases, clean)`` for every genome position.
+
+    ``bases`` packs the 32 bases from there on, and ``clean`` counts those before
+    the first N or the contig's end.  One index serves every seed length, as
+    shorter seeds match the highest bits.  No k-mer is left out: repeats are
+    kept so that every placement is found.
     """
-    return genome_positions(chunks, k)
+    found = genome_positions(chunks, PACKED)
+    gap = F.instr("kmer", "N")
+    return found.select("contig", "pos", packed_bases(F.col("kmer")).alias("bases"), F.when(gap == 0, F.length("kmer")).otherwise(gap - 1).cast("byte").alias("clean"))
 
 
 def kmer_hits(chunks: DataFrame, k: int = 16) -> DataFrame:
@@ -187,30 +207,44 @@ def read_seeds(reads: DataFrame, max_mismatch: int = MAX_MISMATCH, ks: tuple[int
     segs = oriented.select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(segments - 1))).alias("seg")
     ).withColumn("offset", F.floor(F.col("seg") * F.col("L") / segments).cast("int"))
-    seed = F.substring("q", F.col("offset") + 1, F.col("k"))
-    return segs.withColumn("kmer", seed).where(~F.col("kmer").contains("N"))
+    rest = F.substr("q", F.col("offset") + 1, F.lit(PACKED))
+    clean = segs.where(~F.substr("q", F.col("offset") + 1, F.col("k")).contains("N"))
+    return clean.withColumns({"seed": packed_bases(rest), "n": F.least(F.lit(PACKED), F.col("L") - F.col("offset"))})
+
+
+def differing_bases(a: Column, b: Column, n: Column) -> Column:
+    """In how many of their first n packed bases two numbers differ."""
+    bits = a.bitwiseXOR(b)
+    bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(0x5555555555555555)
+    return F.bit_count(F.call_function("shiftrightunsigned", bits, 2 * (PACKED - n)))
+
+
+def seed_bytes(reads: DataFrame, max_mismatch: int = MAX_MISMATCH) -> dict[int, int]:
+    """About how many bytes the seeds of each length take; at most one entry per seed length."""
+    segments, length = max_mismatch + 1, F.length("seq")
+    sizes = reads.where(length >= MIN_READ_LENGTH).groupBy(seed_length(length, segments).alias("k")).agg(F.sum(2 * segments * (length + 100)).alias("bytes"))
+    return {r.k: r.bytes for r in sizes.collect() if r.k is not None}
 
 
-def seed_hits(seeds: DataFrame, index: DataFrame, ks: tuple[int, ...] = SEED_LENGTHS) -> DataFrame:
-    """Join seeds with the index: full-length seeds on the k-mer, shorter ones on its prefix.
+def seed_hits(seeds: DataFrame, index: DataFrame, sizes: dict[int, int], max_mismatch: int = MAX_MISMATCH) -> DataFrame:
+    """Join seeds with the index on their first k bases; hits with too many differences in the next bases are dropped.
 
-    Shorter seeds come only from short reads; when they are few, adaptive
-    execution broadcasts them and the index streams past without a shuffle.
+    `sizes` gives the bytes of the seeds of each length in use.  Those of a few
+    short reads are sent to all tasks, so that the index need not be shuffled
+    for them.
     """
-    kmax = max(ks)
     parts = []
-    for k in ks:
-        side = index if k == kmax else index.select("contig", "pos", F.substring("kmer", 1, k).alias("kmer"))
-        parts.append(seeds.where(F.col("k") == k).join(side.withColumnRenamed("pos", "hit"), "kmer"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for k, size in sorted(sizes.items() or [(max(SEED_LENGTHS), 0)]):
+        side = index.where(F.col("clean") >= k).select("contig", F.col("pos").alias("hit"), "bases", F.shiftrightunsigned("bases", 2 * (PACKED - k)).alias("key"))
+        mine = seeds.where(F.col("k") == k).withColumn("key", F.shiftrightunsigned("seed", 2 * (PACKED - k)))
+        mine = F.broadcast(mine) if size <= SENT_BYTES else mine
+        parts.append(mine.join(side, "key").where(differing_bases(F.col("seed"), F.col("bases"), F.col("n")) <= max_mismatch).drop("key", "seed", "bases", "n"))
+    return reduce(DataFrame.unionByName, parts)
 
 
-def candidates(seeds: DataFrame, index: DataFrame, windows: DataFrame, max_mismatch: int = MAX_MISMATCH, chunk: int = CHUNK) -> DataFrame:
+def candidates(seeds: DataFrame, index: DataFrame, windows: DataFrame, sizes: dict[int, int], max_mismatch: int = MAX_MISMATCH, chunk: int = CHUNK) -> DataFrame:
     """Verified placements with at most `max_mismatch` mismatches, one row per placement."""
-    hits = seed_hits(seeds, index)
+    hits = seed_hits(seeds, index, sizes, max_mismatch)
     placed = hits.withColumn("pos", F.col("hit") - F.col("offset")).where(F.col("pos") >= 1)
     placed = placed.withColumn("wstart", F.floor((F.col("pos") - 1) / chunk) * chunk + 1)
     w = windows.select("contig", F.col("start").alias("wstart"), F.col("seq").alias("wseq"), "ordinal")
@@ -238,70 +272,71 @@ def mapping_windows(chunks: DataFrame, contigs: DataFrame, overlap: int = WINDOW
     return chunk_windows(chunks, overlap).join(contigs.select("contig", "ordinal"), "contig")
 
 
+# Bits of a placement's rank, from the highest: mismatches, contig order, position, strand.
+POS_BITS, CONTIG_BITS = 35, 23
+
+
 def _best(mate: int, nm_levels: int) -> list[Column]:
     """One mate's length, its best placement and how many it has at each number of mismatches."""
     mine = F.col("mate") == mate
-    best = F.min(F.when(mine & F.col("nm").isNotNull(), F.struct("nm", "ordinal", "pos", "strand", "contig"))).alias(f"best_{mate}")
     counts = [F.count_if(mine & (F.col("nm") == i)).alias(f"n{i}_{mate}") for i in range(nm_levels)]
-    return [best, F.max(F.when(mine, F.col("L"))).alias(f"L_{mate}"), *counts]
+    return [F.min(F.when(mine, F.col("rank"))).alias(f"best_{mate}"), F.max(F.when(mine, F.col("L"))).alias(f"L_{mate}"), *counts]
 
 
-def _placement(mate: int, nm_levels: int) -> Column:
+def _placement(mate: int, nm_levels: int, names: Column) -> Column:
     best = F.col(f"best_{mate}")
+    nm = F.shiftright(best, POS_BITS + CONTIG_BITS + 1).cast("int")
+    ordinal = F.shiftright(best, POS_BITS + 1).bitwiseAND((1 << CONTIG_BITS) - 1).cast("int")
     alone = F.lit(False)
     for i in range(nm_levels):
-        alone = alone | ((best["nm"] == i) & (F.col(f"n{i}_{mate}") == 1))
-    return F.struct(
+        alone = alone | ((nm == i) & (F.col(f"n{i}_{mate}") == 1))
+    placed = F.struct(
         F.lit(mate).alias("mate"),
-        best["contig"].alias("contig"),
-        best["ordinal"].alias("ordinal"),
-        best["pos"].alias("pos"),
-        F.when(best["strand"] == 0, F.lit("+")).when(best["strand"] == 1, F.lit("-")).alias("strand"),
-        best["nm"].alias("nm"),
+        F.get(names, ordinal - 1).alias("contig"),
+        ordinal.alias("ordinal"),
+        F.shiftright(best, 1).bitwiseAND((1 << POS_BITS) - 1).alias("pos"),
+        F.when(best.bitwiseAND(1) == 0, F.lit("+")).when(best.isNotNull(), F.lit("-")).alias("strand"),
+        nm.alias("nm"),
         F.when(alone, F.lit(60)).otherwise(F.lit(0)).alias("mapq"),
         F.col(f"L_{mate}").cast("int").alias("read_len"),
     )
+    return F.when(F.col(f"L_{mate}").isNotNull(), placed)
 
 
-def placements(reads: DataFrame, found: DataFrame, max_mismatch: int = MAX_MISMATCH) -> DataFrame:
-    """One row per read: its best placement or NULLs, mapq, and read length.
+def map_spots(reads: DataFrame, index: DataFrame, windows: DataFrame, contigs: DataFrame, max_mismatch: int = MAX_MISMATCH) -> DataFrame:
+    """One row per spot (run_id, read_id) with the best placement of each mate, m1 and m2.
 
-    Reads and candidates are unioned and grouped by spot (run_id, read_id),
-    both mates at once.  Each task first reduces its own candidates, so a read
-    from a repeat sends one row per task and not one per place; the mate
-    pairing that follows uses the same shuffle.
+    A mate without a placement has nulls in it, a missing mate is null.  Reads
+    and candidates are grouped together, so a read from a repeat sends one row
+    per task and not one per place.  contigs: contig and ordinal, counted from 1
+    without gaps; their names, bounded by the genome, are looked up at the end.
     """
     levels = max_mismatch + 1
-    base = reads.select(
-        "run_id", "read_id", "mate", F.length("seq").alias("L"),
-        F.lit(None).cast("string").alias("contig"), F.lit(None).cast("int").alias("ordinal"),
-        F.lit(None).cast("bigint").alias("pos"), F.lit(None).cast("int").alias("strand"), F.lit(None).cast("int").alias("nm"),
-    )
-    cand = found.select(
-        "run_id", "read_id", "mate", F.lit(None).cast("int").alias("L"), "contig", "ordinal",
-        F.col("pos").cast("bigint").alias("pos"), "strand", "nm",
-    )
-    spots = base.unionByName(cand).groupBy("run_id", "read_id").agg(*_best(1, levels), *_best(2, levels))
-    return spots.select("run_id", "read_id", F.inline(F.array(_placement(1, levels), _placement(2, levels)))).where(F.col("read_len").isNotNull())
+    found = candidates(read_seeds(reads, max_mismatch), index, windows, seed_bytes(reads, max_mismatch), max_mismatch)
+    rank = F.lit(0).cast("bigint")
+    for part, bits in (("nm", 0), ("ordinal", CONTIG_BITS), ("pos", POS_BITS), ("strand", 1)):
+        rank = F.shiftleft(rank, bits).bitwiseOR(F.col(part).cast("bigint"))
+    spot = ["run_id", "read_id", "mate"]
+    base = reads.select(*spot, F.length("seq").alias("L"), F.lit(None).cast("int").alias("nm"), F.lit(None).cast("bigint").alias("rank"))
+    ranked = found.select(*spot, F.lit(None).cast("int").alias("L"), "nm", rank.alias("rank"))
+    names = contigs.agg(F.sort_array(F.collect_list(F.struct("ordinal", "contig")))["contig"]).scalar()
+    spots = base.unionByName(ranked).groupBy("run_id", "read_id").agg(*_best(1, levels), *_best(2, levels))
+    return spots.select("run_id", "read_id", *(_placement(m, levels, names).alias(f"m{m}") for m in (1, 2)))
 
 
-def map_reads(reads: DataFrame, index: DataFrame, windows: DataFrame, max_mismatch: int = MAX_MISMATCH) -> DataFrame:
-    """Best placement of every read: run_id, read_id, mate, contig, ordinal, pos, strand, nm, mapq, read_len."""
-    found = candidates(read_seeds(reads, max_mismatch), index, windows, max_mismatch)
-    return placements(reads, found, max_mismatch)
+def read_rows(spots: DataFrame) -> DataFrame:
+    """Each read's placement: run_id, read_id, mate, contig, ordinal, pos, strand, nm, mapq, read_len."""
+    return spots.select("run_id", "read_id", F.inline(F.filter(F.array("m1", "m2"), lambda m: m.isNotNull())))
 
 
-def pair_mates(placed: DataFrame, max_insert: int = MAX_INSERT) -> DataFrame:
-    """SAM pair flags, mate placement and insert size of both mates of each spot.
+def map_reads(reads: DataFrame, index: DataFrame, windows: DataFrame, contigs: DataFrame, max_mismatch: int = MAX_MISMATCH) -> DataFrame:
+    """Best placement of every read; see `map_spots` and `read_rows`."""
+    return read_rows(map_spots(reads, index, windows, contigs, max_mismatch))
 
-    Groups by spot on the partitioning left by :func:`placements`, so no
-    extra shuffle is planned.  Spots lacking either mate are absent.
-    """
-    cols = ["contig", "ordinal", "pos", "strand", "nm", "mapq", "read_len"]
-    spot = placed.groupBy("run_id", "read_id").agg(
-        *[F.max(F.when(F.col("mate") == m, F.struct(*cols))).alias(f"m{m}") for m in (1, 2)],
-        F.count(F.lit(1)).alias("_n"),
-    ).where(F.col("m1").isNotNull() & F.col("m2").isNotNull())
+
+def pair_mates(spots: DataFrame, max_insert: int = MAX_INSERT) -> DataFrame:
+    """SAM pair flags, mate placement and insert size of both mates of each spot; spots lacking either mate are absent."""
+    spot = spots.where(F.col("m1").isNotNull() & F.col("m2").isNotNull())
 
     def mate_row(me: str, other: str, mate: int) -> Column:
         a, b = F.col(me), F.col(other)

@@ -63,7 +63,7 @@ class BatchFolders:
             "failures": "failures",
             "summary_parquet": "metrics/sample_metrics.parquet",
             "summary_csv": "metrics/sample_metrics_csv",
-            "index": "index/kmers",
+            "index": "index/packed",
             "mapped_runs": "index/mapped_runs",
         }
         if name in parts:
@@ -152,7 +152,7 @@ def records_of_mapped(runs: DataFrame, reads: DataFrame, inputs: Inputs, out: Ba
     if not todo.isEmpty():
         index = stores.stored_once(spark, f"{out.index}-{key}", lambda: mapping.kmer_index(chunks))
         windows = materialise(mapping.mapping_windows(chunks, headers), "genome-windows")
-        paired = mapping.pair_mates(mapping.map_reads(reads.join(todo, "run_id", "left_semi"), index, windows))
+        paired = mapping.pair_mates(mapping.map_spots(reads.join(todo, "run_id", "left_semi"), index, windows, headers))
         tags = batch_status.read_group_tags(runs, fastq.fastq_files(inputs.fastq_lines))
         fresh = paired.join(tags.select("run_id", "read_group"), "run_id").select(
             "run_id", "read_id", "mate", "flag", "contig", "pos", "mapq", "mate_contig", "tlen", "read_len", "nm", "read_group"

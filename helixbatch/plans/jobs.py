@@ -424,13 +424,18 @@ def reads_to_map(spark: SparkSession, root: str, parsed: DataFrame | None = None
     return reads.join(paired, "run_id", "left_semi")
 
 
-def _placements(spark: SparkSession, root: str, reads: DataFrame | None = None) -> DataFrame:
-    """Best placement of each of the stored `reads`, by default those of all runs to be mapped."""
-    _, headers = _genome_parts(spark, root)
+def _spots(spark: SparkSession, root: str, reads: DataFrame | None = None) -> DataFrame:
+    """Best placements of the stored `reads` by spot, by default those of all runs to be mapped."""
+    headers = materialise(_genome_parts(spark, root)[1], "contigs")
     chunks = _stored_chunks(spark, root)
-    index = stores.stored_once(spark, f"{checkpoint_root(spark)}/kmer-index-{genome.genome_key(chunks)}", lambda: mapping.kmer_index(chunks))
+    index = stores.stored_once(spark, f"{checkpoint_root(spark)}/packed-index-{genome.genome_key(chunks)}", lambda: mapping.kmer_index(chunks))
     windows = materialise(mapping.mapping_windows(chunks, headers), "genome-windows")
-    return mapping.map_reads(materialise(reads_to_map(spark, root), "reads-to-map") if reads is None else reads, index, windows)
+    return mapping.map_spots(materialise(reads_to_map(spark, root), "reads-to-map") if reads is None else reads, index, windows, headers)
+
+
+def _placements(spark: SparkSession, root: str, reads: DataFrame | None = None) -> DataFrame:
+    """Best placement of each read."""
+    return mapping.read_rows(_spots(spark, root, reads))
 
 
 def map_reads(spark: SparkSession, root: str) -> DataFrame:
@@ -446,13 +451,13 @@ def quality_aware_mapping(spark: SparkSession, root: str) -> DataFrame:
 
 def pair_mates(spark: SparkSession, root: str) -> DataFrame:
     """Pair flags, mate placement and insert size of every mapped spot."""
-    paired = mapping.pair_mates(_placements(spark, root))
+    paired = mapping.pair_mates(_spots(spark, root))
     return paired.select("run_id", "read_id", "mate", "flag", "contig", "pos", "mate_contig", "mate_pos", "tlen")
 
 
 def _mapped_records(spark: SparkSession, root: str, reads: DataFrame | None = None) -> DataFrame:
     """Paired alignment records of the newly mapped runs, written once for their several summaries."""
-    return materialise(mapping.pair_mates(_placements(spark, root, reads)), "mapped-records")
+    return materialise(mapping.pair_mates(_spots(spark, root, reads)), "mapped-records")
 
 
 def mark_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -31,7 +31,7 @@ def test_long_reads_are_mapped(spark):
     chunks = genome.genome_chunks(g)
     placed = mapping.map_reads(
         spark.createDataFrame(reads, "run_id string, read_id string, mate int, seq string, qual string"),
-        mapping.kmer_index(chunks), mapping.mapping_windows(chunks, genome.contig_headers(g)),
+        mapping.kmer_index(chunks), mapping.mapping_windows(chunks, genome.contig_headers(g)), genome.contig_headers(g),
     )
     got = {r.read_id: (r.contig, r.pos, r.strand, r.nm, r.mapq) for r in placed.collect()}
     contigs = parse_genome(lines)

@@ -5,6 +5,7 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from brute_force import best_placement, parse_fastq, parse_genome, revcomp
 from helixbatch.operators import mapping
@@ -16,7 +17,7 @@ def _map(spark, genome_lines, reads):
     chunks = genome.genome_chunks(g)
     heads = genome.contig_headers(g)
     r = spark.createDataFrame(reads, "run_id string, read_id string, mate int, seq string, qual string")
-    placed = mapping.map_reads(r, mapping.kmer_index(chunks), mapping.mapping_windows(chunks, heads))
+    placed = mapping.map_reads(r, mapping.kmer_index(chunks), mapping.mapping_windows(chunks, heads), heads)
     return {(x.run_id, x.read_id, x.mate): x for x in placed.collect()}, placed
 
 
@@ -103,7 +104,8 @@ def test_pair_flags_and_insert_size(spark):
         ],
         "run_id string, read_id string, mate int, contig string, ordinal int, pos bigint, strand string, nm int, mapq int, read_len int",
     )
-    rows = {(r.read_id, r.mate): r for r in mapping.pair_mates(placed).collect()}
+    mates = [F.first(F.when(F.col("mate") == m, F.struct(*placed.columns[3:])), ignorenulls=True).alias(f"m{m}") for m in (1, 2)]
+    rows = {(r.read_id, r.mate): r for r in mapping.pair_mates(placed.groupBy("run_id", "read_id").agg(*mates)).collect()}
     assert "f" not in {k[0] for k in rows}
     assert (rows[("a", 1)].flag, rows[("a", 1)].tlen) == (1 + 2 + 32 + 64, 250)
     assert (rows[("a", 2)].flag, rows[("a", 2)].tlen) == (1 + 2 + 16 + 128, -250)

@@ -142,7 +142,7 @@ def test_a_stopped_batch_goes_on(spark, root, monkeypatch):
     committed = stores.record_files(spark, inputs.metric_records, out.records)
     assert [r[0] for r in rows(committed, "path")] == [f"metrics/samples/{r}.json" for r in ("R1", "R2", "R3", "X9")]
     with monkeypatch.context() as m:
-        m.setattr(mapping, "map_reads", stop)
+        m.setattr(mapping, "map_spots", stop)
         outcome = dict(rows(run_batch(spark, inputs, out, now=2.0)))
     assert outcome == {"R1": "skipped", "R2": "skipped", "R3": "skipped", "R4": "completed"} | dict.fromkeys(["R5", "R6", "R7", "R8", "R9"], "failed")
     summary = stores.read_summary(spark, out.summary_parquet).where("sample_id in ('R2', 'R3', 'R4')")
