@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from helixbatch import schemas
 from helixbatch.operators import alignment_stats as stats
-from helixbatch.operators import batch_status, duplicates, mapping, metrics, pileup, read_qc, region_depth, reports, trimming
+from helixbatch.operators import batch_status, duplicates, genotypes, mapping, metrics, pileup, read_qc, region_depth, reports, trimming
 from helixbatch.plans.batch import ALIGNMENT_SCHEMA, MAPPED_SCHEMA, BatchFolders, batch_failures, run_batch, store_alignment_stats, stored_run_stats
 from helixbatch.plans.tables import Inputs
 from helixbatch.session import checkpoint_root, materialise, work_path
@@ -471,6 +471,46 @@ def duplicate_read_rates(spark: SparkSession, root: str) -> DataFrame:
     return duplicates.duplicate_rates(mark_duplicates(spark, root))
 
 
+def _cohort(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The runs' surely placed reads, those without PCR copies, the genome's chunks and the sites where the cohort varies."""
+    reads = materialise(reads_to_map(spark, root), "reads-to-map")
+    placed = materialise(_placements(spark, root, reads), "placements")
+    copies = duplicates.mark_duplicates(placed, reads).where("duplicate").select("run_id", "read_id")
+    aligned = materialise(genotypes.reads_on_genome(placed, reads), "reads-on-genome")
+    single = materialise(aligned.join(copies, ["run_id", "read_id"], "left_anti"), "single-reads")
+    chunks = _stored_chunks(spark, root)
+    return aligned, single, chunks, materialise(genotypes.cohort_sites(single, chunks), "cohort-sites")
+
+
+def cohort_genotypes(spark: SparkSession, root: str) -> DataFrame:
+    """Genotype of each newly mapped run at every site where the cohort varies."""
+    _, single, _, sites = _cohort(spark, root)
+    return genotypes.call_genotypes(single, sites)
+
+
+def sample_mixups(spark: SparkSession, root: str) -> DataFrame:
+    """How far the genotypes of every two runs agree, and whether they are named as one sample."""
+    called = materialise(cohort_genotypes(spark, root), "genotypes")
+    return genotypes.compare_runs(called, manifest.first_line_per_run(manifest_runs(spark, root)))
+
+
+def base_quality_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, mate and base quality, how often such bases differ from the genome outside the sites where the cohort varies."""
+    aligned, _, chunks, sites = _cohort(spark, root)
+    return genotypes.quality_calibration(aligned, chunks, sites)
+
+
+def genome_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and contig, how much of the genome the run's kept or new alignments cover and how deeply."""
+    inp = Inputs(spark, root)
+    kept = sam.placed_records(inp.sam_lines, NOT_COUNTED).select("run_id", "contig", "pos", "cigar")
+    mapped = materialise(_placements(spark, root), "placements").join(sam.sam_runs(inp.sam_lines), "run_id", "left_anti")
+    fresh = mapped.where(F.col("pos").isNotNull()).select("run_id", "contig", "pos", F.concat(F.col("read_len").cast("string"), F.lit("M")).alias("cigar"))
+    runs = sam_alignments(spark, root).select("run_id").union(mapped.select("run_id")).distinct()
+    aligned = kept.unionByName(fresh).withColumn("seq", F.lit(None).cast("string"))
+    return pileup.genome_coverage(aligned, _stored_chunks(spark, root), genome.contig_lengths(inp.genome_lines), runs)
+
+
 def mapped_run_flag_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per newly mapped run, the five flag counts and four rates."""
     return stats.flag_counts(_mapped_records(spark, root), primary_only=True)
