@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 from helixbatch.llm.benchmark_decontamination import without_benchmark
 from helixbatch.llm.cost_packing import pack_documents
 from helixbatch.llm.edit_dedup import without_near_copies
+from helixbatch.llm.given_columns import set_aside
 from helixbatch.llm.quality_classifier import score_quality
-from helixbatch.llm.repeated_passages import without_repeats
+from helixbatch.llm.repeated_passages import CUT, without_repeats
 from helixbatch.session import materialise
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    scored = score_quality(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return scored.where("quality_score >= 0.5").select(*docs.columns)
+    rows, given = set_aside(docs, ["quality_score"])
+    return score_quality(rows, spark.read.parquet(f"{root}/labels.parquet")).where("quality_score >= 0.5").select(*given)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -33,8 +34,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Texts without the passages that occur earlier; n_chars counts what remains."""
-    cut = without_repeats(docs).where("size(removed) = 0 or octet_length(kept) > 0")
-    return cut.withColumn("n_chars", F.when(F.size("removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    rows, given = set_aside(docs, CUT)
+    cut = without_repeats(rows).where("size(removed) = 0 or octet_length(kept) > 0")
+    return cut.withColumn("n_chars", F.when(F.size("removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(*given)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helixbatch.functions.shipping import ship_by_value
+from helixbatch.llm.given_columns import set_aside
 from helixbatch.llm.text_arrays import LETTERS, LOWER_VALUES, SpanHashes, flat_bytes, owners, text_slices, word_spans
 
 WINDOW = 13
@@ -30,6 +31,8 @@ WORDS_PER_HIT = 20
 #: The benchmark is searched in blocks of about so many bytes, each sent to all tasks.
 BLOCK_BYTES = 4 << 20
 SHARD_BYTES = 4 << 20
+#: The columns that the search adds.
+FOUND = {"n_words": "long", "n_hit": "long", "item_ids": "array<long>", "longest_match": "long", "longest_match_at": "long", "hits": "array<long>"}
 
 
 class Queries(NamedTuple):
@@ -187,10 +190,9 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = WIN
     the other).  A null text has no words.  Items without id or text are left
     out; an item given twice counts once.
     """
-    added = "n_words long, n_hit long, item_ids array<long>, longest_match long, longest_match_at long, hits array<long>"
-    names = [c.split()[0] for c in added.split(", ")]
+    names = list(FOUND)
     documents = documents.drop(*names)
-    shape = documents.select("*", *(F.lit(None).cast(c.split(" ", 1)[1]).alias(c.split()[0]) for c in added.split(", "))).schema
+    shape = documents.select("*", *(F.lit(None).cast(kind).alias(name) for name, kind in FOUND.items())).schema
     context = documents.sparkSession.sparkContext
     for k, block in enumerate(benchmark_blocks(benchmark, block_bytes)):
         # sent as a plain tuple, which executors can read without this package
@@ -246,7 +248,8 @@ def is_contaminated() -> Column:
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """`documents` without those of which a twentieth or more lies in benchmark windows."""
-    return find_benchmark(documents, benchmark).where(~is_contaminated()).select(*documents.columns)
+    rows, given = set_aside(documents, FOUND)
+    return find_benchmark(rows, benchmark).where(~is_contaminated()).select(*given)
 
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:

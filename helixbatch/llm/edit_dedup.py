@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from helixbatch.functions.shipping import ship_by_value
 from helixbatch.llm.components import components
+from helixbatch.llm.given_columns import set_aside
 from helixbatch.llm.text_arrays import BASE, LETTERS, LOWER_VALUES, SpanHashes, flat_bytes, mix, owners, run_hashes, text_slices, word_spans
 from helixbatch.session import materialise
 
@@ -236,8 +237,9 @@ def near_copy_classes(documents: DataFrame, least: float = SIMILARITY) -> DataFr
 def without_near_copies(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """`documents` with one row of each class of near-copies, that with the smallest doc_id."""
     firsts = near_copy_classes(documents, least).where("first").select(F.col("doc_id").alias("first_id"), "text_hash").distinct()
-    rows = documents.withColumn("text_hash", F.xxhash64("text")).join(firsts, "text_hash").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
-    return rows.dropDuplicates(["text_hash", "first_id"]).select(*documents.columns)
+    rows, given = set_aside(documents, firsts.columns)
+    rows = rows.withColumn("text_hash", F.xxhash64("text")).join(firsts, "text_hash").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
+    return rows.dropDuplicates(["text_hash", "first_id"]).select(*given)
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:

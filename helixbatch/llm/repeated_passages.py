@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from helixbatch.functions.shipping import ship_by_value
+from helixbatch.llm.given_columns import set_aside
 from helixbatch.llm.text_arrays import SpanHashes, flat_bytes, mix, text_slices
 from helixbatch.session import materialise
 
@@ -273,6 +274,10 @@ def repeated_stretches(documents: DataFrame) -> DataFrame:
     return known.union(found.where("string is null").select("doc_id", "text_hash", "start", "end")).union(across.select("doc_id", "text_hash", "start", "end"))
 
 
+#: The columns that cutting repeats adds.
+CUT = ("n_bytes", "removed", "kept")
+
+
 def without_repeats(documents: DataFrame) -> DataFrame:
     """`documents` with repeated bytes cut out of the text, and what was cut.
 
@@ -284,15 +289,18 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     are and compared with nothing.  Rows with the same doc_id and text get the
     same cuts and do not count as repeats of each other.
     """
-    documents = documents.drop("n_bytes", "removed", "kept")
+    documents = documents.drop(*CUT)
     compared = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text").where("doc_id is not null and text is not null")
     spans = repeated_stretches(compared).groupBy(F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    rows = documents.join(spans, (F.col("doc_id") == F.col("cut_id")) & (F.xxhash64("text") == F.col("cut_hash")), "left").drop("cut_id", "cut_hash")
+    rows, given = set_aside(documents, spans.columns)
+    rows = rows.join(spans, (F.col("doc_id") == F.col("cut_id")) & (F.xxhash64("text") == F.col("cut_hash")), "left")
+
+    names = documents.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches):
             plain, texts, removed, kept = data.tobytes(), rows.column("text").to_pylist(), [], []
-            spans = rows.column("spans")
+            spans, columns = rows.column(rows.num_columns - 1), rows.columns[:-1]
             flat = spans.flatten()
             own = np.repeat(np.arange(rows.num_rows), spans.value_lengths().fill_null(0).to_numpy())
             own, start, end = joined_runs(own, flat.field(0).to_numpy(), np.minimum(flat.field(1).to_numpy(), np.diff(offsets)[own]))
@@ -304,11 +312,11 @@ def without_repeats(documents: DataFrame) -> DataFrame:
                 kept.append(b"".join(plain[a + x : a + y] for x, y in zip(points[::2], points[1::2], strict=True)))
                 if edges:
                     texts[k] = kept[-1].decode("utf-8", "replace")
-            columns = [pa.array(texts, pa.string()) if n == "text" else c for n, c in zip(rows.schema.names, rows.columns, strict=True) if n != "spans"]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.diff(offsets)), pa.array(removed, pa.list_(pa.int64())), pa.array(kept, pa.binary())], names=[*(n for n in rows.schema.names if n != "spans"), "n_bytes", "removed", "kept"])
+            columns[names.index("text")] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.diff(offsets)), pa.array(removed, pa.list_(pa.int64())), pa.array(kept, pa.binary())], names=[*names, *CUT])
 
     shape = documents.select("*", F.lit(0).cast("long").alias("n_bytes"), F.expr("cast(null as array<long>)").alias("removed"), F.expr("cast(null as binary)").alias("kept")).schema
-    return rows.select(*documents.columns, "spans").mapInArrow(cut, shape)
+    return rows.select(*given, F.col("spans").alias(" spans")).mapInArrow(cut, shape)
 
 
 def repeated_text(spark: SparkSession, root: str) -> DataFrame:
