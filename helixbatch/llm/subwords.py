@@ -76,11 +76,12 @@ def linear_scores(data: np.ndarray, offsets: np.ndarray, tables: np.ndarray, bit
 def training_rows(documents: DataFrame, labels: DataFrame, marks: list[str], usable: Column, most: int, plain: bool = False) -> DataFrame:
     """At most `most` labelled documents with their features: marks, buckets, shares.
 
-    The sample is drawn from `labels` by a hash of doc_id, so it is the same in
-    every run.  It is small by construction and therefore broadcast; documents
+    The sample is drawn by a hash of doc_id from the labels whose documents
+    exist, so it is the same in every run.  It is small by construction and therefore broadcast; documents
     are not shuffled.  Rows without a mark are left out.
     """
-    sample = labels.where(usable).dropna(subset=["doc_id", *marks]).groupBy("doc_id").agg(*(F.max(m).cast("int").alias(m) for m in marks))
+    labels = labels.where(usable).dropna(subset=["doc_id", *marks]).join(documents.select("doc_id"), "doc_id", "left_semi")
+    sample = labels.groupBy("doc_id").agg(*(F.max(m).cast("int").alias(m) for m in marks))
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").limit(most)
 

@@ -124,7 +124,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, categories: list[str
 
 def category_labels(documents: DataFrame, labels: DataFrame, words: dict[str, list[str]], most: int) -> DataFrame:
     """Labels by category for at most `most` labelled documents: toxic ones that have a word of the category's list."""
-    sample = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    labels = labels.dropna(subset=["doc_id", "toxic"]).join(documents.select("doc_id"), "doc_id", "left_semi")
+    sample = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     rows = documents.select("doc_id", F.lower("text").alias("text")).join(F.broadcast(sample), "doc_id")
     marks = {c: ((F.col("toxic") == 1) & F.coalesce(F.col("text").rlike(rf"\b({'|'.join(w)})\b"), F.lit(False))).cast("int") for c, w in words.items()}
     return rows.select("doc_id", *(m.alias(c) for c, m in marks.items()), "toxic")
