@@ -70,10 +70,12 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, file_byt
     pages = pages.join(firsts, "digest", "left").withColumn("refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, made, parts, held = TaskContext.get().partitionId(), 0, [], 0
+        # the attempt is part of the name, so a task that runs twice at once writes two files and only one is listed
+        context = TaskContext.get()
+        task, made, parts, held = f"{context.partitionId():06d}-{context.taskAttemptId()}", 0, [], 0
 
         def close() -> pa.RecordBatch:
-            file = f"pages-{task:06d}-{made:05d}.warc.gz"
+            file = f"pages-{task}-{made:05d}.warc.gz"
             return pa.RecordBatch.from_pydict({"file": [file], "bytes": [write_file(folder, file, parts)]})
 
         for rows, _, _ in text_slices(batches, "html"):
@@ -111,6 +113,9 @@ def parsed(content: bytes) -> dict | None:
     return out
 
 
+PIECE_BYTES = 1 << 14
+
+
 def candidates(folder: str, file: str, start: int, end: int) -> list[dict]:
     """Every place from start to end that unpacks to a record, with the place behind it."""
     store, path = opened(folder)
@@ -118,13 +123,14 @@ def candidates(folder: str, file: str, start: int, end: int) -> list[dict]:
     with store.open_input_file(f"{path}/{file}") as f:
         size = f.size()
         data = f.read_at(min(end + len(MEMBER) - 1, size) - start, start)
-        at = data.find(MEMBER)
+        view, at = memoryview(data), data.find(MEMBER)
         while 0 <= at < end - start:
-            unpack, parts, next_at = zlib.decompressobj(31), [], start + len(data)
+            unpack, parts, next_at = zlib.decompressobj(31), [], start + at
             try:
-                parts.append(unpack.decompress(memoryview(data)[at:]))
-                while not unpack.eof and next_at < size:  # the record goes on behind the stretch
-                    more = f.read_at(1 << 20, next_at)
+                # in small pieces, as the decompressor copies what is left of each
+                while not unpack.eof and next_at < size:
+                    inside = next_at - start
+                    more = view[inside : inside + PIECE_BYTES] if inside < len(data) else f.read_at(1 << 20, next_at)
                     parts.append(unpack.decompress(more))
                     next_at += len(more)
                 found = parsed(b"".join(parts)) if unpack.eof else None
