@@ -26,18 +26,26 @@ from helixbatch.llm.text_arrays import text_slices
 from helixbatch.llm.token_ids import worker_encoder
 from helixbatch.session import materialise, work_path
 
-MAGIC = b"WVTOKEN1"
+MAGIC = b"WVTOKEN2"
 #: A shard is closed once it has so many tokens.
 SHARD_TOKENS = 1 << 22
+#: Ranks are stored for every 512 bits of a plane, a sixteenth of its size.
+BLOCK_BYTES = 64
+
+
+def block_ranks(plane: np.ndarray) -> np.ndarray:
+    """Ones before each block of a plane, and in all of it."""
+    counts = np.bitwise_count(np.append(plane, np.zeros(-len(plane) % BLOCK_BYTES, np.uint8))).reshape(-1, BLOCK_BYTES)
+    return np.append(0, np.cumsum(counts.sum(axis=1, dtype=np.int64))).astype("<u4")
 
 
 class WaveletMatrix:
     """Bit planes over n ids, highest bit first, with rank and select."""
 
-    def __init__(self, planes: list[np.ndarray], n: int):
+    def __init__(self, planes: list[np.ndarray], n: int, ranks: list[np.ndarray] | None = None):
         self.planes, self.n = planes, n
-        self.zeros = [n - int(np.bitwise_count(p).sum()) for p in planes]
-        self.ones: list[np.ndarray | None] = [None] * len(planes)
+        self.ranks = ranks or [block_ranks(p) for p in planes]
+        self.zeros = [n - int(r[-1]) for r in self.ranks]
 
     @classmethod
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
@@ -61,10 +69,10 @@ class WaveletMatrix:
 
     def rank(self, depth: int, at: int) -> int:
         """Ones before a place in a plane."""
-        if self.ones[depth] is None:
-            self.ones[depth] = np.append(0, np.cumsum(np.bitwise_count(self.planes[depth]), dtype=np.int64))
         whole, rest = divmod(at, 8)
-        return int(self.ones[depth][whole]) + (int(self.planes[depth][whole] >> (8 - rest)).bit_count() if rest else 0)
+        block = whole // BLOCK_BYTES
+        ones = int(self.ranks[depth][block]) + int(np.bitwise_count(self.planes[depth][block * BLOCK_BYTES : whole]).sum())
+        return ones + (int(self.planes[depth][whole] >> (8 - rest)).bit_count() if rest else 0)
 
     def access(self, at: int) -> int:
         """The id at a place."""
@@ -111,12 +119,12 @@ class WaveletMatrix:
 
 
 def packed(ids: np.ndarray, doc_ids: np.ndarray, lengths: np.ndarray) -> list[bytes]:
-    """A shard file: a header with the sizes, then zstandard frames of doc ids, document lengths and each plane."""
+    """A shard file: a header with the sizes, then zstandard frames of doc ids, document lengths, each plane and each plane's ranks."""
     import zstandard
 
     press = zstandard.ZstdCompressor(level=3).compress
     matrix = WaveletMatrix.of(ids)
-    frames = [press(np.diff(doc_ids, prepend=0).astype("<i8").tobytes()), press(lengths.astype("<i8").tobytes()), *(press(p.tobytes()) for p in matrix.planes)]
+    frames = [press(np.diff(doc_ids, prepend=0).astype("<i8").tobytes()), press(lengths.astype("<i8").tobytes()), *(press(p.tobytes()) for p in (*matrix.planes, *matrix.ranks))]
     return [MAGIC, struct.pack("<QQI", len(ids), len(doc_ids), len(frames)), struct.pack(f"<{len(frames)}Q", *map(len, frames)), *frames]
 
 
@@ -134,7 +142,9 @@ def unpacked(file: bytes) -> tuple[WaveletMatrix, np.ndarray, np.ndarray]:
     for size in sizes:
         frames.append(zstandard.ZstdDecompressor().decompress(file[at : at + size]))
         at += size
-    return WaveletMatrix([np.frombuffer(f, np.uint8) for f in frames[2:]], n), np.cumsum(np.frombuffer(frames[0], "<i8")), np.frombuffer(frames[1], "<i8")
+    depth = (len(frames) - 2) // 2
+    planes, ranks = [np.frombuffer(f, np.uint8) for f in frames[2 : 2 + depth]], [np.frombuffer(f, "<u4") for f in frames[2 + depth :]]
+    return WaveletMatrix(planes, n, ranks), np.cumsum(np.frombuffer(frames[0], "<i8")), np.frombuffer(frames[1], "<i8")
 
 
 def write_token_shards(documents: DataFrame, folder: str, vocabulary: str, shard_tokens: int = SHARD_TOKENS) -> DataFrame:

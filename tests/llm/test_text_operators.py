@@ -7,6 +7,8 @@ import os
 import random
 import re
 import string
+import subprocess
+import sys
 import zlib
 from collections import Counter
 
@@ -14,6 +16,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
+from helixbatch import session
 from helixbatch.llm import compression_bands, cost_packing, edit_dedup, extendible_shards, quality_classifier, repeated_passages, toxicity_chain, warc_archive, wavelet_tokens
 from helixbatch.llm.token_ids import PieceEncoder
 from helixbatch.session import work_path
@@ -138,11 +142,27 @@ def test_archives_round_trip(spark, stretch):
         assert (r.record_type, r.refers_to) == (("response", None) if first == page else ("revisit", first))
 
 
-def test_archive_inside_a_page_is_no_record(tmp_path):
+def test_archive_inside_a_page_is_no_record(spark, tmp_path):
     inner = warc_archive.page_record(7, "u", b"inner", None)
-    outer = warc_archive.record("response", {"WARC-Record-ID": "<urn:page:1>"}, b"h\r\n\r\n")
-    (tmp_path / "f").write_bytes(outer + inner)
-    assert [c["page_id"] for c in warc_archive.candidates(str(tmp_path), "f", 0, len(outer + inner))] == [1, 7]
+    # random bytes don't shrink, so the record within them stands in the file as it is
+    outer = warc_archive.record("response", {"WARC-Record-ID": "<urn:page:1>"}, b"h\r\n\r\n" + random.Random(1).randbytes(40000) + inner + random.Random(2).randbytes(40000))
+    last = warc_archive.page_record(3, "u", b"last", None)
+    (tmp_path / "f").write_bytes(outer + last)
+    size = len(outer + last)
+    assert [c["page_id"] for c in warc_archive.candidates(str(tmp_path), "f", 0, size)] == [1, 7, 3]
+    files = spark.createDataFrame([("f", size)], "file string, bytes long")
+    for stretch in (1000, 1 << 20):
+        assert sorted(r.page_id for r in warc_archive.read_archives(files, str(tmp_path), stretch).collect()) == [1, 3]
+
+
+def test_token_ranks_are_small_and_stored():
+    ids = np.random.Generator(np.random.PCG64(1)).integers(0, 50000, 20000).astype(np.uint32)
+    matrix, _, _ = wavelet_tokens.unpacked(b"".join(wavelet_tokens.packed(ids, np.array([1]), np.array([len(ids)]))))
+    assert sum(r.nbytes for r in matrix.ranks) < sum(p.nbytes for p in matrix.planes) / 4
+    assert (matrix.ids() == ids).all() and [matrix.access(k) for k in (0, 511, 512, 513, 19999)] == ids[[0, 511, 512, 513, 19999]].tolist()
+    token = int(ids[700])
+    places = np.flatnonzero(ids == token).tolist()
+    assert [matrix.find(token, k) for k in range(len(places))] == places and matrix.count(token, 0, 701) == sum(p <= 700 for p in places)
 
 
 @pytest.mark.parametrize("group", [4096, 2])
@@ -230,3 +250,42 @@ def test_models_without_labels(spark, odd):
     empty = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert {r.quality_score for r in quality_classifier.score_quality(odd, empty).collect()} == {0.5}
     assert {r.toxicity_toxic for r in toxicity_chain.score_toxicity(odd, empty, ["toxic"]).collect()} == {0.5}
+
+
+def test_other_columns_come_back_unchanged(spark, sf0001):
+    """Columns named like those that operators use on their way."""
+    names = ["text_hash", "first_id", "spans", "cut_id", "cut_hash", "n_words", "hits", "quality_score", "removed", "kept", "N_Bytes"]
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").withColumns({n: F.concat(F.lit(n), F.col("doc_id").cast("string")) for n in names})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = session.materialise(stage(spark, docs, sf0001), "test-stage")
+        rows = docs.select("doc_id", *names).collect()
+        assert rows and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
+    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, sf0001)
+    assert {r.doc_id for r in pieces.select("doc_id").collect()} == {r.doc_id for r in rows}
+
+
+def test_labels_of_missing_documents_change_nothing(spark, sf0001):
+    documents = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{sf0001}/labels.parquet").select("doc_id", "quality")
+    foreign = spark.range(10**9, 10**9 + 50000).select(F.col("id").alias("doc_id"), F.lit(1).cast(labels.schema["quality"].dataType).alias("quality"))
+    scores = [{r.doc_id: r.quality_score for r in quality_classifier.score_quality(documents, rows).collect()} for rows in (labels, labels.union(foreign))]
+    assert scores[0] == scores[1]
+
+
+SHIPPED = """
+import sys
+sys.path.insert(0, sys.argv[1])  # for this process only: the tasks' Python doesn't find the package
+from pyspark.sql import SparkSession
+from helixbatch.llm.benchmark_decontamination import find_benchmark
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+text = " ".join(f"w{k}" for k in range(20))
+found = find_benchmark(spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame([(5, text)], "item_id long, text string"))
+print("hit", found.first().n_hit)
+"""
+
+
+def test_search_runs_where_the_package_is_not_installed(tmp_path):
+    package = os.path.dirname(os.path.dirname(os.path.abspath(session.__file__)))
+    environment = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, "-c", SHIPPED, package], cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=300)
+    assert "hit 20" in out.stdout, out.stderr[-2000:]
