@@ -15,7 +15,7 @@ from helixbatch.plans.batch import BatchFolders, run_batch
 from helixbatch.plans.tables import Inputs
 from helixbatch.functions.text import drop_one_cr
 from helixbatch.session import work_path
-from helixbatch.sources import files, genome, qc_archives
+from helixbatch.sources import fastq, files, genome, qc_archives
 
 
 def test_long_reads_are_mapped(spark):
@@ -53,9 +53,11 @@ def test_one_carriage_return_goes(spark):
 
 
 def test_gzipped_reads(spark, tmp_path):
-    with gzip.open(tmp_path / "R1_1.fastq.gz", "wt") as f:
+    (tmp_path / "fastq").mkdir()
+    (tmp_path / "runs.tsv").write_text("Run\n")
+    with gzip.open(tmp_path / "fastq/R1_1.fastq.gz", "wt") as f:
         f.write("@R1.1 1 length=4\nACGT\n+\nIIII\n")
-    assert [(r.run_id, r.mate, r.seq) for r in files.read_reads(spark, str(tmp_path)).collect()] == [("R1", 1, "ACGT")]
+    assert [(r.run_id, r.mate, r.seq) for r in fastq.fastq_reads(files.FileInputs(spark, str(tmp_path)).fastq_lines).collect()] == [("R1", 1, "ACGT")]
 
 
 def test_zip_of_an_unknown_version(spark):
