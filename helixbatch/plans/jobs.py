@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from helixbatch import schemas
 from helixbatch.operators import alignment_stats as stats
-from helixbatch.operators import batch_status, duplicates, genotypes, mapping, metrics, pileup, read_qc, region_depth, reports, trimming
+from helixbatch.operators import assembly, batch_status, breakpoints, duplicates, genotypes, mapping, metrics, pileup, read_qc, region_depth, reports, trimming
 from helixbatch.plans.batch import ALIGNMENT_SCHEMA, MAPPED_SCHEMA, BatchFolders, batch_failures, run_batch, store_alignment_stats, stored_run_stats
 from helixbatch.plans.tables import Inputs
 from helixbatch.session import checkpoint_root, materialise, work_path
@@ -134,6 +134,12 @@ def region_depth_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return region_depth.depth_anomalies(recs, genome.contig_lengths(inp.genome_lines))
 
 
+def structural_breakpoints(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of distant places that several read pairs of the kept alignments join, as rearranged genomes do."""
+    unexpected = NOT_COUNTED + 2 + 8  # neither placed as expected nor with an unmapped mate
+    return breakpoints.breakpoints(sam.placed_records(Inputs(spark, root).sam_lines, unexpected, min_mapq=20))
+
+
 # -- genome -------------------------------------------------------------------
 
 
@@ -511,6 +517,14 @@ def genome_coverage(spark: SparkSession, root: str) -> DataFrame:
     return pileup.genome_coverage(aligned, _stored_chunks(spark, root), genome.contig_lengths(inp.genome_lines), runs)
 
 
+def novel_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Sequences assembled from the pairs of all runs of which neither mate matches the genome."""
+    reads = materialise(reads_to_map(spark, root), "reads-to-map")
+    foreign = _spots(spark, root, reads).where("m1 IS NOT NULL AND m2 IS NOT NULL AND m1.contig IS NULL AND m2.contig IS NULL")
+    spots = materialise(foreign.select("run_id", "read_id", F.monotonically_increasing_id().alias("spot")), "foreign-spots")
+    return assembly.assemble(reads.join(spots, ["run_id", "read_id"]).select("run_id", "spot", "seq"))
+
+
 def mapped_run_flag_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per newly mapped run, the five flag counts and four rates."""
     return stats.flag_counts(_mapped_records(spark, root), primary_only=True)
