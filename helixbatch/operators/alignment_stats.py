@@ -137,8 +137,9 @@ def reference_span(cigar: Column) -> Column:
 
 
 def region_from_store(store: DataFrame, contig: str, start: int, end: int) -> DataFrame:
-    """Records of a coordinate-sorted store overlapping [start, end] on `contig`.
+    """Records of a coordinate-sorted store overlapping [start, end] on `contig` (1-based, inclusive).
 
+    A record spans the M, D, N, = and X lengths of its CIGAR, 1 for '*'.
     The store carries each record's reference end (``ref_end``), so all three
     predicates are plain column comparisons that reach the Parquet scan: run
     folders are listed once and row groups whose position range misses the
@@ -147,22 +148,6 @@ def region_from_store(store: DataFrame, contig: str, start: int, end: int) -> Da
     return store.where((F.col("contig") == contig) & (F.col("pos") <= end) & (F.col("ref_end") >= start))
 
 
-def region_overlap(alignments_with_cigar: DataFrame, contig: str, start: int, end: int) -> DataFrame:
-    """Records on `contig` whose reference span overlaps [start, end] (1-based, inclusive).
-
-    The span is POS to POS + L - 1 with L the M, D, N, = and X lengths of the
-    CIGAR (1 for '*').  The contig and position filters reach the scan of a
-    run-partitioned store as pushed-down predicates.
-    """
-    span = reference_span(F.col("cigar"))
-    return alignments_with_cigar.where(
-        (F.col("contig") == contig)
-        & F.col("pos").isNotNull()
-        & (F.col("pos") <= end)
-        & (F.col("pos") + span - 1 >= start)
-    )
-
-
 def run_stats(alignments: DataFrame) -> DataFrame:
     """Flag counts, length statistics and the contig rollup of each run, in one pass."""
     return alignments.groupBy("run_id").agg(

@@ -92,10 +92,8 @@ def contig_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def region_alignments(spark: SparkSession, root: str) -> DataFrame:
-    """Records of every run overlapping the default region."""
-    recs = sam.sam_alignments(Inputs(spark, root).sam_lines, keep_cigar=True)
-    contig, start, end = REGION
-    return stats.region_overlap(recs, contig, start, end).select("run_id", "line_no", "read_id", "flag", "pos", "mapq")
+    """Records of every run overlapping the default region, read from the store, which skips what lies elsewhere."""
+    return stats.region_from_store(_stored_alignments(spark, root), *REGION).select("run_id", "line_no", "read_id", "flag", "pos", "mapq")
 
 
 def read_group_consistency(spark: SparkSession, root: str) -> DataFrame:
@@ -556,14 +554,29 @@ def repeat_seeds(spark: SparkSession, root: str) -> DataFrame:
 # -- stores and the whole batch -----------------------------------------------
 
 
+def _stored_alignments(spark: SparkSession, root: str) -> DataFrame:
+    """The store of the kept alignments, written when the first job needs it and kept by a fingerprint of their lines.
+
+    A one-row table names the finished store, so one that was left unfinished is never read.
+    """
+    inp = Inputs(spark, root)
+    lines = inp.sam_lines.agg(F.count("*").alias("n"), F.sum(F.xxhash64("file_name", "line_no", "line").cast("decimal(20,0)")).alias("hash")).first()
+
+    def build() -> DataFrame:
+        path = work_path(spark, "alignment-store")
+        recs = sam.sam_alignments(inp.sam_lines, keep_cigar=True)
+        recs = recs.withColumn("ref_end", F.col("pos") + stats.reference_span(F.col("cigar")) - 1).drop("cigar")
+        stores.write_sorted_by_run(recs, genome.contig_headers(inp.genome_lines), path)
+        return spark.createDataFrame([(path,)], "path string")
+
+    named = stores.stored_once(spark, f"{checkpoint_root(spark)}/alignments-of-{lines['n']}-{int(lines['hash'] or 0) & (2**64 - 1):016x}", build)
+    store = spark.read.schema(ALIGNMENT_SCHEMA).parquet(named.first()["path"])
+    return store.withColumn("run_id", F.coalesce("run_id", F.lit("")))  # a folder name cannot be empty
+
+
 def alignment_store(spark: SparkSession, root: str) -> DataFrame:
     """Kept alignments stored per run in coordinate order, read back from the store."""
-    inp = Inputs(spark, root)
-    path = work_path(spark, "alignment-store")
-    recs = sam.sam_alignments(inp.sam_lines, keep_cigar=True)
-    recs = recs.withColumn("ref_end", F.col("pos") + stats.reference_span(F.col("cigar")) - 1).drop("cigar")
-    stores.write_sorted_by_run(recs, genome.contig_headers(inp.genome_lines), path)
-    return spark.read.schema(ALIGNMENT_SCHEMA).parquet(path).select(*schemas.ALIGNMENT_COLUMNS)
+    return _stored_alignments(spark, root).select(*schemas.ALIGNMENT_COLUMNS)
 
 
 def run_stats_store(spark: SparkSession, root: str) -> DataFrame:

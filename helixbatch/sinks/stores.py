@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,12 +59,14 @@ def write_sorted_by_run(df: DataFrame, contigs: DataFrame, path: str, partitions
     rows are first written once to the work folder: the sample and the sort
     then read Parquet instead of parsing the source text twice, and a lost
     executor during the sort does not send the job back to the text.  The
-    number of tasks grows with the rows, unless `partitions` gives it.
+    number of tasks grows with the rows, counted while they are written, unless
+    `partitions` gives it.
     """
     unique = [c for c in ("read_id", "mate", "line_no") if c in df.columns]
     keyed, key = coordinate_order(df, contigs, unique)
-    keyed = materialise(keyed, "coordinate-keyed")
-    n = partitions or max(shuffle_partitions(df.sparkSession), -(-keyed.count() // ROWS_PER_TASK))
+    written = Observation()
+    keyed = materialise(keyed.observe(written, F.count("*").alias("rows")), "coordinate-keyed")
+    n = partitions or max(shuffle_partitions(df.sparkSession), -(-written.get["rows"] // ROWS_PER_TASK))
     ordered = keyed.repartitionByRange(n, *key).sortWithinPartitions(*key)
     ordered.select(*df.columns).write.mode("overwrite").options(**DYNAMIC).partitionBy("run_id").parquet(path)
 

@@ -4,8 +4,8 @@ A '>' line opens a contig named by the text after '>' up to the first white
 space; later non-empty lines are its sequence (upper-cased, so soft-masking
 is dropped).  No contig is ever held in one cell or one task:
 
-* each sequence line finds its contig by a bucketed range join against the
-  (small) table of header intervals;
+* each sequence line takes the last header above it, which is carried from one
+  block of lines to the next;
 * its offset inside the contig is a prefix sum over blocks of lines plus a
   bounded window inside each block;
 * its bases are cut at chunk boundaries and reassembled per chunk.
@@ -19,13 +19,12 @@ from pyspark.sql import functions as F
 from helixbatch.functions.text import WS, strip_ws
 
 CHUNK = 1000
-# Buckets of line numbers for the range join of lines to header intervals,
-# and blocks of lines for the offset prefix sum.
-LINE_BUCKET_BITS = 16
+# Headers and offsets are carried over blocks of 2**16 line numbers.
+LINE_BLOCK_BITS = 16
 
 
 def contig_headers(lines: DataFrame) -> DataFrame:
-    """``(contig, ordinal, header_line, next_header_line)``, one row per '>' line.
+    """``(contig, ordinal, header_line)``, one row per '>' line.
 
     The header table has one row per contig, bounded by the genome.
     """
@@ -36,58 +35,40 @@ def contig_headers(lines: DataFrame) -> DataFrame:
         F.regexp_extract("text", rf"^>([^{WS}]*)", 1).alias("contig"),
         F.row_number().over(order).cast("int").alias("ordinal"),
         F.col("line_no").alias("header_line"),
-        F.lead("line_no").over(order).alias("next_header_line"),
     )
 
 
 def sequence_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Sequence lines with their contig: ``(contig, ordinal, line_no, seq)``.
+    """Sequence lines with their contig: ``(contig, ordinal, line_no, seq, block)``.
 
-    Each header interval is expanded into the line buckets it covers (about
-    lines / 65536 + contigs rows in all), so the assignment is an equi-join
-    on the bucket plus a range filter.
+    Each line takes the last header above it.  That is a running maximum inside
+    each block of lines; a table with one row per block carries the last header
+    of the earlier blocks over.  The work is in proportion to the lines, however
+    many contigs there are.
     """
     headers = contig_headers(lines) if headers is None else headers
-    text = F.upper(strip_ws(F.col("line")))
-    body = lines.select("line_no", text.alias("seq")).where((F.col("seq") != "") & ~F.col("seq").startswith(">"))
-    last_line = lines.agg(F.max("line_no")).scalar()
-    spans = headers.select(
-        "contig",
-        "ordinal",
-        "header_line",
-        F.coalesce(F.col("next_header_line"), last_line + 1).alias("end_line"),
-    )
-    buckets = spans.select(
-        "*",
-        F.explode(
-            F.sequence(
-                F.shiftright("header_line", LINE_BUCKET_BITS),
-                F.shiftright(F.col("end_line") - 1, LINE_BUCKET_BITS),
-            )
-        ).alias("_bucket"),
-    )
-    keyed = body.withColumn("_bucket", F.shiftright("line_no", LINE_BUCKET_BITS))
-    return (
-        keyed.join(buckets, "_bucket")
-        .where((F.col("line_no") > F.col("header_line")) & (F.col("line_no") < F.col("end_line")))
-        .select("contig", "ordinal", "line_no", "seq")
-    )
+    text = lines.select("line_no", F.upper(strip_ws(F.col("line"))).alias("seq"), F.shiftright("line_no", LINE_BLOCK_BITS).alias("block")).where("seq != ''")
+    header = F.when(F.col("seq").startswith(">"), F.col("line_no"))
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = text.groupBy("block").agg(F.max(header).alias("last")).select("block", F.max("last").over(before).alias("carried"))
+    inside = Window.partitionBy("block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seen = text.withColumn("above", F.max(header).over(inside)).where(~F.col("seq").startswith(">")).join(carried, "block")
+    named = seen.withColumn("header_line", F.coalesce("above", "carried")).join(headers.select("contig", "ordinal", "header_line"), "header_line")
+    return named.select("contig", "ordinal", "line_no", "seq", "block")
 
 
 def line_offsets(seq_lines: DataFrame) -> DataFrame:
     """Add ``offset``: 0-based position of the line's first base inside its contig."""
-    blocked = seq_lines.withColumn("_blk", F.shiftright("line_no", LINE_BUCKET_BITS)).withColumn(
-        "_len", F.length("seq").cast("bigint")
-    )
-    per_block = blocked.groupBy("contig", "_blk").agg(F.sum("_len").alias("_blen"))
-    before = Window.partitionBy("contig").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    block_off = per_block.select("contig", "_blk", F.coalesce(F.sum("_blen").over(before), F.lit(0)).alias("_boff"))
-    inside = Window.partitionBy("contig", "_blk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    sized = seq_lines.withColumn("_len", F.length("seq").cast("bigint"))
+    per_block = sized.groupBy("contig", "block").agg(F.sum("_len").alias("_blen"))
+    before = Window.partitionBy("contig").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    block_off = per_block.select("contig", "block", F.coalesce(F.sum("_blen").over(before), F.lit(0)).alias("_boff"))
+    inside = Window.partitionBy("contig", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        blocked.withColumn("_loff", F.coalesce(F.sum("_len").over(inside), F.lit(0)))
-        .join(block_off, ["contig", "_blk"])
+        sized.withColumn("_loff", F.coalesce(F.sum("_len").over(inside), F.lit(0)))
+        .join(block_off, ["contig", "block"])
         .withColumn("offset", F.col("_boff") + F.col("_loff"))
-        .drop("_blk", "_boff", "_loff")
+        .drop("block", "_boff", "_loff")
     )
 
 

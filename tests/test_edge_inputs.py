@@ -89,3 +89,22 @@ def test_stream_reads_a_table_of_part_files(spark, sf0001, tmp_path):
 def test_summary_is_printed_whole(spark, sf0001, capfd):
     jobs.summary_compile(spark, sf0001)
     assert "sample_id" in capfd.readouterr().out
+
+
+def test_genome_of_many_scaffolds_over_several_blocks(spark):
+    rng = random.Random(2)
+    lines, at = [(3, "no contig yet")], 10
+    for i in range(300):
+        lines.append((at, f">s{i} made up"))
+        for _ in range(rng.randrange(5)):
+            at += rng.choice([1, 1, 700, 70_000])
+            lines.append((at, rng.choice(["", "acgt" * rng.randrange(1, 200), "GGN "])))
+        at += 1
+    table = spark.createDataFrame(lines, "line_no long, line string")
+    expected = {name: text for name, text in parse_genome(lines)}
+    chunks = {}
+    for contig, start, seq in sorted(map(tuple, genome.genome_chunks(table, 100).collect())):
+        assert start == len(chunks.get(contig, "")) + 1
+        chunks[contig] = chunks.get(contig, "") + seq
+    assert chunks == {name: text for name, text in expected.items() if text}
+    assert [(r.contig, r.length) for r in genome.contig_lengths(table).orderBy("ordinal").collect()] == [(n, len(t)) for n, t in expected.items()]

@@ -6,8 +6,10 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+from compare import assert_same
 
 from helixbatch import schemas
+from helixbatch.operators.alignment_stats import REGION_ALIGNMENTS_SQL
 from helixbatch.plans import batch, jobs
 from helixbatch.plans.tables import Inputs
 from helixbatch.sinks import stores
@@ -92,31 +94,13 @@ def test_batch_restart_completes_nothing_new(spark, sf0001):
 
 
 def test_region_read_from_store_prunes_and_matches(spark, sf001):
-    from pyspark.sql import functions as F
-
-    from helixbatch.operators import alignment_stats
-    from helixbatch.plans.batch import ALIGNMENT_SCHEMA
-
-    store = spark.read.schema(ALIGNMENT_SCHEMA).parquet(_store_path(spark, sf001))
-    region = alignment_stats.region_from_store(store, "chr2", 1001, 15000)
-    got = sorted((r.run_id, r.line_no) for r in region.collect())
-    want = sorted((r.run_id, r.line_no) for r in jobs.region_alignments(spark, sf001).collect())
-    assert got == want
+    region = jobs.region_alignments(spark, sf001)
+    assert_same(region, sf001, REGION_ALIGNMENTS_SQL)
     plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(region._jdf.queryExecution(), "formatted")
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
     assert pushed and all(x in pushed[0] for x in ("EqualTo(contig,chr2)", "LessThanOrEqual(pos,15000)", "GreaterThanOrEqual(ref_end,1001)"))
-    assert store.where(F.col("ref_end") < F.col("pos") - 1).count() == 0
-
 
-def _store_path(spark, root):
-    from helixbatch.plans.tables import Inputs
-    from helixbatch.operators import alignment_stats
-    from helixbatch.sources import genome, sam
-    from pyspark.sql import functions as F
 
-    inp = Inputs(spark, root)
-    recs = sam.sam_alignments(inp.sam_lines, keep_cigar=True)
-    recs = recs.withColumn("ref_end", F.col("pos") + alignment_stats.reference_span(F.col("cigar")) - 1).drop("cigar")
-    path = os.path.join(_fresh("region"), "alignments")
-    stores.write_sorted_by_run(recs, genome.contig_headers(inp.genome_lines), path)
-    return path
+def test_alignments_are_stored_once(spark, sf0001):
+    first, again = (set(jobs.alignment_store(spark, sf0001).inputFiles()) for _ in range(2))
+    assert first and first == again
