@@ -22,21 +22,24 @@ from helixbatch.llm.text_arrays import NOT_WHITE, SpanHashes, mix, owners, run_h
 #: From so many bytes on, the lowest and highest accepted ratio.  The highest lies above all good English, German,
 #: French and Spanish prose of that length, and below random text where the two differ: base64 from 160 bytes on,
 #: lower-case letters and digits from 640, letters alone from 1024.  Shorter ones compress like prose.
+#: The lowest is 0.55 of the least ratio of good prose: lists, verse and contracts repeat more than prose, yet texts of
+#: 1 KB and more that say one sentence again and again, with other names each time, lie below it.
 BANDS = (
     (0, 0.0, 9.9),
-    (128, 0.15, 1.0),
-    (160, 0.15, 0.95),
-    (192, 0.15, 0.905),
-    (256, 0.15, 0.84),
-    (384, 0.15, 0.78),
-    (512, 0.14, 0.73),
-    (640, 0.14, 0.69),
-    (768, 0.14, 0.67),
-    (1024, 0.14, 0.61),
-    (1280, 0.14, 0.59),
-    (2048, 0.12, 0.565),
-    (4096, 0.12, 0.55),
-    (8192, 0.10, 0.53),
+    (128, 0.34, 1.0),
+    (160, 0.32, 0.95),
+    (192, 0.32, 0.905),
+    (256, 0.32, 0.84),
+    (384, 0.30, 0.78),
+    (512, 0.30, 0.73),
+    (640, 0.29, 0.69),
+    (768, 0.28, 0.67),
+    (1024, 0.27, 0.61),
+    (1280, 0.25, 0.59),
+    (2048, 0.25, 0.565),
+    (4096, 0.23, 0.55),
+    (8192, 0.22, 0.53),
+    (32768, 0.20, 0.53),
 )
 CHUNK_BYTES = 4096
 #: The largest accepted share of a document's chunks that lie outside the band of their length.
