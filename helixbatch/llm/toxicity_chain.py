@@ -26,11 +26,8 @@ TRAINING_DOCUMENTS = 5000
 FOLDS = 3
 #: The most features that the models use.
 FEATURES = 1000
-#: Words that mark the categories of a document that is labelled as toxic.
-CATEGORY_WORDS = {
-    "insult": ["idiot", "moron", "stupid", "clown", "loser"],
-    "contempt": ["trash", "scum", "worthless", "pathetic", "disgusting"],
-}
+#: In how many kinds toxic documents are grouped.
+KINDS = 2
 
 
 def telling_buckets(marks: np.ndarray, buckets: np.ndarray, bounds: np.ndarray, most: int = FEATURES, least: float = 20.0) -> np.ndarray:
@@ -59,9 +56,31 @@ def presence(groups: list[tuple[np.ndarray, np.ndarray]], chosen: np.ndarray) ->
     return found // max(1, len(chosen)), found % max(1, len(chosen))
 
 
+def grouped(inputs: np.ndarray, mark: np.ndarray, kinds: int, passes: int = 30) -> np.ndarray:
+    """The marked rows as `kinds` 0/1 columns, one per group of rows that have much in common.
+
+    Groups start from rows that share least with each other and then take the
+    nearest rows by the angle between them.
+    """
+    out, rows = np.zeros((len(mark), kinds), np.int32), np.flatnonzero(mark == 1)
+    if not len(rows) or not kinds:
+        return out
+    found = inputs[rows] / np.maximum(1, np.sqrt((inputs[rows] ** 2).sum(1, keepdims=True)))
+    centres = found[[int(np.argmin(found @ found.mean(0)))]]
+    while len(centres) < kinds:
+        centres = np.vstack([centres, found[np.argmin((found @ centres.T).max(1))]])
+    for _ in range(passes):
+        nearest = np.argmax(found @ centres.T, 1)
+        sums = np.stack([found[nearest == k].sum(0) for k in range(kinds)])
+        centres = sums / np.maximum(1e-9, np.sqrt((sums**2).sum(1, keepdims=True)))
+    out[rows, nearest] = 1
+    return out
+
+
 def logistic(inputs: np.ndarray, marks: np.ndarray, steps: int = 400, decay: float = 1e-5) -> np.ndarray:
     """Weights of a linear model; the last input is the constant 1."""
-    weights, squares = np.zeros(inputs.shape[1]), np.full(inputs.shape[1], 1e-8)
+    marks = marks.astype(np.float32)
+    weights, squares = np.zeros(inputs.shape[1], np.float32), np.full(inputs.shape[1], 1e-8, np.float32)
     if not 0 < marks.sum() < len(marks):
         weights[-1] = 0.0 if not len(marks) else 9.0 if marks.all() else -9.0
         return weights
@@ -79,29 +98,35 @@ def chance(logits: np.ndarray) -> np.ndarray:
 def train_chain(marks: np.ndarray, inputs: np.ndarray, folds: int = FOLDS) -> list[np.ndarray]:
     """One model per column of `marks`, in that order: weights of the earlier categories, then of `inputs`."""
     fold, models = np.arange(len(marks)) % folds, []
+    inputs = inputs.astype(np.float32)
     for mark in marks.T:
         models.append(logistic(inputs, mark))
-        unseen = np.zeros(len(marks))
+        unseen = np.zeros(len(marks), np.float32)
         for f in range(folds):
             unseen[fold == f] = chance(inputs[fold == f] @ logistic(inputs[fold != f], mark[fold != f]))
         inputs = np.column_stack([unseen, inputs])
     return models
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame, categories: list[str], usable: Column | None = None, most: int = TRAINING_DOCUMENTS) -> DataFrame:
+def score_toxicity(documents: DataFrame, labels: DataFrame, categories: list[str], usable: Column | None = None, most: int = TRAINING_DOCUMENTS, kinds: int = 0) -> DataFrame:
     """`documents` with the probability of each category, as columns toxicity_<category>.
 
+    Where labels only say that a document is toxic, `kinds` groups those with
+    the last category by what they have in common; the groups come first in the
+    chain, as columns toxicity_kind_1 and so on.
+
     documents: doc_id, text and any other columns, which are kept.  labels:
     doc_id and a 0/1 column per category; the chain runs in the order of
     `categories`.  A null or empty text gets the probabilities of a text
     without features; with no labels every probability is 0.5.
     """
-    names = [f"toxicity_{c}" for c in categories]
+    names = [*(f"toxicity_kind_{k + 1}" for k in range(kinds)), *(f"toxicity_{c}" for c in categories)]
     sample = training_rows(documents, labels, categories, F.lit(True) if usable is None else usable, most, plain=True)
     marks, buckets, _, bounds = collected(sample, categories)
     chosen = telling_buckets(marks, buckets, bounds)
     inputs = np.zeros((len(marks), len(chosen) + 1), np.float32)
     inputs[presence([(buckets, bounds)], chosen)] = 1
+    marks = np.column_stack([grouped(inputs, marks[:, -1], kinds), marks])
     inputs[:, -1] = 1
     model = documents.sparkSession.sparkContext.broadcast((chosen, train_chain(marks, inputs)))
 
@@ -122,20 +147,10 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, categories: list[str
     return rows.mapInArrow(score, rows.select("*", *(F.lit(0.0).alias(n) for n in names)).schema)
 
 
-def category_labels(documents: DataFrame, labels: DataFrame, words: dict[str, list[str]], most: int) -> DataFrame:
-    """Labels by category for at most `most` labelled documents: toxic ones that have a word of the category's list."""
-    labels = labels.dropna(subset=["doc_id", "toxic"]).join(documents.select("doc_id"), "doc_id", "left_semi")
-    sample = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = documents.select("doc_id", F.lower("text").alias("text")).join(F.broadcast(sample), "doc_id")
-    marks = {c: ((F.col("toxic") == 1) & F.coalesce(F.col("text").rlike(rf"\b({'|'.join(w)})\b"), F.lit(False))).cast("int") for c, w in words.items()}
-    return rows.select("doc_id", *(m.alias(c) for c, m in marks.items()), "toxic")
-
-
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's probability of insults, of contempt, and of being toxic at all."""
+    """Every document's probability of each kind of toxic text, and of being toxic at all."""
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    labels = category_labels(documents, spark.read.parquet(f"{root}/labels.parquet"), CATEGORY_WORDS, TRAINING_DOCUMENTS)
-    scored = score_toxicity(documents, labels, [*CATEGORY_WORDS, "toxic"]).drop("text")
+    scored = score_toxicity(documents, spark.read.parquet(f"{root}/labels.parquet"), ["toxic"], kinds=KINDS).drop("text")
     return scored.withColumn("toxic", F.col("toxicity_toxic") >= 0.5)
 
 

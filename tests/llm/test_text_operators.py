@@ -55,6 +55,16 @@ def test_compression_bands(odd):
     assert not rows[7].compression_ok and rows[11].compression_ok
 
 
+def test_text_of_one_sentence_frame_is_rejected(spark):
+    """Advertising made up for the test: one sentence, each time with other names and prices."""
+    rng, texts = random.Random(2), []
+    for sentences in (12, 25, 60, 100, 400):
+        names = ["".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(2 * sentences)]
+        texts.append(" ".join(f"Order the very best {a} in {b} today and save up to {rng.randrange(99)} percent on every purchase!" for a, b in zip(names[::2], names[1::2])))
+    rows = compression_bands.with_compression(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert [(len(r.text), r.ratio) for r in rows if r.compression_ok] == []
+
+
 def test_random_text_is_rejected_and_prose_stays(spark, data_root):
     """The random texts are made up, at both ends of each length band."""
     rng, texts = random.Random(1), []
@@ -239,13 +249,27 @@ def test_held_out_quality(spark, data_root):
 
 def test_held_out_toxicity(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
-    marks = toxicity_chain.category_labels(docs, labels, toxicity_chain.CATEGORY_WORDS, 5000)
-    rows = toxicity_chain.score_toxicity(docs.select("doc_id", "text"), marks, [*toxicity_chain.CATEGORY_WORDS, "toxic"], F.col("doc_id") % 4 != 0)
+    rows = toxicity_chain.score_toxicity(docs.select("doc_id", "text"), labels, ["toxic"], F.col("doc_id") % 4 != 0, kinds=2)
     rows = rows.join(labels, "doc_id").where("doc_id % 4 = 0").groupBy("toxic").agg(F.avg((F.col("toxicity_toxic") >= 0.5).cast("int")).alias("found")).collect()
     found = {r.toxic: r.found for r in rows}
     assert found[1] > 0.75 and found[0] < 0.03
 
 
+def test_kinds_of_toxic_documents_are_found():
+    """Made-up rows of two kinds that share one input."""
+    rng = np.random.default_rng(4)
+    kind = rng.integers(0, 3, 200)
+    inputs = np.zeros((200, 9), np.float32)
+    for k in (1, 2):
+        inputs[kind == k, 4 * k - 4 : 4 * k] = rng.random(((kind == k).sum(), 4)) < 0.7
+    inputs[kind > 0, 8] = 1
+    found = toxicity_chain.grouped(inputs, (kind > 0).astype(int), 2)
+    assert (found.sum(1) == (kind > 0)).all()
+    same = (found[:, 0] == (kind == 1))[kind > 0].mean()
+    assert max(same, 1 - same) > 0.95
+    assert not toxicity_chain.grouped(inputs, np.zeros(200), 2).any()
+
+
 def test_models_without_labels(spark, odd):
     empty = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert {r.quality_score for r in quality_classifier.score_quality(odd, empty).collect()} == {0.5}
