@@ -25,6 +25,10 @@ from helixbatch.functions.shipping import ship_by_value
 PHRED_OFFSET = 33
 LETTERS = "ACGTN"
 
+# What one pass over the reads sums up for the modules.
+MODULE_SUMS = {"run_id": "string", "mate": "int", "position": "int", "seq": "string", "bases": "long", "quality": "double"} | {c.lower(): "long" for c in LETTERS}
+TEXTS = {"run_id": object, "seq": object}
+
 # Module thresholds: statistic -> (WARN test, FAIL test), each as (op, limit).
 MODULES = {
     "base_quality": (("<", 25.0), ("<", 20.0)),
@@ -148,23 +152,44 @@ def _status(stat: Column, warn: tuple[str, float], fail: tuple[str, float]) -> C
     return F.when(test(fail), F.lit("FAIL")).when(test(warn), F.lit("WARN")).otherwise(F.lit("PASS"))
 
 
-def read_qc_modules(reads: DataFrame, profile: DataFrame | None = None) -> DataFrame:
-    """Six verdicts per run and mate: ``(run_id, mate, module, statistic, status)``."""
-    profile = position_profile(reads) if profile is None else profile
-    by_pos = profile.groupBy("run_id", "mate").agg(
-        F.min("mean_quality").alias("base_quality"),
-        F.max("n_share").alias("n_content"),
-        F.max(
-            F.greatest(F.abs(F.col("a_share") - F.col("t_share")), F.abs(F.col("g_share") - F.col("c_share")))
-        ).alias("base_balance"),
-    )
-    mean_q = read_mean_quality(reads).select("run_id", "mate", F.col("mean_read_quality").alias("read_quality"))
-    dup = sequence_duplication_level(reads).select("run_id", "mate", F.col("duplication"))
-    lengths = read_length_range(reads).select("run_id", "mate", "shortest", "longest")
-    stats = (
-        lengths.join(by_pos, ["run_id", "mate"], "left")
-        .join(mean_q, ["run_id", "mate"], "left")
-        .join(dup, ["run_id", "mate"], "left")
+def module_sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """All that the modules need of each frame: the sums of `position_sums`, and each distinct sequence.
+
+    A sequence has its number of reads as `bases` and their summed mean quality
+    as `quality`; rows of a position have no sequence, and the other way round.
+    """
+    for reads in frames:
+        if reads.empty:
+            continue
+        lengths = reads["seq"].str.len().to_numpy(dtype=np.int64)
+        codes, starts = code_points(reads["qual"])
+        before = np.concatenate([[0], np.cumsum(codes, dtype=np.int64)])
+        means = (before[starts + lengths] - before[starts]) / np.maximum(lengths, 1) - PHRED_OFFSET
+        scored = reads[["run_id", "mate", "seq"]].assign(quality=np.where(lengths > 0, means, 0.0), bases=1)
+        yield scored.groupby(["run_id", "mate", "seq"], sort=False, as_index=False).sum().reindex(columns=MODULE_SUMS).astype(TEXTS)
+        for sums in position_sums(iter([reads[lengths > 0].reset_index(drop=True)])):
+            yield sums.reindex(columns=MODULE_SUMS).astype(TEXTS)
+
+
+def read_qc_modules(reads: DataFrame) -> DataFrame:
+    """Six verdicts per run and mate: ``(run_id, mate, module, statistic, status)``, from one pass over the reads.
+
+    Positions and distinct sequences are summed by one group-by, so equal
+    sequences shrink before they are shuffled.
+    """
+    shape = ", ".join(f"{c} {kind}" for c, kind in MODULE_SUMS.items())
+    keys = ["run_id", "mate", "position", "seq"]
+    total = reads.select("run_id", "mate", "seq", "qual").mapInPandas(module_sums, shape).groupBy(*keys).agg(*(F.sum(c).alias(c) for c in MODULE_SUMS if c not in keys))
+    share = {c: F.col(c) / F.col("bases") for c in ("quality", "a", "c", "g", "t", "n")}
+    at, length = F.col("position").isNotNull(), F.length("seq")
+    stats = total.groupBy("run_id", "mate").agg(
+        F.min(F.when(at, share["quality"])).alias("base_quality"),
+        F.max(F.when(at, share["n"])).alias("n_content"),
+        F.max(F.when(at, F.greatest(F.abs(share["a"] - share["t"]), F.abs(share["g"] - share["c"])))).alias("base_balance"),
+        F.try_divide(F.sum(F.when(length > 0, F.col("quality"))), F.sum(F.when(length > 0, F.col("bases")))).alias("read_quality"),
+        (1 - F.count("seq") / F.sum(F.when(~at, F.col("bases")))).alias("duplication"),
+        F.min(length).alias("shortest"),
+        F.max(length).alias("longest"),
     )
     rows = [
         F.struct(F.lit(name).alias("module"), F.col(name).cast("double").alias("statistic"), _status(F.col(name), w, f).alias("status"))
