@@ -1,6 +1,8 @@
 import random
 
 from helixbatch.operators.breakpoints import breakpoints
+from helixbatch.plans import jobs
+from helixbatch.sources import sam
 
 
 def grouped(records, near, min_pairs):
@@ -52,3 +54,10 @@ def test_a_long_chain_is_one_breakpoint(spark):
     assert rows_of(spark, records, 500) == [("c", "+", 1, 99501, "c", "+", 900000, 999500, 200, 1)]
     assert rows_of(spark, records, 499) == []
     assert rows_of(spark, records[:0], 500) == []
+
+
+def test_breakpoints_of_kept_alignments(spark, sf001):
+    records = sam.sam_alignments(spark.read.parquet(f"{sf001}/sam_lines.parquet"), keep_cigar=True).drop("line_no")
+    kept = records.where("flag & 3854 = 0 AND mapq >= 20 AND contig IS NOT NULL AND pos IS NOT NULL").distinct()
+    expected = grouped([tuple(r) for r in kept.select("run_id", "read_id", "flag", "contig", "pos").collect()], 500, 2)
+    assert sorted(map(tuple, jobs.structural_breakpoints(spark, sf001).collect())) == expected != []
