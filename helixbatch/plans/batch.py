@@ -63,7 +63,7 @@ class BatchFolders:
             "failures": "failures",
             "summary_parquet": "metrics/sample_metrics.parquet",
             "summary_csv": "metrics/sample_metrics_csv",
-            "index": "index/packed",
+            "index": "index/places",
             "mapped_runs": "index/mapped_runs",
         }
         if name in parts:
