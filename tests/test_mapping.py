@@ -124,3 +124,19 @@ def test_mismatch_profile_counts_n_as_mismatch(segments):
     out = mapping.mismatch_profile_batch(read, ref, pd.Series([8, 8]), segments)
     assert out["nm"].tolist() == [1, 1]
     assert out["first_seed"].tolist() == [0, 1]
+
+
+def test_similar_repeats_leave_no_hits_but_placements(spark):
+    rng = random.Random(11)
+    family = "".join(rng.choice("ACGT") for _ in range(600))  # made-up copies of one stretch, each with changes of its own
+    copies = [_mutate(rng, family, 24).replace("N", "A") for _ in range(40)]
+    text = "".join(copies)
+    g = spark.createDataFrame([(1, ">chr1"), *((i + 2, c) for i, c in enumerate(copies))], "line_no bigint, line string")
+    starts = [600 * i + 200 for i in range(1, 39)]
+    reads = [("R", str(p), 1, text[p : p + 100] if p % 400 else revcomp(text[p : p + 100])) for p in starts]
+    r = spark.createDataFrame(reads, "run_id string, read_id string, mate int, seq string")
+    hits = mapping.seed_hits(r, mapping.kmer_index(genome.genome_chunks(g)), {32: 0}).collect()
+    near = {(str(p), q + 1) for p in starts for q in range(len(text) - 99) if sum(a != b for a, b in zip(text[p : p + 100], text[q : q + 100], strict=True)) <= 2}
+    found = [(h.read_id, h.pos) for h in hits]
+    assert set(found) == near
+    assert len(found) <= 2 * len(near)  # with a difference in the middle segment, from both of the others
