@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,9 @@ for _number, _base in enumerate("ACGT"):
 CIGAR = re.compile(r"(?:[0-9]{1,9}[MIDNSHP=X])+")
 STEP = re.compile(r"([0-9]+)([MIDNSHP=X])")
 #: Counts that a task gathers before it sends them on.
-HELD = 4_000_000
+HELD = 1_000_000
+#: Bases looked at in one go; reads without bases are taken to have USUAL_LENGTH.
+SLICE_BASES, USUAL_LENGTH = 250_000, 150
 PARTIAL = "contig string, chunk long, run_id string, codes binary, counts binary"
 
 
@@ -77,6 +80,16 @@ def observed_bases(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.nda
     return np.repeat(own, size), np.repeat(first[own] - 1 + genome_at, size) + inside, channel
 
 
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, few enough at a time that their bases take little memory, however long the reads are."""
+    for batch in batches:
+        sizes = pc.binary_length(batch.column("seq")).fill_null(USUAL_LENGTH).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // SLICE_BASES
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
+        for a, b in pairwise(edges):
+            yield batch.slice(a, b - a)
+
+
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order]
@@ -106,7 +119,7 @@ def count_bases(aligned: DataFrame) -> DataFrame:
 
             return pa.RecordBatch.from_arrays([pa.array(contigs, pa.string()), pa.array(chunks, pa.int64()), pa.array(runs, pa.string()), packed(keys % (CHUNK * CHANNELS), "<u2"), packed(counts, "<u4")], names=["contig", "chunk", "run_id", "codes", "counts"])
 
-        for batch in batches:
+        for batch in in_slices(batches):
             own, at, channel = observed_bases(batch)
             run, contig = (batch.column(c).dictionary_encode() for c in ("run_id", "contig"))
             chunk = at // CHUNK
@@ -140,7 +153,8 @@ def chunk_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, i
     here, bases, run = None, np.zeros(0, np.int64), None
     total = np.zeros((CHUNK, CHANNELS), np.int64)
     for batch in batches:
-        for row in batch.to_pylist():
+        # a few rows at a time, since each may hold the counts of a whole chunk
+        for row in chain.from_iterable(batch.slice(i, 64).to_pylist() for i in range(0, len(batch), 64)):
             spot = (row["contig"], row["chunk"])
             if run is not None and (spot != here or row["run_id"] != run or row["part"] == 0):
                 yield here, bases, run, total[: len(bases)]

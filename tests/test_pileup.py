@@ -4,12 +4,16 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from brute_force import best_placement, parse_fastq, parse_genome
+from helixbatch.operators import pileup
 from helixbatch.operators.trimming import kept_lengths
 from helixbatch.plans import jobs
 
@@ -77,6 +81,23 @@ def test_odd_cigars(spark, tmp_path):
     assert {tuple(r) for r in jobs.variant_sites(spark, str(tmp_path)).collect()} == plain_variants(str(tmp_path))
 
 
+def test_pile_up_memory_is_bounded():
+    reads = pa.RecordBatch.from_pydict({"seq": ["A" * 100_000] * 20 + [None] * 3000, "n": list(range(3020))})
+    parts = list(pileup.in_slices(iter([reads])))
+    assert [n for part in parts for n in part.column("n").to_pylist()] == list(range(3020))
+    assert max(sum(len(s or "-" * pileup.USUAL_LENGTH) for s in part.column("seq").to_pylist()) for part in parts) <= pileup.SLICE_BASES + 100_000
+
+    codes, counts = np.arange(5000).astype("<u2").tobytes(), np.ones(5000, "<u4").tobytes()
+    rows = [("c", 0, None, b"A" * 1000, None, 0), *(("c", 0, f"r{i:04}", codes, counts, 1) for i in range(1000))]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["contig", "chunk", "run_id", "codes", "counts", "part"])
+    tracemalloc.start()
+    runs = sum(run is not None and int(seen.sum()) == 5000 for _, _, run, seen in pileup.chunk_runs(iter([batch])))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert runs == 1000
+    assert peak < batch.nbytes / 4
+
+
 def plain_anomalies(root):
     genome, cells = dict(genome_of(root)), defaultdict(set)
     for run, f, _ in sam_records(root):
