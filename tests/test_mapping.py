@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute_force import best_placement, parse_fastq, parse_genome, revcomp
-from helixbatch.operators import mapping
+from helixbatch.operators import duplicates, mapping
 from helixbatch.sources import genome
 
 
@@ -148,3 +148,8 @@ def test_copies_that_differ_close_by_are_dropped_in_the_join(spark):
     plan = mapping.seed_hits(reads, mapping.kmer_index(genome.genome_chunks(g)), {32: 0})._jdf.queryExecution().optimizedPlan().toString()
     joined = [line for line in plan.splitlines() if "Join Inner" in line]
     assert joined and all(line.count("bit_count") > 2 for line in joined)
+
+
+def test_summed_quality():
+    qualities = ["", "!", "I" * 150, "5\u00e9~", ""]
+    assert duplicates.summed_quality(pd.Series(qualities)).tolist() == [sum(ord(c) - 33 for c in q) for q in qualities]
