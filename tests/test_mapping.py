@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from brute_force import best_placement, parse_fastq, parse_genome, revcomp
 from helixbatch.operators import duplicates, mapping
-from helixbatch.sources import genome
+from helixbatch.plans import jobs
+from helixbatch.sources import fastq, genome
 
 
 def _map(spark, genome_lines, reads):
@@ -150,6 +151,18 @@ def test_copies_that_differ_close_by_are_dropped_in_the_join(spark):
     assert joined and all(line.count("bit_count") > 2 for line in joined)
 
 
+def test_reads_stay_where_they_are_when_their_runs_are_chosen(spark, sf0001):
+    plan = jobs.reads_to_map(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert all("strategy=broadcast" in line for line in plan.splitlines() if "Join LeftSemi" in line)
+
+
+def test_names_of_read_files(spark):
+    names = ["a_1.fastq", "_2.fastq", "a_3.fastq", "a_1.fastq.gz", "a\nb_1.fastq", "a\u2028_2.fastq", "a_1.fastq\n", "a b_2.fastq"]  # made up, some with line ends
+    files = spark.createDataFrame([(n,) for n in names], "file_name string")
+    expected = {r.file_name for r in files.where(F.col("file_name").rlike(fastq.FILE_PATTERN)).collect()}
+    assert {r.file_name for r in fastq.fastq_files(files).collect()} == expected >= {"a_1.fastq", "_2.fastq", "a b_2.fastq"}
+
+
 def test_summed_quality():
     qualities = ["", "!", "I" * 150, "5\u00e9~", ""]
     assert duplicates.summed_quality(pd.Series(qualities)).tolist() == [sum(ord(c) - 33 for c in q) for q in qualities]
