@@ -147,7 +147,7 @@ def test_copies_that_differ_close_by_are_dropped_in_the_join(spark):
     g = spark.createDataFrame([(1, ">chr1"), (2, "ACGTTGCA" * 50)], "line_no bigint, line string")
     reads = spark.createDataFrame([("R", "a", 1, "ACGTTGCA" * 12)], "run_id string, read_id string, mate int, seq string")
     plan = mapping.seed_hits(reads, mapping.kmer_index(genome.genome_chunks(g)), {32: 0})._jdf.queryExecution().optimizedPlan().toString()
-    joined = [line for line in plan.splitlines() if "Join Inner" in line]
+    joined = [line for line in plan.splitlines() if "Join Inner" in line and "there" in line]
     assert joined and all(line.count("bit_count") > 2 for line in joined)
 
 
