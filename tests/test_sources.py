@@ -286,3 +286,16 @@ def test_missing_manifest_is_an_error(spark):
 
     with pytest.raises(AnalysisException):
         manifest.manifest_runs(table(spark, tempfile.mkdtemp(prefix="empty-"), "manifest_lines")).collect()
+
+
+def test_only_uneven_blocks_are_ranked_again(spark, monkeypatch):
+    monkeypatch.setattr(fastq, "BLOCK_BITS", 3)
+    # made-up reads: one file without gaps, one whose line numbers jump and whose last record is cut off
+    lines = [("a_1.fastq", 4 * i + j + 1, x) for i in range(6) for j, x in enumerate((f"@a.{i} x", "ACGT\r", "+", "IIII\r"))]
+    lines += [("a_2.fastq", 3 * n, x) for n, (_, _, x) in enumerate(lines[:-1])]
+    table = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    rows = fastq.fastq_records(table).collect()
+    assert sorted((r.run_id, r.mate, r.record_no, r.n_lines) for r in rows) == [("a", m, i + 1, 3 if (m, i) == (2, 5) else 4) for m in (1, 2) for i in range(6)]
+    assert all((r.header, r.bases, r.quals) == (f"@a.{r.record_no - 1} x", "ACGT", "IIII") for r in rows if r.n_lines == 4)
+    plan = fastq.fastq_records(table)._jdf.queryExecution().optimizedPlan().toString()
+    assert any("Join LeftSemi" in line and "strategy=broadcast" in line for line in plan.splitlines())
