@@ -166,3 +166,20 @@ def test_names_of_read_files(spark):
 def test_summed_quality():
     qualities = ["", "!", "I" * 150, "5\u00e9~", ""]
     assert duplicates.summed_quality(pd.Series(qualities)).tolist() == [sum(ord(c) - 33 for c in q) for q in qualities]
+
+
+def test_hits_stay_where_they_are_when_the_genome_is_small(spark, monkeypatch):
+    rng = random.Random(5)
+    text = "".join(rng.choice("ACGT") for _ in range(3000))  # a made-up genome
+    g = spark.createDataFrame([(1, ">chr1"), (2, text)], "line_no bigint, line string")
+    chunks, heads = genome.genome_chunks(g), genome.contig_headers(g)
+    reads = [("R", str(n), 1, text[100 * n : 100 * n + n]) for n in range(20, 29)] + [("R", "a", 1, text[700:850])]
+    r = spark.createDataFrame(reads, "run_id string, read_id string, mate int, seq string")
+    parts = (r, mapping.kmer_index(chunks), mapping.mapping_windows(chunks, heads))
+    small = mapping.candidates(*parts)
+    joins = [line for line in small._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line and "wstart" in line]
+    assert joins and all("strategy=broadcast" in line for line in joins)
+    monkeypatch.setattr(mapping, "SENT_BYTES", 0)
+    large = mapping.candidates(*parts)
+    assert sorted(small.collect()) == sorted(large.collect())
+    assert {x.read_id for x in small.collect()} == {x[1] for x in reads}
